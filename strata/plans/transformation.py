@@ -173,11 +173,8 @@ def run(spark: SparkSession, layout: Layout, as_of: dt.date, buckets: int = 64)
 
 
 def _items_all_schema() -> T.StructType:
-    return T.StructType.fromDDL(
-        "order_item_id STRING, order_id STRING, product_id STRING, sku STRING, quantity BIGINT, "
-        "unit_price DOUBLE, _source_file STRING, _landed_at TIMESTAMP, _ingested_at TIMESTAMP, "
-        "is_quarantined BOOLEAN"
-    )
+    items = flagged_schema(FEEDS["order_items"])
+    return T.StructType([T.StructField(f.name, f.dataType) for f in items.fields])
 
 
 def stored_silver(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:

@@ -7,13 +7,19 @@ from pyspark.sql import types as T
 
 from strata.operators.quality import check_contract
 
-SILVER_PRODUCTS = T.StructType.fromDDL(
-    "product_id STRING NOT NULL, sku STRING, name STRING, category STRING, "
-    "weight_kg DOUBLE, price_usd DOUBLE"
+S, L, D = T.StringType(), T.LongType(), T.DoubleType()
+
+# product_id STRING NOT NULL, sku, name, category STRING, weight_kg, price_usd DOUBLE; key product_id
+SILVER_PRODUCTS = T.StructType(
+    [T.StructField("product_id", S, False)]
+    + [T.StructField(n, S) for n in ("sku", "name", "category")]
+    + [T.StructField(n, D) for n in ("weight_kg", "price_usd")]
 )
-SILVER_ORDER_ITEMS = T.StructType.fromDDL(
-    "order_item_id STRING NOT NULL, order_id STRING, product_id STRING, sku STRING, "
-    "quantity BIGINT, unit_price DOUBLE"
+# order_item_id STRING NOT NULL, order_id, product_id, sku STRING, quantity BIGINT, unit_price DOUBLE
+SILVER_ORDER_ITEMS = T.StructType(
+    [T.StructField("order_item_id", S, False)]
+    + [T.StructField(n, S) for n in ("order_id", "product_id", "sku")]
+    + [T.StructField("quantity", L), T.StructField("unit_price", D)]
 )
 
 
