@@ -23,19 +23,20 @@ ISO_TIMESTAMP = (
 ISO_DATE = r"^\s*(\d{4})-(\d{2})-(\d{2})(?:[T ].*)?\s*$"
 
 
-def _part(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i)
+def parse_timestamp(text: Column) -> Column:
+    """ISO text to a timestamp (an instant); NULL for other or impossible text.
 
+    One regex match splits the text into its eight parts (empty when absent),
+    so each value is scanned twice in all (match test and split).
+    """
+    parts = F.split(F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|")
 
-def parse_timestamp(text: Column) -> Column:
-    """ISO text to a timestamp (an instant); NULL for other or impossible text."""
     def g(i: int) -> Column:
-        return _part(text, ISO_TIMESTAMP, i)
+        return parts.getItem(i - 1)
 
     fraction = F.substring(F.concat(g(7), F.lit("000000")), 1, 6)
-    seconds = F.concat(
-        F.when(g(6) == "", F.lit("00")).otherwise(g(6)), F.lit("."), fraction
-    ).cast("decimal(8,6)")
+    whole_seconds = F.when(g(6) == "", F.lit("00")).otherwise(g(6))
+    seconds = F.concat(whole_seconds, F.lit("."), fraction).cast("decimal(8,6)")
     zone = g(8)
     offset = F.when(zone.isin("", "Z"), F.lit("UTC")).otherwise(
         F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(F.regexp_replace(zone, ":", ""), 4, 2))
@@ -45,15 +46,13 @@ def parse_timestamp(text: Column) -> Column:
     made = F.try_make_timestamp(
         g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), hours, minutes, seconds, offset
     )
-    return F.when(text.rlike(ISO_TIMESTAMP), made)
+    # A second value of 60 would roll into the next minute; it is not a valid time.
+    return F.when(text.rlike(ISO_TIMESTAMP) & (whole_seconds.cast("int") < 60), made)
 
 
 def parse_date(text: Column) -> Column:
     """'YYYY-MM-DD' text (trailing time ignored) to a date; NULL for other or impossible text."""
-    def g(i: int) -> Column:
-        return _part(text, ISO_DATE, i)
-
-    iso = F.concat_ws("-", g(1), g(2), g(3))
+    iso = F.regexp_replace(text, ISO_DATE, "$1-$2-$3")
     return F.when(text.rlike(ISO_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 

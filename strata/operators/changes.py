@@ -78,6 +78,11 @@ def latest_per_key(
     )
 
 
+def _chunk_of(sequence: Column, width: int) -> Column:
+    """Sequence range a version falls in: ``floor(seq / width)`` (timestamps in microseconds)."""
+    return F.floor(sequence / F.lit(width)).cast("long")
+
+
 def scd2_history(
     df: DataFrame,
     keys: Sequence[str],
@@ -86,6 +91,7 @@ def scd2_history(
     *,
     ignore_null_updates: bool,
     tie_break: Sequence[str] = FILE_ORDER,
+    chunk_width: int | None = None,
 ) -> DataFrame:
     """SCD type 2: one version per distinct (key, sequence) with ``[__START_AT, __END_AT)``.
 
@@ -96,8 +102,13 @@ def scd2_history(
     refilled.  ``__START_AT`` is the sequence value and ``__END_AT`` the key's
     next greater sequence value (NULL for the open version).
 
-    Plan: one aggregation per (key, sequence) (partial aggregation before the
-    shuffle), then one window per key over the much smaller version rows.
+    Plan: one aggregation per (key, sequence), which combines partially before
+    its shuffle, then windows over the (smaller) version rows.  With
+    ``chunk_width`` a key's versions are cut into sequence ranges of that width
+    (microseconds for timestamps): the running fill and the next sequence are
+    computed per (key, range), and what crosses a range boundary comes from a
+    per-range summary of one row per (key, range).  A key holding a large
+    share of all versions is then spread over many tasks instead of one.
     """
     rows = orderable(df, keys, [sequence])
     order = _order_struct([], [*tie_break, *columns])
@@ -111,26 +122,78 @@ def scd2_history(
             )
             for i, c in enumerate(carried)
         ]
-        versions = rows.groupBy(*[_c(g) for g in group]).agg(*aggs)
-        w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(_c(sequence))
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        values = {
-            c: F.last(F.col(f"_g{i}.v"), ignorenulls=True).over(running)
-            for i, c in enumerate(carried)
-        }
+        versions = rows.groupBy(*[_c(g) for g in group]).agg(*aggs).select(
+            *[_c(g) for g in group], *[F.col(f"_g{i}.v").alias(f"_g{i}") for i in range(len(carried))]
+        )
     else:
         last = F.max(
             F.struct(order.alias("o"), F.struct(*[_c(c) for c in carried]).alias("p"))
         ).alias("_last")
-        versions = rows.groupBy(*[_c(g) for g in group]).agg(last)
-        w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(_c(sequence))
-        values = {c: F.col(f"_last.p.`{c}`") for c in carried}
-    out = [values[c].alias(c) if c in values else _c(c) for c in columns]
-    return versions.select(
-        *out,
-        _c(sequence).alias(START),
-        F.lead(_c(sequence)).over(w).alias(END),
-    )
+        versions = rows.groupBy(*[_c(g) for g in group]).agg(last).select(
+            *[_c(g) for g in group],
+            *[F.col(f"_last.p.`{c}`").alias(f"_g{i}") for i, c in enumerate(carried)],
+        )
+    value_cols = [f"_g{i}" for i in range(len(carried))]
+    seq = _c(sequence)
+
+    if chunk_width is None:
+        w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(seq)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        filled = {
+            v: (F.last(F.col(v), ignorenulls=True).over(running) if ignore_null_updates else F.col(v))
+            for v in value_cols
+        }
+        result = versions.select(
+            *[_c(g) for g in group],
+            *[filled[v].alias(v) for v in value_cols],
+            F.lead(seq).over(w).alias(END),
+        )
+    else:
+        numeric = F.unix_micros(seq) if dict(versions.dtypes)[sequence] == "timestamp" else seq
+        chunked = versions.withColumn("_chunk", _chunk_of(numeric, chunk_width))
+        part = [*[_c(k) for k in keys], F.col("_chunk")]
+        w = Window.partitionBy(*part).orderBy(seq)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = chunked.select(
+            *[_c(g) for g in group],
+            "_chunk",
+            *[
+                (F.last(F.col(v), ignorenulls=True).over(running) if ignore_null_updates else F.col(v)).alias(v)
+                for v in value_cols
+            ],
+            F.lead(seq).over(w).alias("_next_in_chunk"),
+        )
+        # One row per (key, range): its first sequence and last non-NULL value of each column.
+        summary_aggs = [F.min(seq).alias("_first")]
+        if ignore_null_updates:
+            summary_aggs += [
+                F.max(F.when(F.col(v).isNotNull(), F.struct(seq.alias("s"), F.col(v).alias("v")))).alias(v)
+                for v in value_cols
+            ]
+        summary = chunked.groupBy(*part).agg(*summary_aggs)
+        wc = Window.partitionBy(*[_c(k) for k in keys]).orderBy("_chunk")
+        before = wc.rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select(
+            *part,
+            F.lead("_first").over(wc).alias("_next_chunk"),
+            *[
+                F.last(F.col(f"{v}.v"), ignorenulls=True).over(before).alias(f"_carry{v}")
+                for v in (value_cols if ignore_null_updates else [])
+            ],
+        )
+        joined = local.join(carry, [*keys, "_chunk"], "inner")
+        result = joined.select(
+            *[_c(g) for g in group],
+            *[
+                (F.coalesce(F.col(v), F.col(f"_carry{v}")) if ignore_null_updates else F.col(v)).alias(v)
+                for v in value_cols
+            ],
+            F.coalesce(F.col("_next_in_chunk"), F.col("_next_chunk")).alias(END),
+        )
+
+    value_of = dict(zip(carried, value_cols))
+    out = [_c(c) if c in group else F.col(value_of[c]).alias(c) for c in columns]
+    return result.select(*out, seq.alias(START), F.col(END))
 
 
 def current(history: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ from strata.retail.feeds import CUSTOMER_ROW
 
 LINEAGE = ["_source_file", "_landed_at", "_ingested_at"]
 
+# History merges cut each key's versions into one-day sequence ranges, so a key
+# with a very long history is spread over many tasks.
+DAY_MS = 86_400_000
+DAY_US = 86_400_000_000
+
 CUSTOMER_COLUMNS = [*CUSTOMER_ROW.names, "ts_ms"]
 ORDER_COLUMNS = ["order_id", "customer_id", "timestamp", "sales_channel", "currency"]
 PRODUCT_COLUMNS = ["product_id", "sku", "name", "category", "weight_kg", "price_usd"]
@@ -66,7 +71,8 @@ def silver_inventory(valid_snapshots: DataFrame) -> DataFrame:
 def silver_customers(change_feed: DataFrame) -> DataFrame:
     """Customer history (SCD2) by ``ts_ms``, NULL updates meaning unchanged; deletes not applied."""
     return changes.scd2_history(
-        change_feed, ["customer_id"], "ts_ms", CUSTOMER_COLUMNS, ignore_null_updates=True
+        change_feed, ["customer_id"], "ts_ms", CUSTOMER_COLUMNS,
+        ignore_null_updates=True, chunk_width=DAY_MS,
     )
 
 
@@ -78,6 +84,7 @@ def silver_orders(change_feed: DataFrame) -> DataFrame:
         "timestamp",
         [*ORDER_COLUMNS, *LINEAGE, quality.FLAG],
         ignore_null_updates=True,
+        chunk_width=DAY_US,
     )
 
 
@@ -89,14 +96,16 @@ def orders_current_state(change_feed: DataFrame) -> DataFrame:
 def orders_plain_history(change_feed: DataFrame) -> DataFrame:
     """Order history (SCD2) with values as they arrived (no NULL filling)."""
     return changes.scd2_history(
-        change_feed, ["order_id"], "timestamp", ORDER_COLUMNS, ignore_null_updates=False
+        change_feed, ["order_id"], "timestamp", ORDER_COLUMNS,
+        ignore_null_updates=False, chunk_width=DAY_US,
     )
 
 
 def orders_filled_history(change_feed: DataFrame) -> DataFrame:
     """Order history (SCD2) where NULL fields inherit the previous version's value."""
     return changes.scd2_history(
-        change_feed, ["order_id"], "timestamp", ORDER_COLUMNS, ignore_null_updates=True
+        change_feed, ["order_id"], "timestamp", ORDER_COLUMNS,
+        ignore_null_updates=True, chunk_width=DAY_US,
     )
 
 
