@@ -26,9 +26,17 @@ def flagged_schema(feed: Feed) -> T.StructType:
 
 @dataclass(frozen=True)
 class Layout:
-    """Paths of tables and checkpoints of one deployment, all under ``root``."""
+    """Paths of tables and checkpoints of one deployment, all under ``root``.
+
+    ``buckets`` is the number of key-hash buckets of every merged silver
+    table and its change log: the unit a micro-batch recomputes.  It is fixed
+    for the life of a deployment (changing it would strand logged rows in the
+    wrong bucket); size it like the shuffle partitions of the largest merged
+    table.
+    """
 
     root: str
+    buckets: int = 64
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"

@@ -7,23 +7,28 @@ under the session's checkpoint root, and returns the stored result.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata.functions.money import percent_half_up
 from strata.operators import quality
 from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout, flagged_schema
-from strata.retail import bronze, marts, silver
+from strata.retail.contracts import SILVER_PRODUCTS
 from strata.retail.feeds import FEEDS, export_source
+from strata.retail.flow import BatchFlow
+from strata.retail.queries import REPORT_DATE
 from strata.session import new_run_dir
 from strata.sources.landing import read_landed
 from strata.sources.tables import materialize
 from strata.streaming.merge import read_merged
 from strata.streaming.streams import await_all, read_stream, start_append, start_batches
 
-REPORT_DATE = dt.date(2026, 11, 1)
+
+def run_layout(spark: SparkSession, label: str) -> Layout:
+    """A fresh deployment folder whose merge buckets match the session's shuffle partitions."""
+    return Layout(new_run_dir(spark, label), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def export_sources(landing_dir: str, names=None, max_files_per_trigger: int | None = None):
@@ -34,7 +39,7 @@ def export_sources(landing_dir: str, names=None, max_files_per_trigger: int | No
 
 
 def _bronze(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    layout = Layout(new_run_dir(spark, FEEDS[name].dataset))
+    layout = run_layout(spark, FEEDS[name].dataset)
     ingestion.land(spark, export_sources(landing_dir, [name]), layout)
     return ingestion.raw_table(spark, layout, name)
 
@@ -67,7 +72,7 @@ def bronze_customers(spark, landing_dir):
 def ingest_incremental(spark, landing_dir):
     """Click events read one landed file per micro-batch into an append-only table."""
     feed = FEEDS["clickstream"]
-    layout = Layout(new_run_dir(spark, "ingest_incremental"))
+    layout = run_layout(spark, "ingest_incremental")
     source = export_source(landing_dir, feed, max_files_per_trigger=1)
     stream = read_landed(spark, source, feed.schema, stream=True).drop("_landed_at")
     await_all([start_append(stream, layout.table("clickstream"), layout.checkpoint("clickstream"))])
@@ -76,7 +81,7 @@ def ingest_incremental(spark, landing_dir):
 
 def stream_table_append(spark, landing_dir):
     """Flagged click events appended to a flag-partitioned table, then streamed back out."""
-    layout = Layout(new_run_dir(spark, "stream_table_append"))
+    layout = run_layout(spark, "stream_table_append")
     ingestion.land(spark, export_sources(landing_dir, ["clickstream"]), layout)
     ingestion.gate(spark, ["clickstream"], layout)
     feed = FEEDS["clickstream"]
@@ -89,9 +94,7 @@ def stream_table_append(spark, landing_dir):
 
 def materialize_snapshot(spark, landing_dir):
     """The web conversion mart stored twice in a row; the second refresh replaces the first."""
-    from strata.retail.flow import BatchFlow
-
-    path = Layout(new_run_dir(spark, "materialize_snapshot")).table("gold_web_conversions")
+    path = run_layout(spark, "materialize_snapshot").table("gold_web_conversions")
     for _ in range(2):
         stored = materialize(BatchFlow(spark, landing_dir, REPORT_DATE).web_conversions, path)
     return stored
@@ -99,22 +102,17 @@ def materialize_snapshot(spark, landing_dir):
 
 def scd1_stream(spark, landing_dir):
     """Products merged batch by batch (latest file wins) into the stored current-state table."""
-    layout = Layout(new_run_dir(spark, "scd1_stream"))
+    layout = run_layout(spark, "scd1_stream")
     ingestion.land(spark, export_sources(landing_dir, ["products"]), layout)
     ingestion.gate(spark, ["products"], layout)
     await_all(transformation.merge_streams(spark, layout, tables={"silver_products"}))
-    return read_merged(spark, layout.table("silver_products"), _silver_products_schema(spark))
-
-
-def _silver_products_schema(spark):
-    from strata.retail.contracts import SILVER_PRODUCTS
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in SILVER_PRODUCTS.fields])
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in SILVER_PRODUCTS.fields])
+    return read_merged(spark, layout.table("silver_products"), schema)
 
 
 def scd2_stream(spark, landing_dir):
     """Customer change events merged batch by batch into the stored history."""
-    layout = Layout(new_run_dir(spark, "scd2_stream"))
+    layout = run_layout(spark, "scd2_stream")
     ingestion.land(spark, export_sources(landing_dir, ["customers_cdc"]), layout)
     ingestion.gate(spark, ["customers_cdc"], layout)
     await_all(transformation.merge_streams(spark, layout, tables={"silver_customers"}))
@@ -126,7 +124,7 @@ def _conversions_handler(path: str):
         # Complete mode: each batch carries the whole, small result table.
         batch.withColumn(
             "conversion_rate_percentage",
-            marts.percent_half_up(F.col("successful_purchases"), F.col("total_click_events")),
+            percent_half_up(F.col("successful_purchases"), F.col("total_click_events")),
         ).write.mode("overwrite").parquet(path)
 
     return write
@@ -134,37 +132,34 @@ def _conversions_handler(path: str):
 
 def web_conversions_stream(spark, landing_dir):
     """Click events flow through bronze, gate and silver as streams; the mart is a streaming aggregate."""
-    layout = Layout(new_run_dir(spark, "web_conversions_stream"))
+    layout = run_layout(spark, "web_conversions_stream")
     ingestion.land(spark, export_sources(landing_dir, ["clickstream"]), layout)
     ingestion.gate(spark, ["clickstream"], layout)
     await_all(transformation.log_streams(spark, layout, tables={"silver_clickstream"}))
-    events = spark.readStream.schema(_clickstream_schema(spark, landing_dir)).parquet(
-        layout.table("silver_clickstream")
-    )
+    schema = BatchFlow(spark, landing_dir, REPORT_DATE).silver_clickstream.schema
+    events = read_stream(spark, layout.table("silver_clickstream"), schema)
     counts = events.groupBy("device_type").agg(
         F.count("event_id").alias("total_click_events"),
         F.count_if(F.col("event_type") == "purchase").alias("successful_purchases"),
     )
     path = layout.table("gold_web_conversions")
-    await_all([start_batches(counts, _conversions_handler(path), layout.checkpoint("gold_web_conversions"), output_mode="complete")])
+    handler = _conversions_handler(path)
+    await_all([
+        start_batches(counts, handler, layout.checkpoint("gold_web_conversions"), output_mode="complete")
+    ])
     return spark.read.parquet(path)
 
 
-def _clickstream_schema(spark, landing_dir):
-    from strata.retail.flow import BatchFlow
-    return BatchFlow(spark, landing_dir, REPORT_DATE).silver_clickstream.schema
-
-
 def ingestion_run(spark, landing_dir):
     """The whole ingestion job over all six feeds; per dataset input, valid and quarantined rows."""
-    layout = Layout(new_run_dir(spark, "ingestion_run"))
+    layout = run_layout(spark, "ingestion_run")
     ingestion.run(spark, export_sources(landing_dir), layout)
     return ingestion.summary(spark, layout, list(FEEDS))
 
 
 def transformation_run(spark, landing_dir):
     """Ingestion, then the whole transformation job; row counts of every silver and gold table."""
-    layout = Layout(new_run_dir(spark, "transformation_run"))
+    layout = run_layout(spark, "transformation_run")
     ingestion.run(spark, export_sources(landing_dir), layout)
     transformation.run(spark, layout, REPORT_DATE)
     return transformation.table_counts(

@@ -95,13 +95,13 @@ MERGED_TABLES = ["silver_customers", "silver_orders", "silver_products", "silver
 LOG_TABLES = ["silver_clickstream", "silver_inventory"]
 
 
-def merge_streams(spark: SparkSession, layout: Layout, buckets: int = 64, tables=None):
+def merge_streams(spark: SparkSession, layout: Layout, tables=None):
     """Starts the merge streams (all four, or the named subset); returns the running queries."""
     queries = []
     for table, (source, keys, merge, reject) in _merge_sources(spark, layout).items():
         if tables is not None and table not in tables:
             continue
-        handler = _merger(layout, table, keys, merge, buckets, reject)
+        handler = _merger(layout, table, keys, merge, layout.buckets, reject)
         queries.append(start_batches(source(), handler, layout.checkpoint(table), name=table))
     return queries
 
@@ -144,9 +144,9 @@ def rejects_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return out
 
 
-def run(spark: SparkSession, layout: Layout, as_of: dt.date, buckets: int = 64) -> None:
+def run(spark: SparkSession, layout: Layout, as_of: dt.date) -> None:
     """One run of the transformation job over whatever bronze holds now."""
-    await_all(merge_streams(spark, layout, buckets) + log_streams(spark, layout))
+    await_all(merge_streams(spark, layout) + log_streams(spark, layout))
 
     items_all = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
     materialize(silver.silver_order_items(items_all), layout.table("silver_order_items"))

@@ -35,12 +35,12 @@ def as_rows(df, drop=("_ingested_at",)):
 
 def test_merges_over_many_batches_equal_one_batch(spark, data_dir, scratch):
     names = ["customers_cdc", "orders", "products", "order_items"]
-    layout = Layout(f"{scratch}/lake")
+    # Few buckets, so that later drops touch buckets that already hold rows.
+    layout = Layout(f"{scratch}/lake", buckets=3)
     batches = 0
     for part in range(4):
         ingestion.run(spark, land(spark, data_dir, scratch, names, part, 4), layout)
-        # Few buckets, so that later drops touch buckets that already hold rows.
-        queries = transformation.merge_streams(spark, layout, buckets=3)
+        queries = transformation.merge_streams(spark, layout)
         await_all(queries)
         batches += sum(len(q.recentProgress) for q in queries)
     assert batches >= 16
