@@ -19,6 +19,8 @@ ISO_TIMESTAMP = (
     r"\s*(Z|[+-]\d{2}:?\d{2})?\s*$"
 )
 
+_MATCHED = "ok"
+
 # 'YYYY-MM-DD' with anything after a 'T' or a space ignored.
 ISO_DATE = r"^\s*(\d{4})-(\d{2})-(\d{2})(?:[T ].*)?\s*$"
 
@@ -26,28 +28,34 @@ ISO_DATE = r"^\s*(\d{4})-(\d{2})-(\d{2})(?:[T ].*)?\s*$"
 def parse_timestamp(text: Column) -> Column:
     """ISO text to a timestamp (an instant); NULL for other or impossible text.
 
-    One regex match splits the text into its eight parts (empty when absent),
-    so each value is scanned twice in all (match test and split).
+    One regex pass splits a matching text into its parts; they are rebuilt as
+    a canonical ISO string with an explicit zone, which Spark's own string to
+    timestamp conversion then validates (month 13, hour 25 or second 60 give
+    NULL).  Every use of the split parts is unconditional, so Catalyst
+    evaluates the regex once per row.
     """
-    parts = F.split(F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|")
+    parts = F.split(
+        F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5|$6|$7|$8|" + _MATCHED), r"\|"
+    )
 
     def g(i: int) -> Column:
-        return parts.getItem(i - 1)
-
-    fraction = F.substring(F.concat(g(7), F.lit("000000")), 1, 6)
-    whole_seconds = F.when(g(6) == "", F.lit("00")).otherwise(g(6))
-    seconds = F.concat(whole_seconds, F.lit("."), fraction).cast("decimal(8,6)")
-    zone = g(8)
-    offset = F.when(zone.isin("", "Z"), F.lit("UTC")).otherwise(
-        F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(F.regexp_replace(zone, ":", ""), 4, 2))
+        return F.try_element_at(parts, F.lit(i))
+
+    def or_zero(c: Column) -> Column:
+        return F.when(c == "", F.lit("00")).otherwise(c)
+
+    zone = F.when(g(8).isin("", "Z"), F.lit("Z")).otherwise(
+        F.concat(F.substring(g(8), 1, 3), F.lit(":"), F.substring(F.regexp_replace(g(8), ":", ""), 4, 2))
     )
-    hours = F.when(g(4) == "", F.lit(0)).otherwise(g(4).cast("int"))
-    minutes = F.when(g(5) == "", F.lit(0)).otherwise(g(5).cast("int"))
-    made = F.try_make_timestamp(
-        g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), hours, minutes, seconds, offset
+    # A matching text never holds the separator; anything else yields NULL here.
+    matched = F.when((g(9) == _MATCHED) & (F.instr(text, "|") == 0), F.lit(""))
+    iso = F.concat(
+        g(1), F.lit("-"), g(2), F.lit("-"), g(3), F.lit("T"),
+        or_zero(g(4)), F.lit(":"), or_zero(g(5)), F.lit(":"), or_zero(g(6)),
+        F.lit("."), F.substring(F.concat(g(7), F.lit("000000")), 1, 6),
+        zone, matched,
     )
-    # A second value of 60 would roll into the next minute; it is not a valid time.
-    return F.when(text.rlike(ISO_TIMESTAMP) & (whole_seconds.cast("int") < 60), made)
+    return iso.try_cast("timestamp")
 
 
 def parse_date(text: Column) -> Column:

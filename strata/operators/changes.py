@@ -163,21 +163,20 @@ def scd2_history(
             ],
             F.lead(seq).over(w).alias("_next_in_chunk"),
         )
-        # One row per (key, range): its first sequence and last non-NULL value of each column.
+        # One row per (key, range), aggregated from ``local``, which is already
+        # partitioned by (key, range): its first sequence and, from its last
+        # version, the range's last non-NULL value of each column.
         summary_aggs = [F.min(seq).alias("_first")]
         if ignore_null_updates:
-            summary_aggs += [
-                F.max(F.when(F.col(v).isNotNull(), F.struct(seq.alias("s"), F.col(v).alias("v")))).alias(v)
-                for v in value_cols
-            ]
-        summary = chunked.groupBy(*part).agg(*summary_aggs)
+            summary_aggs.append(F.max(F.struct(seq.alias("s"), *[F.col(v) for v in value_cols])).alias("_last"))
+        summary = local.groupBy(*part).agg(*summary_aggs)
         wc = Window.partitionBy(*[_c(k) for k in keys]).orderBy("_chunk")
         before = wc.rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.select(
             *part,
             F.lead("_first").over(wc).alias("_next_chunk"),
             *[
-                F.last(F.col(f"{v}.v"), ignorenulls=True).over(before).alias(f"_carry{v}")
+                F.last(F.col(f"_last.{v}"), ignorenulls=True).over(before).alias(f"_carry{v}")
                 for v in (value_cols if ignore_null_updates else [])
             ],
         )

@@ -15,6 +15,7 @@ from strata.functions.money import percent_half_up
 from strata.operators import quality
 from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout, flagged_schema
+from strata.retail import bronze
 from strata.retail.contracts import SILVER_PRODUCTS
 from strata.retail.feeds import FEEDS, export_source
 from strata.retail.flow import BatchFlow
@@ -69,6 +70,48 @@ def bronze_customers(spark, landing_dir):
     return _bronze(spark, landing_dir, "customers_cdc")
 
 
+def _gate(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """Runs the ingestion job for one feed and returns its flagged table as published."""
+    layout = run_layout(spark, f"gate_{name}")
+    ingestion.run(spark, export_sources(landing_dir, [name]), layout)
+    return ingestion.flagged_table(spark, layout, name).select(*bronze.gate_columns(FEEDS[name]))
+
+
+def gate_products(spark, landing_dir):
+    """Products flagged by their structural rules, stored partitioned by the flag."""
+    return _gate(spark, landing_dir, "products")
+
+
+def gate_orders(spark, landing_dir):
+    return _gate(spark, landing_dir, "orders")
+
+
+def gate_order_items(spark, landing_dir):
+    return _gate(spark, landing_dir, "order_items")
+
+
+def gate_inventory(spark, landing_dir):
+    return _gate(spark, landing_dir, "inventory")
+
+
+def gate_clickstream(spark, landing_dir):
+    return _gate(spark, landing_dir, "clickstream")
+
+
+def gate_customers(spark, landing_dir):
+    return _gate(spark, landing_dir, "customers_cdc")
+
+
+def quarantine_split(spark, landing_dir):
+    """The published valid and quarantined order-item tables, each row tagged with its route."""
+    layout = run_layout(spark, "quarantine_split")
+    ingestion.run(spark, export_sources(landing_dir, ["order_items"]), layout)
+    columns = [*FEEDS["order_items"].schema.names, "_source_file", quality.FLAG]
+    ok = ingestion.valid_table(spark, layout, "order_items").select(*columns)
+    bad = ingestion.quarantined_table(spark, layout, "order_items").select(*columns)
+    return ok.withColumn("route", F.lit("valid")).unionByName(bad.withColumn("route", F.lit("quarantined")))
+
+
 def ingest_incremental(spark, landing_dir):
     """Click events read one landed file per micro-batch into an append-only table."""
     feed = FEEDS["clickstream"]

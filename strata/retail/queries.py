@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes, quality
@@ -30,35 +30,7 @@ def _flow(spark: SparkSession, landing_dir: str) -> BatchFlow:
     return BatchFlow(spark, landing_dir, REPORT_DATE)
 
 
-def _gate(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
-    return _flow(spark, landing_dir).flagged(feed).select(*bronze.gate_columns(FEEDS[feed]))
-
-
-# --- bronze and gates -----------------------------------------------------------------------
-
-def gate_products(spark, landing_dir):
-    return _gate(spark, landing_dir, "products")
-
-
-def gate_orders(spark, landing_dir):
-    return _gate(spark, landing_dir, "orders")
-
-
-def gate_order_items(spark, landing_dir):
-    return _gate(spark, landing_dir, "order_items")
-
-
-def gate_inventory(spark, landing_dir):
-    return _gate(spark, landing_dir, "inventory")
-
-
-def gate_clickstream(spark, landing_dir):
-    return _gate(spark, landing_dir, "clickstream")
-
-
-def gate_customers(spark, landing_dir):
-    return _gate(spark, landing_dir, "customers_cdc")
-
+# --- bronze -----------------------------------------------------------------------------
 
 def landing_audit(spark, landing_dir):
     """Rows landed per source feed, with the feed's file format."""
@@ -97,15 +69,6 @@ def quarantine_flag_literal(spark, landing_dir):
     return quarantine_flag(spark, landing_dir, literal=True)
 
 
-def quarantine_split(spark, landing_dir):
-    """Both published order-item tables, each row tagged with its route."""
-    flagged = gate_order_items(spark, landing_dir).drop("_landed_at")
-    ok, bad = quality.split(flagged)
-    return ok.withColumn("route", F.lit("valid")).unionByName(
-        bad.withColumn("route", F.lit("quarantined"))
-    )
-
-
 def quarantine_reasons(spark, landing_dir):
     flow = _flow(spark, landing_dir)
     return bronze.reasons({name: flow.flagged(name) for name in FEEDS})
