@@ -52,6 +52,25 @@ def orders_enriched(clean_items: DataFrame, order_history: DataFrame) -> DataFra
     )
 
 
+def orphan_order_lines(clean_items: DataFrame, order_history: DataFrame) -> DataFrame:
+    """Clean lines with no open order version: they drop out of every customer mart."""
+    orders = changes.current(order_history).select("order_id")
+    return clean_items.join(orders, "order_id", "left_anti").select(
+        "order_item_id", "order_id", "product_id", "sku", "quantity", "unit_price"
+    )
+
+
+def daily_revenue_by_channel(enriched: DataFrame) -> DataFrame:
+    """Per UTC order day and sales channel: distinct orders, lines and rand revenue."""
+    return enriched.groupBy(
+        utc_date(F.col("timestamp")).alias("order_date"), F.col("sales_channel")
+    ).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_zar").alias("revenue_zar"),
+    )
+
+
 def customer_order_summary(enriched: DataFrame, *, distinct_orders: bool = False) -> DataFrame:
     """Per customer: rand spend, order lines (or distinct orders) and latest order time."""
     count = F.count_distinct("order_id") if distinct_orders else F.count("order_id")

@@ -239,3 +239,21 @@ def fact_inventory(spark, landing_dir):
 
 def fact_clickstream(spark, landing_dir):
     return marts.fact_clickstream(_flow(spark, landing_dir).silver_clickstream)
+
+
+# --- investigation and trend reports --------------------------------------------------------
+
+def orphan_order_lines(spark, landing_dir):
+    """Clean order lines whose order header never arrived (no open order version)."""
+    flow = _flow(spark, landing_dir)
+    return marts.orphan_order_lines(flow.silver_order_items, flow.silver_orders)
+
+
+def clickstream_lateness(spark, landing_dir):
+    """Per event day: valid events, events landed over a day late, and the largest lag."""
+    return silver.clickstream_lateness(_flow(spark, landing_dir).valid("clickstream"))
+
+
+def daily_revenue_by_channel(spark, landing_dir):
+    """Per order day and sales channel: orders, lines and revenue in rand."""
+    return marts.daily_revenue_by_channel(_flow(spark, landing_dir).orders_enriched)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.parse import parse_date, parse_timestamp
+from strata.functions.parse import parse_date, parse_timestamp, utc_date
 from strata.operators import changes, quality
 from strata.retail.feeds import CUSTOMER_ROW
 
@@ -66,6 +66,25 @@ def silver_inventory(valid_snapshots: DataFrame) -> DataFrame:
     ).drop(*LINEAGE, quality.FLAG)
 
 
+def clickstream_lateness(valid_events: DataFrame, late_after_minutes: int = 24 * 60) -> DataFrame:
+    """Per UTC event day: valid events, those landed more than ``late_after_minutes`` after
+    they happened, and the largest lag in whole minutes.
+
+    Events with unparseable times form the NULL day with no lag.  Late events
+    are counted where they belong in time, which is why the merges and marts
+    never rely on arrival order.
+    """
+    happened = parse_timestamp(F.col("event_timestamp"))
+    lag = F.floor((F.unix_micros(F.col("_landed_at")) - F.unix_micros(happened)) / F.lit(60_000_000))
+    return valid_events.select(utc_date(happened).alias("event_date"), lag.alias("lag")).groupBy(
+        "event_date"
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("lag") > late_after_minutes).alias("late_events"),
+        F.max("lag").alias("max_lag_minutes"),
+    )
+
+
 # --- merges ---------------------------------------------------------------------------------
 
 def silver_customers(change_feed: DataFrame) -> DataFrame:
