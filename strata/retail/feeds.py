@@ -128,11 +128,15 @@ AUDIT_ORDER = ["products", "orders", "inventory", "order_items", "clickstream",
 
 
 def export_source(landing_dir: str, feed: Feed, *, max_files_per_trigger: int | None = None) -> LandingSource:
-    """A consolidated landing export: ``<landing_dir>/<feed landing>.parquet`` with lineage columns."""
+    """A consolidated landing export: ``<landing_dir>/<feed landing>.parquet`` with lineage columns.
+
+    The export may be one Parquet file or a folder of part files; the path is
+    written as a glob (``{name}``) so a file stream accepts either.
+    """
     return LandingSource(
-        path=landing_dir,
+        path=f"{landing_dir}/{{{feed.landing}.parquet}}",
         format="parquet",
-        glob=f"{feed.landing}.parquet",
+        glob=None,
         carries_lineage=True,
         max_files_per_trigger=max_files_per_trigger,
     )

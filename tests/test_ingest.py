@@ -80,3 +80,17 @@ def test_rerun_reads_only_new_files(spark, scratch):
     assert ingestion.row_counts(spark, layout, ["products"]) == {"bronze_products": 5}
     summary = {r.dataset: tuple(r)[1:] for r in ingestion.summary(spark, layout, ["products"]).collect()}
     assert summary == {"bronze_products": (5, 3, 2)}
+
+
+def test_audit_counts_an_unreadable_source_as_zero(spark, data_dir, scratch):
+    from strata.retail import feeds
+    from strata.retail.queries import landing_audit
+
+    src = f"{data_dir}/sf0.001"
+    for name in ("products", "order_headers"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    got = {r.source: (r.format, r.row_count) for r in landing_audit(spark, scratch).collect()}
+    assert set(got) == set(feeds.AUDIT_ORDER)
+    assert got["products"][1] == spark.read.parquet(f"{src}/products.parquet").count()
+    assert got["clickstream"] == ("json", 0)
+    assert got["customers_cdc"] == ("json", 0)
