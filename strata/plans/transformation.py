@@ -27,7 +27,8 @@ from strata.plans.layout import Layout, flagged_schema
 from strata.retail import contracts, marts, silver
 from strata.retail.feeds import FEEDS
 from strata.sources.tables import materialize
-from strata.streaming.merge import KeyedMerge, read_log, read_merged
+from strata.streaming.merge import KeyedMerge, read_merged
+from strata.streaming.metrics import metrics_report, start_metrics
 from strata.streaming.streams import await_all, read_stream, start_append, start_batches
 
 SILVER_TABLES = [
@@ -35,6 +36,7 @@ SILVER_TABLES = [
     "silver_order_items", "silver_order_items_quarantined", "silver_clickstream", "silver_inventory",
 ]
 GOLD_TABLES = ["gold_customer_360", "gold_product_performance", "gold_web_conversions"]
+SILVER_METRICS = "silver_expectation_batches"
 
 
 def _valid_stream(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
@@ -144,27 +146,45 @@ def rejects_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return out
 
 
+def metric_streams(spark: SparkSession, layout: Layout, as_of: dt.date):
+    """Starts streams measuring the silver rules on the rows each silver table receives."""
+    rules = silver.silver_rules(dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc))
+    incoming = {
+        "silver_customers": lambda: silver.customers_change_feed(_valid_stream(spark, layout, "customers_cdc")),
+        "silver_products": lambda: _valid_stream(spark, layout, "products"),
+        "silver_clickstream": lambda: silver.silver_clickstream(_valid_stream(spark, layout, "clickstream")),
+        "silver_inventory": lambda: silver.silver_inventory(_valid_stream(spark, layout, "inventory")),
+        "silver_orders": lambda: silver.orders_change_feed(_valid_stream(spark, layout, "orders")),
+    }
+    return [
+        start_metrics(
+            rows(), rules[name], name, layout.table(SILVER_METRICS), layout.checkpoint(f"{name}_metrics")
+        )
+        for name, rows in incoming.items()
+    ]
+
+
+def expectations(spark: SparkSession, layout: Layout, as_of: dt.date) -> DataFrame:
+    """Silver rule counts: incoming rows of five tables so far, and the current order lines now."""
+    instant = dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
+    rules = silver.silver_rules(instant)
+    streamed = {name: r for name, r in rules.items() if name != "silver_order_items_all"}
+    items_all = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
+    return metrics_report(spark, layout.table(SILVER_METRICS), streamed).unionByName(
+        silver.expectations({"silver_order_items_all": items_all}, instant)
+    )
+
+
 def run(spark: SparkSession, layout: Layout, as_of: dt.date) -> None:
     """One run of the transformation job over whatever bronze holds now."""
-    await_all(merge_streams(spark, layout) + log_streams(spark, layout))
+    await_all(merge_streams(spark, layout) + log_streams(spark, layout) + metric_streams(spark, layout, as_of))
 
     items_all = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
     materialize(silver.silver_order_items(items_all), layout.table("silver_order_items"))
     materialize(silver.silver_order_items_quarantined(items_all), layout.table("silver_order_items_quarantined"))
 
     tables = stored_silver(spark, layout)
-    as_of_instant = dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
-    silver.expectations(
-        {
-            "silver_customers": read_log(spark, layout.log("silver_customers")),
-            "silver_products": read_log(spark, layout.log("silver_products")),
-            "silver_clickstream": tables["silver_clickstream"],
-            "silver_inventory": tables["silver_inventory"],
-            "silver_orders": read_log(spark, layout.log("silver_orders")),
-            "silver_order_items_all": tables["silver_order_items_all"],
-        },
-        as_of_instant,
-    ).write.mode("overwrite").parquet(layout.table("silver_expectations"))
+    expectations(spark, layout, as_of).write.mode("overwrite").parquet(layout.table("silver_expectations"))
     contracts.check(tables["silver_products"], tables["silver_order_items"]).write.mode(
         "overwrite"
     ).parquet(layout.table("table_contract"))
