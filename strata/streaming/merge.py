@@ -4,12 +4,14 @@ Plain Parquet tables have no row-level ``MERGE``, and ranking windows are
 not allowed on streams, so a keyed table (current state or history) is kept
 like this, inside ``foreachBatch``:
 
-1. The batch's change rows are written to a change log under
-   ``batch_id=<id>``, partitioned by key bucket ``pmod(xxhash64(keys), n)``.
-   A replayed batch overwrites its own folder with the same rows.
+1. The batch's change rows are appended to a change log laid out as
+   ``_bucket=<b>/batch_id=<id>``, with key bucket ``pmod(xxhash64(keys), n)``.
+   Dynamic partition overwrite makes a replayed batch replace exactly its
+   own folders with the same rows.
 2. For the buckets the batch touched, the merged rows are recomputed from
-   the whole change log of those buckets (never from the target, so late
-   changes land in their place in history and NULL-filling is redone).
+   the change log of those buckets alone -- only their folders are listed
+   and read -- and never from the target, so late changes land in their
+   place in history and NULL-filling is redone.
 3. Those buckets of the target are replaced with dynamic partition
    overwrite; other buckets are untouched.
 
@@ -48,23 +50,31 @@ class KeyedMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_dir = f"{self.log}/{BATCH}={batch_id}"
-        batch.withColumn(BUCKET, self.bucket_of()).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(batch_dir)
-        if self.rejects is not None and self.unorderable is not None:
-            self.unorderable(batch).write.mode("overwrite").parquet(
-                f"{self.rejects}/{BATCH}={batch_id}"
+        rows = batch.withColumn(BUCKET, self.bucket_of()).persist()
+        try:
+            (
+                rows.withColumn(BATCH, F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET, BATCH)
+                .parquet(self.log)
             )
-        # Bucket numbers are bounded by ``buckets``, so this list is small.
-        touched = [
-            r[0]
-            for r in spark.read.parquet(batch_dir).select(BUCKET).distinct().collect()
-        ]
+            if self.rejects is not None and self.unorderable is not None:
+                self.unorderable(batch).write.mode("overwrite").parquet(
+                    f"{self.rejects}/{BATCH}={batch_id}"
+                )
+            # Bucket numbers are bounded by ``buckets``, so this list is small.
+            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        finally:
+            rows.unpersist()
         if not touched:
             return
-        history = spark.read.parquet(self.log).filter(F.col(BUCKET).isin(touched)).drop(BATCH)
-        merged = self.merge(history.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
+        history = (
+            spark.read.option("basePath", self.log)
+            .parquet(*[f"{self.log}/{BUCKET}={b}" for b in sorted(touched)])
+            .drop(BATCH, BUCKET)
+        )
+        merged = self.merge(history).withColumn(BUCKET, self.bucket_of())
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
