@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.money import percent_half_up
 from strata.operators import quality
 from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout, flagged_schema
@@ -24,7 +23,7 @@ from strata.session import new_run_dir
 from strata.sources.landing import read_landed
 from strata.sources.tables import materialize
 from strata.streaming.merge import read_merged
-from strata.streaming.streams import await_all, read_stream, start_append, start_batches
+from strata.streaming.streams import await_all, read_stream, start_append
 
 
 def run_layout(spark: SparkSession, label: str) -> Layout:
@@ -162,35 +161,12 @@ def scd2_stream(spark, landing_dir):
     return spark.read.parquet(layout.table("silver_customers")).drop("_bucket")
 
 
-def _conversions_handler(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: each batch carries the whole, small result table.
-        batch.withColumn(
-            "conversion_rate_percentage",
-            percent_half_up(F.col("successful_purchases"), F.col("total_click_events")),
-        ).write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def web_conversions_stream(spark, landing_dir):
     """Click events flow through bronze, gate and silver as streams; the mart is a streaming aggregate."""
     layout = run_layout(spark, "web_conversions_stream")
-    ingestion.land(spark, export_sources(landing_dir, ["clickstream"]), layout)
-    ingestion.gate(spark, ["clickstream"], layout)
-    await_all(transformation.log_streams(spark, layout, tables={"silver_clickstream"}))
-    schema = BatchFlow(spark, landing_dir, REPORT_DATE).silver_clickstream.schema
-    events = read_stream(spark, layout.table("silver_clickstream"), schema)
-    counts = events.groupBy("device_type").agg(
-        F.count("event_id").alias("total_click_events"),
-        F.count_if(F.col("event_type") == "purchase").alias("successful_purchases"),
+    return transformation.refresh_web_conversions(
+        spark, export_sources(landing_dir, ["clickstream"]), layout
     )
-    path = layout.table("gold_web_conversions")
-    handler = _conversions_handler(path)
-    await_all([
-        start_batches(counts, handler, layout.checkpoint("gold_web_conversions"), output_mode="complete")
-    ])
-    return spark.read.parquet(path)
 
 
 def ingestion_run(spark, landing_dir):

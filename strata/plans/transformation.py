@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.money import percent_half_up
 from strata.operators import changes
+from strata.plans import ingestion
 from strata.plans.layout import Layout, flagged_schema
 from strata.retail import contracts, marts, silver
-from strata.retail.feeds import FEEDS
+from strata.retail.feeds import CLICKSTREAM, FEEDS
 from strata.sources.tables import materialize
 from strata.streaming.merge import KeyedMerge, read_merged
 from strata.streaming.metrics import metrics_report, start_metrics
@@ -37,6 +39,10 @@ SILVER_TABLES = [
 ]
 GOLD_TABLES = ["gold_customer_360", "gold_product_performance", "gold_web_conversions"]
 SILVER_METRICS = "silver_expectation_batches"
+# The conformed click log: the feed's columns with a typed event time.
+SILVER_CLICKSTREAM = T.StructType(
+    [T.StructField(f.name, T.TimestampType() if f.name == "event_timestamp" else f.dataType) for f in CLICKSTREAM.fields]
+)
 
 
 def _valid_stream(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
@@ -237,3 +243,38 @@ def table_counts(spark: SparkSession, layout: Layout, names) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _conversions_handler(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Complete mode: each batch carries the whole, small result table.
+        batch.withColumn(
+            "conversion_rate_percentage",
+            percent_half_up(F.col("successful_purchases"), F.col("total_click_events")),
+        ).write.mode("overwrite").parquet(path)
+
+    return write
+
+
+def refresh_web_conversions(spark: SparkSession, sources, layout: Layout) -> DataFrame:
+    """Streams new click files through bronze, gate and silver, then updates the conversion mart.
+
+    The mart is a streaming aggregation whose state holds one row per device
+    type; each micro-batch rewrites the small complete result.  Late files
+    count whenever they land; there is no lateness limit.
+    """
+    ingestion.run(spark, sources, layout)
+    await_all(log_streams(spark, layout, tables={"silver_clickstream"}))
+    events = read_stream(spark, layout.table("silver_clickstream"), SILVER_CLICKSTREAM)
+    counts = events.groupBy("device_type").agg(
+        F.count("event_id").alias("total_click_events"),
+        F.count_if(F.col("event_type") == "purchase").alias("successful_purchases"),
+    )
+    path = layout.table("gold_web_conversions")
+    await_all([
+        start_batches(
+            counts, _conversions_handler(path), layout.checkpoint("gold_web_conversions"),
+            output_mode="complete",
+        )
+    ])
+    return spark.read.parquet(path)
