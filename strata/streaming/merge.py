@@ -89,8 +89,3 @@ def read_merged(spark, path: str, schema: T.StructType) -> DataFrame:
         return spark.read.parquet(path).drop(BUCKET).select(*schema.names)
     except Exception:  # nothing merged yet
         return spark.createDataFrame([], schema)
-
-
-def read_log(spark, path: str) -> DataFrame:
-    """Every change row a merger has logged, without bookkeeping columns."""
-    return spark.read.parquet(path).drop(BUCKET, BATCH)

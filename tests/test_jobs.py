@@ -7,7 +7,7 @@ import datetime as dt
 from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout
 from strata.retail.feeds import FEEDS, export_source
-from strata.retail.queries import expectation_metrics, silver_expectations
+from strata.retail.queries import expectation_metrics, scd_rejects, silver_expectations
 from tests.compare import norm
 
 AS_OF = dt.date(2026, 11, 1)
@@ -27,5 +27,7 @@ def test_metrics_are_counted_once_across_runs(spark, data_dir, scratch):
     assert rows(ingestion.expectations(spark, layout, list(FEEDS))) == rows(expectation_metrics(spark, landing))
     stored = spark.read.parquet(layout.table("silver_expectations"))
     assert rows(stored) == rows(silver_expectations(spark, landing))
+    stored_rejects = transformation.rejects_table(spark, layout)
+    assert rows(stored_rejects) == rows(scd_rejects(spark, landing))
     contract = {(r.table_name, r.check): r.violations for r in spark.read.parquet(layout.table("table_contract")).collect()}
     assert set(contract.values()) == {0}
