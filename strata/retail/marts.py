@@ -60,6 +60,26 @@ def orphan_order_lines(clean_items: DataFrame, order_history: DataFrame) -> Data
     )
 
 
+def customer_deletes_pending(customer_changes: DataFrame, history: DataFrame) -> DataFrame:
+    """Customers whose latest delete event is newer than their current version, or who have none.
+
+    Deletes are never applied to the customer history, so this lists the
+    customers still shown as current that the source system has deleted.
+    """
+    deletes = customer_changes.filter(
+        (F.col("op") == "d") & F.col("before.customer_id").isNotNull() & F.col("ts_ms").isNotNull()
+    ).groupBy(F.col("before.customer_id").alias("customer_id")).agg(
+        F.max("ts_ms").alias("last_delete_ms")
+    )
+    current = changes.current(history).select(
+        "customer_id", F.col(changes.START).alias("current_version_start_ms")
+    )
+    return deletes.join(current, "customer_id", "left").filter(
+        F.col("current_version_start_ms").isNull()
+        | (F.col("last_delete_ms") > F.col("current_version_start_ms"))
+    )
+
+
 def daily_revenue_by_channel(enriched: DataFrame) -> DataFrame:
     """Per UTC order day and sales channel: distinct orders, lines and rand revenue."""
     return enriched.groupBy(

@@ -257,3 +257,9 @@ def clickstream_lateness(spark, landing_dir):
 def daily_revenue_by_channel(spark, landing_dir):
     """Per order day and sales channel: orders, lines and revenue in rand."""
     return marts.daily_revenue_by_channel(_flow(spark, landing_dir).orders_enriched)
+
+
+def customer_deletes_pending(spark, landing_dir):
+    """Customers deleted at the source after their current version (deletes are not applied)."""
+    flow = _flow(spark, landing_dir)
+    return marts.customer_deletes_pending(flow.raw("customers_cdc"), flow.silver_customers)

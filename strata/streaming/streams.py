@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _query_name(name: str, checkpoint: str) -> str:
+    """A readable query name made unique by its checkpoint, so deployments never clash."""
+    return f"{name}@{hashlib.sha1(checkpoint.encode()).hexdigest()[:8]}"
+
+
 def start_append(
     df: DataFrame,
     path: str,
@@ -31,7 +37,7 @@ def start_append(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if name:
-        writer = writer.queryName(name)
+        writer = writer.queryName(_query_name(name, checkpoint))
     return writer.start(path)
 
 
@@ -51,7 +57,7 @@ def start_batches(
         .trigger(availableNow=True)
     )
     if name:
-        writer = writer.queryName(name)
+        writer = writer.queryName(_query_name(name, checkpoint))
     return writer.start()
 
 
