@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from strata.operators.quality import FLAG
@@ -49,3 +50,19 @@ class Layout:
 
     def flagged(self, feed: Feed) -> str:
         return self.table(f"{feed.dataset}_flagged")
+
+    def pin_buckets(self, spark: SparkSession) -> None:
+        """Records the bucket count on first use and refuses a different one later."""
+        path = f"{self.root}/settings/buckets"
+        try:
+            stored = spark.read.schema("buckets INT").json(path).first()
+        except Exception:  # first run: nothing recorded yet
+            stored = None
+        if stored is None:
+            spark.createDataFrame([(self.buckets,)], "buckets INT").coalesce(1).write.mode(
+                "overwrite"
+            ).json(path)
+        elif stored.buckets != self.buckets:
+            raise ValueError(
+                f"{self.root} was built with {stored.buckets} merge buckets, not {self.buckets}"
+            )

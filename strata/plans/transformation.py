@@ -105,6 +105,7 @@ LOG_TABLES = ["silver_clickstream", "silver_inventory"]
 
 def merge_streams(spark: SparkSession, layout: Layout, tables=None):
     """Starts the merge streams (all four, or the named subset); returns the running queries."""
+    layout.pin_buckets(spark)
     queries = []
     for table, (source, keys, merge, reject) in _merge_sources(spark, layout).items():
         if tables is not None and table not in tables:

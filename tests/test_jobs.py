@@ -31,3 +31,12 @@ def test_metrics_are_counted_once_across_runs(spark, data_dir, scratch):
     assert rows(stored_rejects) == rows(scd_rejects(spark, landing))
     contract = {(r.table_name, r.check): r.violations for r in spark.read.parquet(layout.table("table_contract")).collect()}
     assert set(contract.values()) == {0}
+
+
+def test_bucket_count_is_fixed_per_deployment(spark, scratch):
+    import pytest
+
+    Layout(f"{scratch}/lake", buckets=4).pin_buckets(spark)
+    Layout(f"{scratch}/lake", buckets=4).pin_buckets(spark)
+    with pytest.raises(ValueError):
+        Layout(f"{scratch}/lake", buckets=8).pin_buckets(spark)
