@@ -141,7 +141,8 @@ def landing_audit(
     parts: list[DataFrame] = []
     for name, (source, schema, label) in sources.items():
         try:
-            rows = _reader(spark.read, source, schema).load(source.path)
+            # Corrupt files are skipped so that one bad file cannot fail the whole audit.
+            rows = _reader(spark.read, source, schema).option("ignoreCorruptFiles", True).load(source.path)
             counted = rows.agg(F.count(F.lit(1)).alias("row_count"))
         except Exception:  # a missing or unreadable folder is reported as empty
             counted = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))

@@ -94,3 +94,15 @@ def test_audit_counts_an_unreadable_source_as_zero(spark, data_dir, scratch):
     assert got["products"][1] == spark.read.parquet(f"{src}/products.parquet").count()
     assert got["clickstream"] == ("json", 0)
     assert got["customers_cdc"] == ("json", 0)
+
+
+def test_audit_skips_a_corrupt_file(spark, data_dir, scratch):
+    from strata.retail.queries import landing_audit
+
+    src = f"{data_dir}/sf0.001"
+    spark.read.parquet(f"{src}/products.parquet").write.parquet(f"{scratch}/products.parquet")
+    # A made-up damaged file that landed next to the good ones.
+    with open(f"{scratch}/products.parquet/part-99999-damaged.parquet", "wb") as fh:
+        fh.write(b"PAR1 not really parquet")
+    got = {r.source: r.row_count for r in landing_audit(spark, scratch).collect()}
+    assert got["products"] == spark.read.parquet(f"{src}/products.parquet").count()
