@@ -195,6 +195,44 @@ def scd2_history(
     return result.select(*out, seq.alias(START), F.col(END))
 
 
+def current_version(
+    df: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    columns: Sequence[str],
+    *,
+    ignore_null_updates: bool,
+    tie_break: Sequence[str] = FILE_ORDER,
+) -> DataFrame:
+    """The open version of each key of ``scd2_history``, without building the history.
+
+    The open version is the last (key, sequence) group; with
+    ``ignore_null_updates`` each column holds its last non-NULL value over all
+    of the key's rows.  Either way it is one aggregation per key, combined
+    partially before the shuffle, with no window.
+    """
+    rows = orderable(df, keys, [sequence])
+    order = _order_struct([sequence], [*tie_break, *columns])
+    carried = [c for c in columns if c not in keys and c != sequence]
+    if ignore_null_updates:
+        aggs = [
+            F.max(F.when(_c(c).isNotNull(), F.struct(order.alias("o"), _c(c).alias("v")))).alias(f"_g{i}")
+            for i, c in enumerate(carried)
+        ]
+        values = {c: F.col(f"_g{i}.v") for i, c in enumerate(carried)}
+    else:
+        aggs = [F.max(F.struct(order.alias("o"), F.struct(*[_c(c) for c in carried]).alias("p"))).alias("_last")]
+        values = {c: F.col(f"_last.p.`{c}`") for c in carried}
+    latest = rows.groupBy(*[_c(k) for k in keys]).agg(F.max(_c(sequence)).alias("_seq"), *aggs)
+    out = [
+        _c(c) if c in keys else (F.col("_seq").alias(c) if c == sequence else values[c].alias(c))
+        for c in columns
+    ]
+    return latest.select(
+        *out, F.col("_seq").alias(START), F.lit(None).cast(latest.schema["_seq"].dataType).alias(END)
+    )
+
+
 def current(history: DataFrame) -> DataFrame:
     """The open version of each key."""
     return history.filter(F.col(END).isNull())

@@ -219,7 +219,7 @@ def stored_silver(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 def build_gold(spark: SparkSession, layout: Layout, tables: dict[str, DataFrame], as_of: dt.date) -> None:
     """Recomputes the three marts from stored silver and replaces them."""
     current_customers = changes.current(tables["silver_customers"])
-    enriched = marts.orders_enriched(tables["silver_order_items"], tables["silver_orders"])
+    enriched = marts.orders_enriched(tables["silver_order_items"], changes.current(tables["silver_orders"]))
     materialize(
         marts.customer_360(current_customers, enriched, as_of), layout.table("gold_customer_360")
     )

@@ -13,7 +13,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.retail import bronze, marts, silver
 from strata.retail.feeds import FEEDS, export_source
@@ -97,11 +96,15 @@ class BatchFlow:
     # gold
     @cached_property
     def current_customers(self) -> DataFrame:
-        return self.silver_customers.filter(F.col("__END_AT").isNull())
+        return silver.current_customers(self.customers_feed)
+
+    @cached_property
+    def current_orders(self) -> DataFrame:
+        return silver.current_orders(self.orders_feed)
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return marts.orders_enriched(self.silver_order_items, self.silver_orders)
+        return marts.orders_enriched(self.silver_order_items, self.current_orders)
 
     @cached_property
     def latest_inventory(self) -> DataFrame:

@@ -35,12 +35,13 @@ def currency_rates(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_enriched(clean_items: DataFrame, order_history: DataFrame) -> DataFrame:
+def orders_enriched(clean_items: DataFrame, current_orders: DataFrame) -> DataFrame:
     """Clean lines inner-joined to their order's open version, with rate and rand value.
 
-    ``unit_price`` is treated as being in the order's currency.
+    ``current_orders`` holds the open version of each order.  ``unit_price`` is
+    treated as being in the order's currency.
     """
-    orders = changes.current(order_history).select(
+    orders = current_orders.select(
         "order_id", "customer_id", "timestamp", "sales_channel", "currency"
     )
     rate = exchange_rate(F.col("currency"))
@@ -52,15 +53,15 @@ def orders_enriched(clean_items: DataFrame, order_history: DataFrame) -> DataFra
     )
 
 
-def orphan_order_lines(clean_items: DataFrame, order_history: DataFrame) -> DataFrame:
+def orphan_order_lines(clean_items: DataFrame, current_orders: DataFrame) -> DataFrame:
     """Clean lines with no open order version: they drop out of every customer mart."""
-    orders = changes.current(order_history).select("order_id")
+    orders = current_orders.select("order_id")
     return clean_items.join(orders, "order_id", "left_anti").select(
         "order_item_id", "order_id", "product_id", "sku", "quantity", "unit_price"
     )
 
 
-def customer_deletes_pending(customer_changes: DataFrame, history: DataFrame) -> DataFrame:
+def customer_deletes_pending(customer_changes: DataFrame, current_customers: DataFrame) -> DataFrame:
     """Customers whose latest delete event is newer than their current version, or who have none.
 
     Deletes are never applied to the customer history, so this lists the
@@ -71,7 +72,7 @@ def customer_deletes_pending(customer_changes: DataFrame, history: DataFrame) ->
     ).groupBy(F.col("before.customer_id").alias("customer_id")).agg(
         F.max("ts_ms").alias("last_delete_ms")
     )
-    current = changes.current(history).select(
+    current = current_customers.select(
         "customer_id", F.col(changes.START).alias("current_version_start_ms")
     )
     return deletes.join(current, "customer_id", "left").filter(

@@ -246,7 +246,7 @@ def fact_clickstream(spark, landing_dir):
 def orphan_order_lines(spark, landing_dir):
     """Clean order lines whose order header never arrived (no open order version)."""
     flow = _flow(spark, landing_dir)
-    return marts.orphan_order_lines(flow.silver_order_items, flow.silver_orders)
+    return marts.orphan_order_lines(flow.silver_order_items, flow.current_orders)
 
 
 def clickstream_lateness(spark, landing_dir):
@@ -262,4 +262,4 @@ def daily_revenue_by_channel(spark, landing_dir):
 def customer_deletes_pending(spark, landing_dir):
     """Customers deleted at the source after their current version (deletes are not applied)."""
     flow = _flow(spark, landing_dir)
-    return marts.customer_deletes_pending(flow.raw("customers_cdc"), flow.silver_customers)
+    return marts.customer_deletes_pending(flow.raw("customers_cdc"), flow.current_customers)

@@ -95,6 +95,21 @@ def silver_customers(change_feed: DataFrame) -> DataFrame:
     )
 
 
+def current_customers(change_feed: DataFrame) -> DataFrame:
+    """The open version of each customer of ``silver_customers``, computed without the history."""
+    return changes.current_version(
+        change_feed, ["customer_id"], "ts_ms", CUSTOMER_COLUMNS, ignore_null_updates=True
+    )
+
+
+def current_orders(change_feed: DataFrame) -> DataFrame:
+    """The open version of each order of ``silver_orders``, computed without the history."""
+    return changes.current_version(
+        change_feed, ["order_id"], "timestamp", [*ORDER_COLUMNS, *LINEAGE, quality.FLAG],
+        ignore_null_updates=True,
+    )
+
+
 def silver_orders(change_feed: DataFrame) -> DataFrame:
     """Order history (SCD2) by order time, NULL updates meaning unchanged, lineage and flag kept."""
     return changes.scd2_history(

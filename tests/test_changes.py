@@ -107,3 +107,13 @@ def test_history_matches_brute_force_for_any_chunking(spark, rows, width, fill):
     expected = brute_force(rows, fill)
     assert history(spark, rows, ignore_null_updates=fill) == expected
     assert history(spark, rows, ignore_null_updates=fill, chunk_width=width) == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=change_rows, fill=st.booleans())
+def test_current_version_equals_open_versions_of_history(spark, rows, fill):
+    cols = ["k", "name", "tier", "country", "seq"]
+    df = frame(spark, rows)
+    direct = changes.current_version(df, ["k"], "seq", cols, ignore_null_updates=fill)
+    via_history = changes.current(changes.scd2_history(df, ["k"], "seq", cols, ignore_null_updates=fill))
+    assert ordered(tuple(r) for r in direct.collect()) == ordered(tuple(r) for r in via_history.collect())
