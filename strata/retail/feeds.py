@@ -160,4 +160,5 @@ def folder_source(landing_root: str, feed: Feed, *, max_files_per_trigger: int |
         glob=None,
         carries_lineage=False,
         max_files_per_trigger=max_files_per_trigger,
+        root=landing_root,
     )

@@ -17,6 +17,7 @@ survives the consolidation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -35,7 +36,8 @@ class LandingSource:
     ``path`` is the folder a stream lists; ``glob`` narrows it to matching file
     names.  ``carries_lineage`` marks Parquet exports whose rows hold
     ``file_name`` and ``landed_at``.  ``max_files_per_trigger`` caps how many new
-    files one micro-batch takes.
+    files one micro-batch takes.  For plain files, ``root`` is the landing root
+    that ``_source_file`` is reported relative to (the full path otherwise).
     """
 
     path: str
@@ -43,6 +45,7 @@ class LandingSource:
     glob: str | None = None
     carries_lineage: bool = False
     max_files_per_trigger: int | None = None
+    root: str | None = None
 
 
 def _reader(reader, source: LandingSource, schema: T.StructType):
@@ -81,8 +84,14 @@ def _with_file_lineage(df: DataFrame, source: LandingSource, schema: T.StructTyp
             F.col(LINEAGE_LANDED).alias("_landed_at"),
         ]
     else:
+        path = F.col("_metadata.file_path")
+        if source.root:
+            # The file URI contains the root as given (after its scheme); keep what follows it.
+            root = source.root.split("://", 1)[-1].rstrip("/")
+            relative = F.regexp_extract(path, re.escape(root) + "/(.+)$", 1)
+            path = F.when(relative == "", path).otherwise(relative)
         lineage = [
-            F.col("_metadata.file_path").alias("_source_file"),
+            path.alias("_source_file"),
             F.col("_metadata.file_modification_time").alias("_landed_at"),
         ]
     return df.select(*data, *lineage)

@@ -35,7 +35,7 @@ def test_csv_is_read_by_position_with_fixed_schema(spark, scratch):
     assert rows[None].name == 'Stove "Mini"' and rows[None].price_usd is None
     assert rows["cat-000003-b"].name == "Multi\nline" and rows["cat-000003-b"].weight_kg is None
     assert rows["CAT-000004-C"].product_id is None
-    assert all(r._source_file.endswith("products/2026-08-01/catalog-000.csv") for r in rows.values())
+    assert {r._source_file for r in rows.values()} == {"products/2026-08-01/catalog-000.csv"}
     assert {int(r._landed_at.timestamp()) for r in rows.values()} == {1_780_000_000}
 
 
