@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 
 LINEAGE_FILE = "file_name"
 LINEAGE_LANDED = "landed_at"
+# CSV: an empty field means NULL and a quoted empty field ("") an empty string.
+# Spark reads both as its null marker, so quoted empties are read as this
+# marker first and turned back into "" afterwards.
+_CSV_EMPTY = "\u0000"
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,7 @@ def _reader(reader, source: LandingSource, schema: T.StructType):
             reader.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("emptyValue", _CSV_EMPTY)
             .option("mode", "PERMISSIVE")
         )
     elif source.format == "json":
@@ -76,8 +81,15 @@ def _reader(reader, source: LandingSource, schema: T.StructType):
     return reader
 
 
+def _data_column(f: T.StructField, source: LandingSource):
+    c = F.col(f"`{f.name}`")
+    if source.format == "csv" and isinstance(f.dataType, T.StringType):
+        c = F.when(c == _CSV_EMPTY, F.lit("")).otherwise(c).alias(f.name)
+    return c
+
+
 def _with_file_lineage(df: DataFrame, source: LandingSource, schema: T.StructType) -> DataFrame:
-    data = [F.col(f"`{f.name}`") for f in schema.fields]
+    data = [_data_column(f, source) for f in schema.fields]
     if source.carries_lineage:
         lineage = [
             F.col(LINEAGE_FILE).alias("_source_file"),

@@ -106,3 +106,10 @@ def test_audit_skips_a_corrupt_file(spark, data_dir, scratch):
         fh.write(b"PAR1 not really parquet")
     got = {r.source: r.row_count for r in landing_audit(spark, scratch).collect()}
     assert got["products"] == spark.read.parquet(f"{src}/products.parquet").count()
+
+
+def test_csv_tells_empty_text_from_null(spark, scratch):
+    text = "product_id,sku,name,category,weight_kg,price_usd\np1,\"\",,x,\"\",1\n"
+    write(f"{scratch}/products/d/one.csv", text, 1_780_000_000)
+    row = read_landed(spark, folder_source(scratch, FEEDS["products"]), FEEDS["products"].schema).first()
+    assert (row.sku, row.name, row.weight_kg, row.price_usd) == ("", None, None, 1.0)
