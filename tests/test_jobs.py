@@ -40,3 +40,12 @@ def test_bucket_count_is_fixed_per_deployment(spark, scratch):
     Layout(f"{scratch}/lake", buckets=4).pin_buckets(spark)
     with pytest.raises(ValueError):
         Layout(f"{scratch}/lake", buckets=8).pin_buckets(spark)
+
+
+def test_command_line_refresh(spark, data_dir, scratch):
+    from strata.plans.__main__ import main
+
+    root = f"{scratch}/lake"
+    main(["refresh", "--export", f"{data_dir}/sf0.001", "--root", root, "--as-of", "2026-11-01", "--buckets", "4"])
+    gold = spark.read.parquet(Layout(root).table("gold_web_conversions"))
+    assert gold.count() > 0
