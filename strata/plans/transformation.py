@@ -17,6 +17,8 @@ each replaced by overwrite.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,21 +184,39 @@ def expectations(spark: SparkSession, layout: Layout, as_of: dt.date) -> DataFra
     )
 
 
+def _together(*writes: Callable[[], object]) -> None:
+    """Runs independent Spark writes as concurrent jobs from driver threads; re-raises a failure."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+
 def run(spark: SparkSession, layout: Layout, as_of: dt.date) -> None:
-    """One run of the transformation job over whatever bronze holds now."""
+    """One run of the transformation job over whatever bronze holds now.
+
+    Silver streams first; then the clean and quarantined order lines; then,
+    as concurrent jobs, the rule report, the table contracts and the marts.
+    """
     await_all(merge_streams(spark, layout) + log_streams(spark, layout) + metric_streams(spark, layout, as_of))
 
     items_all = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
-    materialize(silver.silver_order_items(items_all), layout.table("silver_order_items"))
-    materialize(silver.silver_order_items_quarantined(items_all), layout.table("silver_order_items_quarantined"))
+    _together(
+        lambda: materialize(silver.silver_order_items(items_all), layout.table("silver_order_items")),
+        lambda: materialize(
+            silver.silver_order_items_quarantined(items_all), layout.table("silver_order_items_quarantined")
+        ),
+    )
 
     tables = stored_silver(spark, layout)
-    expectations(spark, layout, as_of).write.mode("overwrite").parquet(layout.table("silver_expectations"))
-    contracts.check(tables["silver_products"], tables["silver_order_items"]).write.mode(
-        "overwrite"
-    ).parquet(layout.table("table_contract"))
-
-    build_gold(spark, layout, tables, as_of)
+    _together(
+        lambda: expectations(spark, layout, as_of).write.mode("overwrite").parquet(
+            layout.table("silver_expectations")
+        ),
+        lambda: contracts.check(tables["silver_products"], tables["silver_order_items"]).write.mode(
+            "overwrite"
+        ).parquet(layout.table("table_contract")),
+        *gold_writes(layout, tables, as_of),
+    )
 
 
 def _items_all_schema() -> T.StructType:
@@ -216,21 +236,19 @@ def stored_silver(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return out
 
 
-def build_gold(spark: SparkSession, layout: Layout, tables: dict[str, DataFrame], as_of: dt.date) -> None:
-    """Recomputes the three marts from stored silver and replaces them."""
+def gold_writes(layout: Layout, tables: dict[str, DataFrame], as_of: dt.date) -> list[Callable[[], object]]:
+    """The three mart refreshes over stored silver, each replacing its table when called."""
     current_customers = changes.current(tables["silver_customers"])
     enriched = marts.orders_enriched(tables["silver_order_items"], changes.current(tables["silver_orders"]))
-    materialize(
-        marts.customer_360(current_customers, enriched, as_of), layout.table("gold_customer_360")
-    )
     stock = marts.current_stock(marts.latest_inventory_snapshot(tables["silver_inventory"]))
-    materialize(
-        marts.product_performance(
-            tables["silver_products"], marts.product_sales(tables["silver_order_items"]), stock
-        ),
-        layout.table("gold_product_performance"),
+    performance = marts.product_performance(
+        tables["silver_products"], marts.product_sales(tables["silver_order_items"]), stock
     )
-    materialize(marts.web_conversions(tables["silver_clickstream"]), layout.table("gold_web_conversions"))
+    return [
+        lambda: materialize(marts.customer_360(current_customers, enriched, as_of), layout.table("gold_customer_360")),
+        lambda: materialize(performance, layout.table("gold_product_performance")),
+        lambda: materialize(marts.web_conversions(tables["silver_clickstream"]), layout.table("gold_web_conversions")),
+    ]
 
 
 def table_counts(spark: SparkSession, layout: Layout, names) -> DataFrame:
