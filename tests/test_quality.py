@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from strata.operators import quality
@@ -63,3 +65,38 @@ def test_contract_counts_violations(spark):
     got = {r.check: r.violations for r in quality.check_contract(df, "t", declared, "id").collect()}
     # x has the wrong type and y is extra; one NULL key; "a" twice.
     assert got == {"not_null": 1, "primary_key": 1, "columns": 2}
+
+
+ITEM_RULES = {
+    "valid_order_item_id": "order_item_id IS NOT NULL",
+    "valid_order_ref": "order_id IS NOT NULL",
+    "valid_product_ref": "product_id IS NOT NULL",
+    "valid_quantity": "quantity IS NULL OR quantity > 0",
+}
+
+
+def python_flag(r):
+    """Each rule alone; a rule that cannot be judged fails."""
+    ok = r[0] is not None and r[1] is not None and r[2] is not None and (r[3] is None or r[3] > 0)
+    return not ok
+
+
+def python_literal_flag(r):
+    """NOT((a AND b AND c AND q IS NULL) OR q > 0) under three-valued logic."""
+    ids = r[0] is not None and r[1] is not None and r[2] is not None
+    left = ids and r[3] is None
+    if r[3] is None:
+        return None if not left else False
+    return not (left or r[3] > 0)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(*[st.sampled_from(["x", None])] * 3, st.one_of(st.none(), st.integers(-2, 2))), max_size=20))
+def test_flags_match_a_plain_evaluation(spark, rows):
+    df = spark.createDataFrame(rows, "order_item_id string, order_id string, product_id string, quantity bigint")
+    got = [(tuple(r)[:4], r.is_quarantined) for r in quality.flag(df, ITEM_RULES).collect()]
+    assert all(flag == python_flag(r) for r, flag in got)
+    got = [(tuple(r)[:4], r.is_quarantined) for r in quality.flag(df, ITEM_RULES, literal=True).collect()]
+    assert all(flag == python_literal_flag(r) for r, flag in got)
+    ok, bad = quality.split(quality.flag(df, ITEM_RULES))
+    assert ok.count() + bad.count() == len(rows)
