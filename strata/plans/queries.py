@@ -28,10 +28,13 @@ from strata.streaming.streams import await_all, read_stream, start_append
 
 def run_layout(spark: SparkSession, label: str) -> Layout:
     """A fresh deployment folder whose merge buckets match the session's shuffle partitions."""
-    return Layout(new_run_dir(spark, label), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "64")
+    buckets = int(setting) if setting.isdigit() else 64
+    return Layout(new_run_dir(spark, label), buckets=buckets)
 
 
 def export_sources(landing_dir: str, names=None, max_files_per_trigger: int | None = None):
+    """Landing sources of the named feeds (all six by default) in a landing export folder."""
     return {
         n: export_source(landing_dir, FEEDS[n], max_files_per_trigger=max_files_per_trigger)
         for n in (names or FEEDS)
