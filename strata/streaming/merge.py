@@ -53,14 +53,17 @@ class KeyedMerge:
         rows = batch.withColumn(BUCKET, self.bucket_of()).persist()
         try:
             (
+                # Rebalance by bucket: about one file per bucket and batch instead of one
+                # per task and bucket; adaptive execution splits an oversized bucket.
                 rows.withColumn(BATCH, F.lit(batch_id))
+                .hint("rebalance", BUCKET)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET, BATCH)
                 .parquet(self.log)
             )
             if self.rejects is not None and self.unorderable is not None:
-                self.unorderable(batch).write.mode("overwrite").parquet(
+                self.unorderable(rows.drop(BUCKET)).write.mode("overwrite").parquet(
                     f"{self.rejects}/{BATCH}={batch_id}"
                 )
             # Bucket numbers are bounded by ``buckets``, so this list is small.
@@ -76,7 +79,8 @@ class KeyedMerge:
         )
         merged = self.merge(history).withColumn(BUCKET, self.bucket_of())
         (
-            merged.write.mode("overwrite")
+            merged.hint("rebalance", BUCKET)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.target)
