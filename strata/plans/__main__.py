@@ -32,9 +32,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--export", help="folder of consolidated Parquet landing exports")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.datetime.now(dt.timezone.utc).date())
     parser.add_argument("--buckets", type=int, default=64)
+    parser.add_argument("--shuffle-partitions", type=int, help="initial shuffle partitions (adaptive execution coalesces)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
+    builder = (
+        SparkSession.builder.appName(f"strata-{args.job}")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    )
+    if args.shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
+    spark = builder.getOrCreate()
     layout = Layout(args.root, buckets=args.buckets)
     if args.job in ("ingest", "refresh"):
         if bool(args.landing) == bool(args.export):
