@@ -152,8 +152,14 @@ def staged_source(staged_dir: str, feed: Feed, *, max_files_per_trigger: int | N
     )
 
 
-def folder_source(landing_root: str, feed: Feed, *, max_files_per_trigger: int | None = None) -> LandingSource:
-    """Raw landing folders of CSV or JSON-lines files: ``<landing_root>/<feed landing>/``."""
+def folder_source(
+    landing_root: str, feed: Feed, *, max_files_per_trigger: int | None = None, multiline: bool = False
+) -> LandingSource:
+    """Raw landing folders of CSV or JSON-lines files: ``<landing_root>/<feed landing>/``.
+
+    ``multiline`` allows quoted CSV values with line breaks, at the cost of
+    reading each file in one task.
+    """
     return LandingSource(
         path=f"{landing_root}/{feed.landing}",
         format=feed.format,
@@ -161,4 +167,5 @@ def folder_source(landing_root: str, feed: Feed, *, max_files_per_trigger: int |
         carries_lineage=False,
         max_files_per_trigger=max_files_per_trigger,
         root=landing_root,
+        multiline=multiline,
     )

@@ -42,6 +42,9 @@ class LandingSource:
     ``file_name`` and ``landed_at``.  ``max_files_per_trigger`` caps how many new
     files one micro-batch takes.  For plain files, ``root`` is the landing root
     that ``_source_file`` is reported relative to (the full path otherwise).
+    ``multiline`` lets quoted CSV values span lines; it makes every file a
+    single read task, so it is off unless a feed needs it (then large files
+    cannot be split across tasks).
     """
 
     path: str
@@ -50,6 +53,7 @@ class LandingSource:
     carries_lineage: bool = False
     max_files_per_trigger: int | None = None
     root: str | None = None
+    multiline: bool = False
 
 
 def _reader(reader, source: LandingSource, schema: T.StructType):
@@ -63,10 +67,10 @@ def _reader(reader, source: LandingSource, schema: T.StructType):
         )
     reader = reader.format(source.format).schema(schema)
     if source.format == "csv":
-        # RFC 4180 files: header line, doubled quotes, quoted newlines, blanks kept.
+        # RFC 4180 files: header line, doubled quotes, blanks kept.
         reader = (
             reader.option("header", True)
-            .option("multiLine", True)
+            .option("multiLine", source.multiline)
             .option("escape", '"')
             .option("emptyValue", _CSV_EMPTY)
             .option("mode", "PERMISSIVE")

@@ -28,7 +28,8 @@ def write(path: str, text: str, mtime: int) -> None:
 
 def test_csv_is_read_by_position_with_fixed_schema(spark, scratch):
     write(f"{scratch}/products/2026-08-01/catalog-000.csv", PRODUCTS_CSV, 1_780_000_000)
-    df = read_landed(spark, folder_source(scratch, FEEDS["products"]), FEEDS["products"].schema)
+    source = folder_source(scratch, FEEDS["products"], multiline=True)
+    df = read_landed(spark, source, FEEDS["products"].schema)
     rows = {r.sku: r for r in df.collect()}
     assert len(rows) == 4
     assert rows["CAT-000001-A"].name == "  Tent, 2-person  "
@@ -67,7 +68,7 @@ def test_cdc_envelope_keeps_images_nested(spark, scratch):
 
 
 def test_rerun_reads_only_new_files(spark, scratch):
-    sources = {"products": folder_source(scratch, FEEDS["products"], max_files_per_trigger=1)}
+    sources = {"products": folder_source(scratch, FEEDS["products"], max_files_per_trigger=1, multiline=True)}
     layout = Layout(f"{scratch}/lake")
     write(f"{scratch}/products/2026-08-01/catalog-000.csv", PRODUCTS_CSV, 1_780_000_000)
     ingestion.run(spark, sources, layout)
@@ -113,3 +114,16 @@ def test_csv_tells_empty_text_from_null(spark, scratch):
     write(f"{scratch}/products/d/one.csv", text, 1_780_000_000)
     row = read_landed(spark, folder_source(scratch, FEEDS["products"]), FEEDS["products"].schema).first()
     assert (row.sku, row.name, row.weight_kg, row.price_usd) == ("", None, None, 1.0)
+
+
+def test_csv_lines_are_split_across_tasks_by_default(spark, scratch):
+    header = "product_id,sku,name,category,weight_kg,price_usd\n"
+    body = "".join(f"p{i},S{i},n{i},c,1.0,2.0\n" for i in range(20000))
+    write(f"{scratch}/products/d/big.csv", header + body, 1_780_000_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_landed(spark, folder_source(scratch, FEEDS["products"]), FEEDS["products"].schema)
+        assert df.rdd.getNumPartitions() > 1
+        assert df.count() == 20000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
