@@ -117,3 +117,24 @@ def test_current_version_equals_open_versions_of_history(spark, rows, fill):
     direct = changes.current_version(df, ["k"], "seq", cols, ignore_null_updates=fill)
     via_history = changes.current(changes.scd2_history(df, ["k"], "seq", cols, ignore_null_updates=fill))
     assert ordered(tuple(r) for r in direct.collect()) == ordered(tuple(r) for r in via_history.collect())
+
+
+def test_as_of_takes_the_version_valid_at_the_instant(spark):
+    from pyspark.sql import functions as F
+
+    rows = [
+        ("a", 10, "Ann", "bronze", "ZA", T0, "f1"),
+        ("a", 20, None, "gold", None, T0, "f1"),
+        ("b", 30, "Bo", "silver", "DE", T0, "f1"),
+    ]
+    hist = changes.scd2_history(frame(spark, rows), ["k"], "seq", ["k", "name", "tier", "country", "seq"],
+                                ignore_null_updates=True)
+
+    def at(t):
+        return sorted((r.k, r.tier) for r in changes.as_of(hist, F.lit(t)).collect())
+
+    assert at(9) == []
+    assert at(10) == [("a", "bronze")]
+    assert at(19) == [("a", "bronze")]
+    assert at(20) == [("a", "gold")]
+    assert at(30) == [("a", "gold"), ("b", "silver")]
