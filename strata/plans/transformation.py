@@ -137,6 +137,7 @@ def log_streams(spark: SparkSession, layout: Layout, tables=None):
 
 
 def rejects_table(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every change row the merges could not order: ``(dataset, record_key, _source_file)``."""
     parts = []
     for table in ("silver_customers", "silver_orders", "silver_order_items_all"):
         try:
