@@ -48,3 +48,29 @@ def test_gate_filters_reach_the_scan(spark, data_dir):
 def test_top_k_keeps_only_k_rows_per_partition(spark, data_dir):
     text = plan(queries.top_products_by_revenue(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in text
+
+
+def test_history_windows_are_split_by_sequence_range(spark, data_dir):
+    import re
+
+    text = plan(queries.silver_customers(spark, f"{data_dir}/sf0.001"))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", text)
+    running = [s for s in specs if "ts_ms" in s and "unboundedpreceding" in s]
+    # The running fill over versions is computed per (customer, one-day range).
+    assert running and all("_chunk" in s.split("ts_ms")[0] for s in running)
+
+
+def test_merger_writes_about_one_file_per_bucket(spark, data_dir, scratch):
+    import glob
+
+    from strata.retail import silver
+    from strata.retail.flow import BatchFlow
+    from strata.streaming.merge import KeyedMerge
+    import datetime as dt
+
+    feed = BatchFlow(spark, f"{data_dir}/sf0.01", dt.date(2026, 11, 1)).orders_feed.repartition(8)
+    merge = KeyedMerge(target=f"{scratch}/t", log=f"{scratch}/log", keys=["order_id"],
+                       merge=silver.silver_orders, buckets=4)
+    merge(feed, 0)
+    assert len(glob.glob(f"{scratch}/log/_bucket=*/batch_id=0/*.parquet")) <= 8
+    assert len(glob.glob(f"{scratch}/t/_bucket=*/*.parquet")) <= 8
