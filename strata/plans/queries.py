@@ -47,28 +47,28 @@ def _bronze(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return ingestion.raw_table(spark, layout, name)
 
 
-def bronze_products(spark, landing_dir):
+def bronze_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw products, appended incrementally with lineage."""
     return _bronze(spark, landing_dir, "products")
 
 
-def bronze_orders(spark, landing_dir):
+def bronze_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _bronze(spark, landing_dir, "orders")
 
 
-def bronze_order_items(spark, landing_dir):
+def bronze_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _bronze(spark, landing_dir, "order_items")
 
 
-def bronze_inventory(spark, landing_dir):
+def bronze_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _bronze(spark, landing_dir, "inventory")
 
 
-def bronze_clickstream(spark, landing_dir):
+def bronze_clickstream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _bronze(spark, landing_dir, "clickstream")
 
 
-def bronze_customers(spark, landing_dir):
+def bronze_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _bronze(spark, landing_dir, "customers_cdc")
 
 
@@ -79,32 +79,32 @@ def _gate(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return ingestion.flagged_table(spark, layout, name).select(*bronze.gate_columns(FEEDS[name]))
 
 
-def gate_products(spark, landing_dir):
+def gate_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Products flagged by their structural rules, stored partitioned by the flag."""
     return _gate(spark, landing_dir, "products")
 
 
-def gate_orders(spark, landing_dir):
+def gate_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _gate(spark, landing_dir, "orders")
 
 
-def gate_order_items(spark, landing_dir):
+def gate_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _gate(spark, landing_dir, "order_items")
 
 
-def gate_inventory(spark, landing_dir):
+def gate_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _gate(spark, landing_dir, "inventory")
 
 
-def gate_clickstream(spark, landing_dir):
+def gate_clickstream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _gate(spark, landing_dir, "clickstream")
 
 
-def gate_customers(spark, landing_dir):
+def gate_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _gate(spark, landing_dir, "customers_cdc")
 
 
-def quarantine_split(spark, landing_dir):
+def quarantine_split(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The published valid and quarantined order-item tables, each row tagged with its route."""
     layout = run_layout(spark, "quarantine_split")
     ingestion.run(spark, export_sources(landing_dir, ["order_items"]), layout)
@@ -114,7 +114,7 @@ def quarantine_split(spark, landing_dir):
     return ok.withColumn("route", F.lit("valid")).unionByName(bad.withColumn("route", F.lit("quarantined")))
 
 
-def ingest_incremental(spark, landing_dir):
+def ingest_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Click events read one landed file per micro-batch into an append-only table."""
     feed = FEEDS["clickstream"]
     layout = run_layout(spark, "ingest_incremental")
@@ -124,7 +124,7 @@ def ingest_incremental(spark, landing_dir):
     return spark.read.parquet(layout.table("clickstream"))
 
 
-def stream_table_append(spark, landing_dir):
+def stream_table_append(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Flagged click events appended to a flag-partitioned table, then streamed back out."""
     layout = run_layout(spark, "stream_table_append")
     ingestion.land(spark, export_sources(landing_dir, ["clickstream"]), layout)
@@ -137,7 +137,7 @@ def stream_table_append(spark, landing_dir):
     return spark.read.parquet(layout.table("read_back"))
 
 
-def materialize_snapshot(spark, landing_dir):
+def materialize_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The web conversion mart stored twice in a row; the second refresh replaces the first."""
     path = run_layout(spark, "materialize_snapshot").table("gold_web_conversions")
     for _ in range(2):
@@ -145,7 +145,7 @@ def materialize_snapshot(spark, landing_dir):
     return stored
 
 
-def scd1_stream(spark, landing_dir):
+def scd1_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Products merged batch by batch (latest file wins) into the stored current-state table."""
     layout = run_layout(spark, "scd1_stream")
     ingestion.land(spark, export_sources(landing_dir, ["products"]), layout)
@@ -155,7 +155,7 @@ def scd1_stream(spark, landing_dir):
     return read_merged(spark, layout.table("silver_products"), schema)
 
 
-def scd2_stream(spark, landing_dir):
+def scd2_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customer change events merged batch by batch into the stored history."""
     layout = run_layout(spark, "scd2_stream")
     ingestion.land(spark, export_sources(landing_dir, ["customers_cdc"]), layout)
@@ -164,7 +164,7 @@ def scd2_stream(spark, landing_dir):
     return spark.read.parquet(layout.table("silver_customers")).drop("_bucket")
 
 
-def web_conversions_stream(spark, landing_dir):
+def web_conversions_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Click events flow through bronze, gate and silver as streams; the mart is a streaming aggregate."""
     layout = run_layout(spark, "web_conversions_stream")
     return transformation.refresh_web_conversions(
@@ -172,14 +172,14 @@ def web_conversions_stream(spark, landing_dir):
     )
 
 
-def ingestion_run(spark, landing_dir):
+def ingestion_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The whole ingestion job over all six feeds; per dataset input, valid and quarantined rows."""
     layout = run_layout(spark, "ingestion_run")
     ingestion.run(spark, export_sources(landing_dir), layout)
     return ingestion.summary(spark, layout, list(FEEDS))
 
 
-def transformation_run(spark, landing_dir):
+def transformation_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ingestion, then the whole transformation job; row counts of every silver and gold table."""
     layout = run_layout(spark, "transformation_run")
     ingestion.run(spark, export_sources(landing_dir), layout)

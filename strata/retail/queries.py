@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes, quality
@@ -32,7 +32,7 @@ def _flow(spark: SparkSession, landing_dir: str) -> BatchFlow:
 
 # --- bronze -----------------------------------------------------------------------------
 
-def landing_audit(spark, landing_dir):
+def landing_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rows landed per source feed, with the feed's file format."""
     return audit_sources(
         spark,
@@ -43,7 +43,7 @@ def landing_audit(spark, landing_dir):
     )
 
 
-def ingest_cdc_envelope(spark, landing_dir):
+def ingest_cdc_envelope(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customer change events with nested before/after images, plus their landing file."""
     feed = FEEDS["customers_cdc"]
     return read_landed(spark, export_source(landing_dir, feed), feed.schema).select(
@@ -51,12 +51,12 @@ def ingest_cdc_envelope(spark, landing_dir):
     )
 
 
-def ingest_lineage(spark, landing_dir):
+def ingest_lineage(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stock snapshots as landed, with source file, landing time and load time."""
     return _flow(spark, landing_dir).raw("inventory")
 
 
-def quarantine_flag(spark, landing_dir, *, literal: bool = False):
+def quarantine_flag(spark: SparkSession, landing_dir: str, *, literal: bool = False) -> DataFrame:
     """Order lines with the quarantine flag of the order-item rules."""
     feed = FEEDS["order_items"]
     lines = spark.read.parquet(f"{landing_dir}/{feed.landing}.parquet").select(
@@ -65,51 +65,51 @@ def quarantine_flag(spark, landing_dir, *, literal: bool = False):
     return quality.flag(lines, feed.rules, literal=literal)
 
 
-def quarantine_flag_literal(spark, landing_dir):
+def quarantine_flag_literal(spark: SparkSession, landing_dir: str) -> DataFrame:
     return quarantine_flag(spark, landing_dir, literal=True)
 
 
-def quarantine_reasons(spark, landing_dir):
+def quarantine_reasons(spark: SparkSession, landing_dir: str) -> DataFrame:
     flow = _flow(spark, landing_dir)
     return bronze.reasons({name: flow.flagged(name) for name in FEEDS})
 
 
-def expectation_metrics(spark, landing_dir):
+def expectation_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
     flow = _flow(spark, landing_dir)
     return bronze.metrics({name: flow.raw(name) for name in FEEDS})
 
 
 # --- silver ---------------------------------------------------------------------------------
 
-def customers_change_feed(spark, landing_dir):
+def customers_change_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).customers_feed
 
 
-def orders_change_feed(spark, landing_dir):
+def orders_change_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).orders_feed
 
 
-def scd1_upsert(spark, landing_dir):
+def scd1_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     return silver.orders_current_state(_flow(spark, landing_dir).orders_feed)
 
 
-def scd2_history(spark, landing_dir):
+def scd2_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return silver.orders_plain_history(_flow(spark, landing_dir).orders_feed)
 
 
-def scd2_ignore_nulls(spark, landing_dir):
+def scd2_ignore_nulls(spark: SparkSession, landing_dir: str) -> DataFrame:
     return silver.orders_filled_history(_flow(spark, landing_dir).orders_feed)
 
 
-def silver_customers(spark, landing_dir):
+def silver_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_customers
 
 
-def scd2_current(spark, landing_dir):
+def scd2_current(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).current_customers
 
 
-def customer_history_as_of(spark, landing_dir):
+def customer_history_as_of(spark: SparkSession, landing_dir: str) -> DataFrame:
     history = _flow(spark, landing_dir).silver_customers
     return changes.as_of(history, F.lit(HISTORY_INSTANT_MS)).select(
         "customer_id", "email", "first_name", "last_name", "loyalty_tier", "country",
@@ -117,149 +117,149 @@ def customer_history_as_of(spark, landing_dir):
     )
 
 
-def silver_orders(spark, landing_dir):
+def silver_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_orders
 
 
-def silver_products(spark, landing_dir):
+def silver_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_products
 
 
-def silver_order_items_all(spark, landing_dir):
+def silver_order_items_all(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_order_items_all
 
 
-def silver_order_items(spark, landing_dir):
+def silver_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_order_items
 
 
-def silver_order_items_literal(spark, landing_dir):
+def silver_order_items_literal(spark: SparkSession, landing_dir: str) -> DataFrame:
     return silver.silver_order_items(_flow(spark, landing_dir).silver_order_items_all, literal=True)
 
 
-def silver_order_items_quarantined(spark, landing_dir):
+def silver_order_items_quarantined(spark: SparkSession, landing_dir: str) -> DataFrame:
     return silver.silver_order_items_quarantined(_flow(spark, landing_dir).silver_order_items_all)
 
 
-def silver_clickstream(spark, landing_dir):
+def silver_clickstream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_clickstream
 
 
-def silver_inventory(spark, landing_dir):
+def silver_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_inventory
 
 
-def scd_rejects(spark, landing_dir):
+def scd_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).rejects()
 
 
-def silver_expectations(spark, landing_dir):
+def silver_expectations(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).silver_expectations()
 
 
-def table_contract(spark, landing_dir):
+def table_contract(spark: SparkSession, landing_dir: str) -> DataFrame:
     flow = _flow(spark, landing_dir)
     return contracts.check(flow.silver_products, flow.silver_order_items)
 
 
 # --- gold -----------------------------------------------------------------------------------
 
-def currency_to_zar(spark, landing_dir):
+def currency_to_zar(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.currency_rates(_flow(spark, landing_dir).raw("orders"))
 
 
-def orders_enriched(spark, landing_dir):
+def orders_enriched(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).orders_enriched
 
 
-def customer_order_summary(spark, landing_dir):
+def customer_order_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.customer_order_summary(_flow(spark, landing_dir).orders_enriched)
 
 
-def gold_customer_360(spark, landing_dir):
+def gold_customer_360(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).customer_360()
 
 
-def gold_customer_360_distinct(spark, landing_dir):
+def gold_customer_360_distinct(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).customer_360(distinct_orders=True)
 
 
-def product_sales(spark, landing_dir):
+def product_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).product_sales
 
 
-def latest_inventory_snapshot(spark, landing_dir):
+def latest_inventory_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).latest_inventory
 
 
-def current_stock(spark, landing_dir):
+def current_stock(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).current_stock
 
 
-def stockout_risk(spark, landing_dir):
+def stockout_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
     flow = _flow(spark, landing_dir)
     return marts.stockout_risk(flow.silver_products, flow.current_stock)
 
 
-def daily_stock_by_product(spark, landing_dir):
+def daily_stock_by_product(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.daily_stock_by_product(_flow(spark, landing_dir).silver_inventory)
 
 
-def gold_product_performance(spark, landing_dir):
+def gold_product_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).product_performance
 
 
-def gold_web_conversions(spark, landing_dir):
+def gold_web_conversions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _flow(spark, landing_dir).web_conversions
 
 
-def top_customers_by_value(spark, landing_dir):
+def top_customers_by_value(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.top_customers_by_value(_flow(spark, landing_dir).customer_360())
 
 
-def top_products_by_revenue(spark, landing_dir):
+def top_products_by_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.top_products_by_revenue(_flow(spark, landing_dir).product_performance)
 
 
-def dim_customers(spark, landing_dir):
+def dim_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.dim_customers(_flow(spark, landing_dir).current_customers)
 
 
-def dim_products(spark, landing_dir):
+def dim_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.dim_products(_flow(spark, landing_dir).silver_products)
 
 
-def fact_orders(spark, landing_dir):
+def fact_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.fact_orders(_flow(spark, landing_dir).orders_enriched)
 
 
-def fact_inventory(spark, landing_dir):
+def fact_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.fact_inventory(_flow(spark, landing_dir).silver_inventory)
 
 
-def fact_clickstream(spark, landing_dir):
+def fact_clickstream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.fact_clickstream(_flow(spark, landing_dir).silver_clickstream)
 
 
 # --- investigation and trend reports --------------------------------------------------------
 
-def orphan_order_lines(spark, landing_dir):
+def orphan_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Clean order lines whose order header never arrived (no open order version)."""
     flow = _flow(spark, landing_dir)
     return marts.orphan_order_lines(flow.silver_order_items, flow.current_orders)
 
 
-def clickstream_lateness(spark, landing_dir):
+def clickstream_lateness(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per event day: valid events, events landed over a day late, and the largest lag."""
     return silver.clickstream_lateness(_flow(spark, landing_dir).valid("clickstream"))
 
 
-def daily_revenue_by_channel(spark, landing_dir):
+def daily_revenue_by_channel(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per order day and sales channel: orders, lines and revenue in rand."""
     return marts.daily_revenue_by_channel(_flow(spark, landing_dir).orders_enriched)
 
 
-def customer_deletes_pending(spark, landing_dir):
+def customer_deletes_pending(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customers deleted at the source after their current version (deletes are not applied)."""
     flow = _flow(spark, landing_dir)
     return marts.customer_deletes_pending(flow.raw("customers_cdc"), flow.current_customers)
