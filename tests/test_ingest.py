@@ -10,6 +10,8 @@ from strata.plans.layout import Layout
 from strata.retail.feeds import FEEDS, folder_source
 from strata.sources.landing import read_landed
 
+# A made-up catalog file for the test: quoted commas, doubled quotes, a quoted line break,
+# an unparsable number and a missing key.
 PRODUCTS_CSV = (
     "product_id,sku,name,category,weight_kg,price_usd\n"
     'p1,CAT-000001-A,"  Tent, 2-person  ",camping,2.5,199.0\n'
@@ -41,6 +43,7 @@ def test_csv_is_read_by_position_with_fixed_schema(spark, scratch):
 
 
 def test_malformed_json_line_becomes_nulls_and_is_quarantined(spark, scratch):
+    # Made-up click events; the last line is deliberately broken JSON.
     events = [
         {"event_id": "e1", "event_type": "purchase", "event_timestamp": "2026-08-01T10:00:00", "order_id": "o1"},
         {"event_id": "e2", "event_type": None, "event_timestamp": "2026-08-01T10:00:00"},
@@ -54,6 +57,7 @@ def test_malformed_json_line_becomes_nulls_and_is_quarantined(spark, scratch):
 
 
 def test_cdc_envelope_keeps_images_nested(spark, scratch):
+    # A made-up customer for the test.
     row = {"customer_id": "c1", "email": "a@example.com", "loyalty_tier": "gold", "is_active": True}
     lines = [
         {"op": "c", "ts_ms": 1000, "before": None, "after": row},
