@@ -29,7 +29,8 @@ def history(spark, rows, **kw):
 
 
 def test_late_change_splits_interval_and_refills(spark):
-    # One key: drop 1 (10, Ann, bronze, ZA), drop 2 (30, -, gold, -), drop 3 late (20, -, -, DE).
+    # Made-up changes of one key: drop 1 (10, Ann, bronze, ZA), drop 2 (30, -, gold, -),
+    # drop 3 late (20, -, -, DE).
     rows = [
         ("a", 10, "Ann", "bronze", "ZA", T0, "f1"),
         ("a", 30, None, "gold", None, T0 + dt.timedelta(days=1), "f2"),
@@ -87,6 +88,7 @@ def brute_force(rows, fill):
     return ordered(out)
 
 
+# Made-up change rows: two keys and NULLs everywhere, several per sequence and file.
 change_rows = st.lists(
     st.tuples(
         st.sampled_from(["a", "b", None]),
