@@ -30,9 +30,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="folder of the stored tables and checkpoints")
     parser.add_argument("--landing", help="landing root with one folder of files per feed")
     parser.add_argument("--export", help="folder of consolidated Parquet landing exports")
-    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.datetime.now(dt.timezone.utc).date())
-    parser.add_argument("--buckets", type=int, default=64)
+    parser.add_argument(
+        "--as-of", type=dt.date.fromisoformat, default=dt.datetime.now(dt.timezone.utc).date(),
+        help="reporting date of the marts (default: today in UTC)",
+    )
+    parser.add_argument("--buckets", type=int, default=64, help="fixed merge bucket count of the deployment")
     parser.add_argument("--shuffle-partitions", type=int, help="initial shuffle partitions (adaptive execution coalesces)")
+    parser.add_argument(
+        "--max-files-per-trigger", type=int,
+        help="cap on landing files per ingestion micro-batch, to take a large backlog in bounded steps",
+    )
     args = parser.parse_args(argv)
 
     builder = (
@@ -48,10 +55,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in ("ingest", "refresh"):
         if bool(args.landing) == bool(args.export):
             parser.error("give exactly one of --landing and --export")
+        cap = args.max_files_per_trigger
         if args.landing:
-            sources = {n: folder_source(args.landing, f) for n, f in FEEDS.items()}
+            sources = {n: folder_source(args.landing, f, max_files_per_trigger=cap) for n, f in FEEDS.items()}
         else:
-            sources = {n: export_source(args.export, f) for n, f in FEEDS.items()}
+            sources = {n: export_source(args.export, f, max_files_per_trigger=cap) for n, f in FEEDS.items()}
         ingestion.run(spark, sources, layout)
     if args.job in ("transform", "refresh"):
         transformation.run(spark, layout, args.as_of)
