@@ -1,5 +1,6 @@
 """Command line for the scheduled jobs.
 
+    python -m strata.plans audit     --landing s3a://landing --root s3a://lake/retail
     python -m strata.plans ingest    --landing s3a://landing --root s3a://lake/retail
     python -m strata.plans transform --root s3a://lake/retail [--as-of 2026-11-01]
     python -m strata.plans refresh   --landing s3a://landing --root s3a://lake/retail
@@ -21,12 +22,13 @@ from pyspark.sql import SparkSession
 
 from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout
-from strata.retail.feeds import FEEDS, export_source, folder_source
+from strata.retail.feeds import AUDIT_ORDER, FEEDS, export_source, folder_source
+from strata.sources.landing import landing_audit
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="strata.plans")
-    parser.add_argument("job", choices=["ingest", "transform", "refresh"])
+    parser.add_argument("job", choices=["audit", "ingest", "transform", "refresh"])
     parser.add_argument("--root", required=True, help="folder of the stored tables and checkpoints")
     parser.add_argument("--landing", help="landing root with one folder of files per feed")
     parser.add_argument("--export", help="folder of consolidated Parquet landing exports")
@@ -52,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
     spark = builder.getOrCreate()
     layout = Layout(args.root, buckets=args.buckets)
-    if args.job in ("ingest", "refresh"):
+    if args.job in ("audit", "ingest", "refresh"):
         if bool(args.landing) == bool(args.export):
             parser.error("give exactly one of --landing and --export")
         cap = args.max_files_per_trigger
@@ -60,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
             sources = {n: folder_source(args.landing, f, max_files_per_trigger=cap) for n, f in FEEDS.items()}
         else:
             sources = {n: export_source(args.export, f, max_files_per_trigger=cap) for n, f in FEEDS.items()}
+    if args.job == "audit":
+        audited = {n: (sources[n], FEEDS[n].schema, FEEDS[n].format) for n in AUDIT_ORDER}
+        landing_audit(spark, audited).write.mode("overwrite").parquet(layout.table("landing_audit"))
+    if args.job in ("ingest", "refresh"):
         ingestion.run(spark, sources, layout)
     if args.job in ("transform", "refresh"):
         transformation.run(spark, layout, args.as_of)

@@ -49,3 +49,13 @@ def test_command_line_refresh(spark, data_dir, scratch):
     main(["refresh", "--export", f"{data_dir}/sf0.001", "--root", root, "--as-of", "2026-11-01", "--buckets", "4"])
     gold = spark.read.parquet(Layout(root).table("gold_web_conversions"))
     assert gold.count() > 0
+
+
+def test_command_line_audit(spark, data_dir, scratch):
+    from strata.plans.__main__ import main
+
+    root = f"{scratch}/lake"
+    main(["audit", "--export", f"{data_dir}/sf0.001", "--root", root])
+    got = {r.source: r.row_count for r in spark.read.parquet(Layout(root).table("landing_audit")).collect()}
+    assert got["clickstream"] == spark.read.parquet(f"{data_dir}/sf0.001/web_events.parquet").count()
+    assert len(got) == 6
