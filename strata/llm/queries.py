@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    decontamination, exact_dedup, language_id, piece_codec, quality, sharding, token_count, token_files,
+    decontamination, exact_dedup, language_id, piece_codec, quality, sharding, shingle_join,
+    token_count, token_files,
 )
 from strata.session import new_run_dir
 
@@ -91,3 +92,8 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.col("n_pieces").alias("n_tokens"), "ids_sha256",
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents that share at least three quarters of their five-word shingles."""
+    return shingle_join.group_similar(_table(spark, sf_dir, "documents"))
