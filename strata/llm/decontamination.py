@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,42 +100,41 @@ def _automaton_of(items: Broadcast) -> ahocorasick.Automaton:
     return _LOADED["automaton"]
 
 
-def _scan(docs: DataFrame, items: Broadcast) -> DataFrame:
-    """One reading of ``docs`` (any columns, ``_text``, ``_found``) that adds one automaton's hits to ``_found``."""
+def _scan(docs: DataFrame, items: Broadcast, text_col: str) -> DataFrame:
+    """One reading of ``docs`` (``row``, ``found``) that adds one automaton's hits to ``found``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built = _automaton_of(items)
         for batch in batches:
             found = [
                 find(text, built, earlier)
-                for text, earlier in zip(batch["_text"].to_pylist(), batch["_found"].to_pylist(), strict=True)
+                for text, earlier in zip(
+                    pc.struct_field(batch["row"], text_col).cast(pa.string()).to_pylist(), batch["found"].to_pylist(), strict=True
+                )
             ]
-            yield batch.set_column(batch.schema.get_field_index("_found"), "_found", pa.array(found, FOUND))
+            yield pa.record_batch([batch["row"], pa.array(found, FOUND)], ["row", "found"])
 
     return docs.mapInArrow(scan, docs.schema)
 
 
 def find_benchmark(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
-    """Every document row's words, hit words, found items, hit spans and whether it is contaminated.
+    """Each row of ``docs``, as the struct ``row``, with its words, hit words, found items, hit spans and whether it is contaminated.
 
     NULL and empty texts have no words and no hits. Items without an id or
     words are skipped; of items that share an id, all texts count. Repeated rows
-    are each judged. An empty benchmark hits nothing. Other columns are left out.
+    are each judged. An empty benchmark hits nothing.
     """
     items = benchmark.select(
         F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")
     ).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // AUTOMATON_BYTES + 1
-    found = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("_text"),
-        F.lit(None).cast(FOUND_TYPE).alias("_found"),
-    )
+    found = docs.select(F.struct("*").alias("row"), F.lit(None).cast(FOUND_TYPE).alias("found"))
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        found = _scan(found, docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()]))
+        found = _scan(found, docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()]), text_col)
     contaminated = (F.col("n_hit") > 0) & (HIT_WORDS_IN * F.col("n_hit") >= F.col("n_words"))
-    return found.select("doc_id", "_found.*").withColumn("contaminated", contaminated)
+    return found.select("row", "found.*").withColumn("contaminated", contaminated)

@@ -29,6 +29,10 @@ BLANK = "▁"
 STRETCH = re.compile(f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
 
 
+#: Rows encoded at a time.
+ROWS = 1000
+
+
 @dataclass
 class Vocabulary:
     """Pieces by id ('' for ids that text never yields), merge order by id, ids of the 256 byte pieces."""
@@ -201,25 +205,30 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", with
     repeated rows are each encoded; an empty table gives no rows. The model file is read on the driver.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.from_file(model_path))
-    added = ["piece_ids"] * with_ids + ["n_pieces", "ids_sha256", "decoded"]
     kinds = {"piece_ids": "array<int>", "n_pieces": "bigint", "ids_sha256": "string", "decoded": "string"}
-    kept = docs.drop(*added) if text_col not in added else docs
-    rows = kept.withColumns({c: F.lit(None).cast(kinds[c]) for c in added} | {"_text": F.col(text_col).cast("string")})
+    added = [c for c in kinds if with_ids or c != "piece_ids"]
+    rows = docs.withColumns({c: F.lit(None).cast(kinds[c]) for c in added} | {"_text": F.col(text_col).cast("string")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec_of(vocabulary)
-        for batch in batches:
-            found: dict[str, list] = {c: [] for c in added}
-            for text in batch["_text"].to_pylist():
-                ids, decoded = codec.round_trip(text or "")
-                if with_ids:
-                    found["piece_ids"].append(np.fromstring(ids, np.int32, sep=",") if ids else [])
-                found["n_pieces"].append(ids.count(",") + 1 if ids else 0)
-                found["ids_sha256"].append(hashlib.sha256(ids.encode()).hexdigest())
-                found["decoded"].append(decoded)
-            for c in added:
-                at = batch.schema.get_field_index(c)
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(found[c], batch.schema.field(at).type))
-            yield batch.drop_columns(["_text"])
+        for whole in batches:
+            for start in range(0, len(whole), ROWS):
+                yield _encoded(whole.slice(start, ROWS), codec, added)
 
     return rows.mapInArrow(encode, rows.drop("_text").schema)
+
+
+def _encoded(batch: pa.RecordBatch, codec: Codec, added: list[str]) -> pa.RecordBatch:
+    found: dict[str, list] = {c: [] for c in ("piece_ids", "n_pieces", "ids_sha256", "decoded")}
+    for text in batch["_text"].to_pylist():
+        ids, decoded = codec.round_trip(text or "")
+        if "piece_ids" in added:
+            found["piece_ids"].append(np.array(ids.split(","), np.int32) if ids else [])
+        found["n_pieces"].append(ids.count(",") + 1 if ids else 0)
+        found["ids_sha256"].append(hashlib.sha256(ids.encode()).hexdigest())
+        found["decoded"].append(decoded)
+    for c in added:
+        at = batch.schema.get_field_index(c)
+        field = batch.schema.field(at)
+        batch = batch.set_column(at, field, pa.array(found[c], field.type))
+    return batch.drop_columns(["_text"])

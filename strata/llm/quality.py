@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from strata.llm.words import byte_values, hash_words, text_blocks
 
@@ -26,6 +28,7 @@ TRAINING_DOCS = 4000
 #: A text is good from this score on.
 THRESHOLD = 0.7
 
+_ADDED = [StructField("score", DoubleType()), StructField("predicted", IntegerType())]
 _WORDS = byte_values(lower=True)
 _LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _CLASSES = {
@@ -143,20 +146,19 @@ def score_quality(
     docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS,
     id_col: str = "doc_id", text_col: str = "text", chars_col: str = "n_chars", label_col: str = "quality",
 ) -> DataFrame:
-    """Each row of ``docs`` with ``score``, the probability of label 1, and ``predicted``, 1 from ``THRESHOLD`` on.
+    """Each row of ``docs``, as the struct ``row``, with ``score``, the probability of label 1, and ``predicted``, 1 from ``THRESHOLD`` on.
 
-    ``labels`` (id and 0 or 1) says which rows may train the model; at most
-    about ``most`` of them do, picked by id, and pass through the driver. Rows without a label or id do not
+    ``labels`` (id and 0 or 1) says which rows may train the model. At most
+    about ``most`` of them do, picked by id; they pass through the driver. Rows without a label or id do not
     train. NULL and empty texts are scored by their statistics. Without any label every score is 1. Repeated
     rows are each scored; an empty table gives no rows.
     """
-    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label")).dropna()
+    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label")).dropna()
     share = most / max(1, known.count())
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(chars_col).cast("long").alias("n_chars")
-    )
-    sample = rows.join(F.broadcast(drawn), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    drawn = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = docs.select(
+        F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"), F.col(chars_col).cast("long").alias("n_chars")
+    ).join(F.broadcast(drawn), "_id").toArrow().sort_by([("_id", "ascending"), ("label", "ascending")])
     machine = None
     if len(sample):
         sample = sample.combine_chunks()
@@ -167,9 +169,10 @@ def score_quality(
         for batch in batches:
             out = np.ones(len(batch))
             if shared.value is not None:
-                for first, words, bounds, places in features(batch["text"], batch["n_chars"]):
+                text, chars = (pc.struct_field(batch["row"], c) for c in (text_col, chars_col))
+                for first, words, bounds, places in features(text, chars):
                     out[first:first + len(places)] = shared.value.scores(words, bounds, places)
-            yield pa.record_batch([batch["doc_id"], out, (out >= THRESHOLD).astype(np.int32)], ["doc_id", "score", "predicted"])
+            yield pa.record_batch([batch["row"], out, (out >= THRESHOLD).astype(np.int32)], ["row", "score", "predicted"])
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {kind}, score double, predicted int")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(score, StructType([*rows.schema, *_ADDED]))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    decontamination, exact_dedup, language_id, piece_codec, quality, sharding, shingle_join,
-    token_count, token_files,
+    decontamination, exact_dedup, language_id, passages, piece_codec, quality, sharding,
+    shingle_join, token_count, token_files,
 )
 from strata.session import new_run_dir
 
@@ -55,9 +55,10 @@ def identical_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document how many of its words repeat benchmark passages, and of which items."""
-    found = decontamination.find_benchmark(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark(docs, _table(spark, sf_dir, "benchmark"))
     return found.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
     )
 
@@ -65,7 +66,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality; a quarter of the documents is held out of training."""
     docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
-    found = quality.score_quality(docs, labels.filter(_fold(4) != 2))
+    found = quality.score_quality(docs.select("doc_id", "text", "n_chars"), labels.filter(_fold(4) != 2)).select("row.*", "score", "predicted")
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
 
 
@@ -97,3 +98,9 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents that share at least three quarters of their five-word shingles."""
     return shingle_join.group_similar(_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove from every document the 50-word passages that an earlier one has."""
+    found = passages.drop_repeats(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -113,3 +113,11 @@ def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         total = total * _BASE + hashes[i:i + n]
     return mix(total)
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words from each start to each end (exclusive), the same wherever the words stand."""
+    _POWERS.reach(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _POWERS.up[:len(hashes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * _POWERS.down[starts] + (ends - starts).astype(np.uint64))
