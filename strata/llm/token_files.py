@@ -8,22 +8,30 @@ a block with table lookups instead of a loop.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.memo import Memo
 
 #: A block is closed once it has this many ids. Longer documents get a block of their own.
 BLOCK_IDS = 1_000_000
 #: Parts per shuffle partition into which documents are sorted.
 FILES = 2
 
+#: Texts encoded together.
+ROWS = 200
+#: Words that a worker keeps at most before it starts afresh.
+MOST_WORDS = 800_000
+#: Starts every special token.
+SPECIAL = "<|"
+
 _LENGTHS = np.stack([np.arange(256) >> 2 * k & 3 for k in range(4)], axis=1).astype(np.uint8) + 1
 
 BLOCK_TYPE = (
@@ -63,41 +71,69 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes whole texts word by word; right for tokenizers that never join what white space separates."""
+    """Encodes whole texts word by word, for BPE tokenizers that lower-case, split by a pattern and mark the end of a word.
+
+    Each part that the tokenizer's own pattern finds is given to the tokenizer once; what it returns is kept.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words = Memo(self._word)
-        self.separator = next(
-            (str(t) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and not t.normalized), None
-        )
+        settings = json.loads(tokenizer_json)
+        splits = [s for s in settings["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"]
+        ending = settings["model"]["end_of_word_suffix"]
+        if len(splits) != 1 or not splits[0]["invert"] or not ending or "Lowercase" not in str(settings["normalizer"]):
+            raise ValueError("this kind of tokenizer is not supported")
+        self.parts_of = regex.compile(splits[0]["pattern"]["Regex"]).findall
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
+        self.model = self.tokenizer.model
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _word(self, word: bytes) -> bytes:
-        return self._ids(word.decode()).tobytes()
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode many new words in one call, with a special token between them."""
-        new = [w for w in set(words) if w not in self.words and b"<" not in w] if self.separator else []
-        if len(self.words) + len(new) > self.words.most:
-            self.words.clear()
-        for start in range(0, len(new), 1000):
-            some = new[start:start + 1000]
-            ids = self._ids(self.separator.join([w.decode() for w in some]))
-            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(self.separator)).tolist()
-            if len(ends) != len(some) - 1:
-                raise ValueError("the tokenizer does not keep its special tokens apart")
+    def _split(self, word: bytes) -> list[str]:
+        text = word.decode()
+        return self.parts_of(text if word.isascii() else self.tokenizer.normalizer.normalize_str(text))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words part by part; parts outside plain ASCII in one call, with blanks between."""
+        split = {word: self._split(word) for word in words}
+        new, other = {part for parts in split.values() for part in parts} - self.parts.keys(), []
+        for part in new:
+            if part.isascii() and part.isprintable():  # what the model sees is the text itself
+                self.parts[part] = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(part)])
+            else:
+                other.append(part)
+        if other:
+            ids = self._ids(" ".join(other))
+            ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            if len(ends) != len(other):
+                raise ValueError("the tokenizer joins or drops parts of words")
             raw = ids.tobytes()
-            for word, a, b in zip(some, [0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True):
-                self.words[word] = raw[4 * a:4 * b]
+            self.parts.update(zip(other, [raw[4 * a:4 * b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+        for word, parts in split.items():
+            self.words[word] = b"".join([self.parts[part] for part in parts])
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        words = text.encode("utf-8", "replace").split()
-        self.learn(words)
-        return b"".join(map(self.words.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        if len(self.words) > MOST_WORDS:
+            self.words.clear()
+            self.parts.clear()
+        special = [SPECIAL in text for text in texts]  # may hold one of the tokenizer's special tokens
+        split = [[] if own else text.encode("utf-8", "replace").lower().split() for text, own in zip(texts, special, strict=True)]
+        found = [list(map(self.words.get, words)) for words in split]
+        new = {
+            word for words, ids in zip(split, found, strict=True) if None in ids
+            for word, known in zip(words, ids, strict=True) if known is None
+        }
+        self._learn(new)
+        return [
+            self._ids(text).tobytes() if own else b"".join(map(self.words.__getitem__, words) if None in ids else ids)
+            for text, own, words, ids in zip(texts, special, split, found, strict=True)
+        ]
 
 
 _LOADED: dict[str, object] = {}
@@ -138,10 +174,11 @@ def write_tokens(
             columns = [file, block, doc_ids, [len(t) // 4 for t in texts], len(ids), *pack(ids)]
             return pa.record_batch([pa.array([c], f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, len(whole), ROWS)):
+            encoded = encoder.encode([text or "" for text in batch["text"].to_pylist()])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text or "") + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield close()
