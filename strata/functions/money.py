@@ -26,5 +26,5 @@ def percent_half_up(part: Column, whole: Column, places: int = 2) -> Column:
     scale = 10**places
     num = part.cast("decimal(38,0)") * F.lit(200 * scale) + whole.cast("decimal(38,0)")
     den = whole.cast("decimal(38,0)") * F.lit(2)
-    hundredths = F.floor(num / den)
+    hundredths = (num - num % den) / den  # exact: decimal division of a multiple
     return F.when(whole > 0, (hundredths / F.lit(scale)).cast("double"))

@@ -25,8 +25,9 @@ from strata.plans.layout import Layout, flagged_schema, raw_schema
 from strata.retail import bronze
 from strata.retail.feeds import FEEDS
 from strata.sources.landing import LandingSource
+from strata.sources.tables import read_stored
 from strata.streaming.metrics import metrics_report, start_metrics
-from strata.streaming.streams import await_all, read_stream, read_table, start_append
+from strata.streaming.streams import await_all, read_stream, start_append
 
 METRICS = "bronze_expectations"
 
@@ -74,12 +75,12 @@ def gate(spark: SparkSession, names, layout: Layout) -> None:
 
 def raw_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     feed = FEEDS[name]
-    return read_table(spark, layout.table(feed.dataset), raw_schema(feed))
+    return read_stored(spark, layout.table(feed.dataset), raw_schema(feed))
 
 
 def flagged_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     feed = FEEDS[name]
-    return read_table(spark, layout.flagged(feed), flagged_schema(feed))
+    return read_stored(spark, layout.flagged(feed), flagged_schema(feed))
 
 
 def valid_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
@@ -105,7 +106,9 @@ def expectations(spark: SparkSession, layout: Layout, names) -> DataFrame:
 
 def summary(spark: SparkSession, layout: Layout, names) -> DataFrame:
     """Per bronze dataset: raw rows, valid rows and quarantined rows."""
-    parts = []
+    counts = ["input_rows", "valid_rows", "quarantined_rows"]
+    datasets = [(FEEDS[n].dataset, 0, 0, 0) for n in names]  # a dataset without rows is reported too
+    out = spark.createDataFrame(datasets, "dataset string, input_rows int, valid_rows int, quarantined_rows int")
     for name in names:
         feed = FEEDS[name]
         raw_rows = raw_table(spark, layout, name).select(
@@ -120,13 +123,8 @@ def summary(spark: SparkSession, layout: Layout, names) -> DataFrame:
             (~F.col(quality.FLAG)).cast("int").alias("valid_rows"),
             F.col(quality.FLAG).cast("int").alias("quarantined_rows"),
         )
-        parts += [raw_rows, flagged]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("dataset").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("input_rows", "valid_rows", "quarantined_rows")]
-    )
+        out = out.unionByName(raw_rows).unionByName(flagged)
+    return out.groupBy("dataset").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
 def row_counts(spark: SparkSession, layout: Layout, names) -> dict[str, int]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -56,8 +57,10 @@ class Layout:
         path = f"{self.root}/settings/buckets"
         try:
             stored = spark.read.schema("buckets INT").json(path).first()
-        except Exception:  # first run: nothing recorded yet
-            stored = None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = None  # first run: nothing recorded yet
         if stored is None:
             spark.createDataFrame([(self.buckets,)], "buckets INT").coalesce(1).write.mode(
                 "overwrite"

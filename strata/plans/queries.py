@@ -21,7 +21,7 @@ from strata.retail.flow import BatchFlow
 from strata.retail.queries import REPORT_DATE
 from strata.session import new_run_dir
 from strata.sources.landing import read_landed
-from strata.sources.tables import materialize
+from strata.sources.tables import materialize, read_stored
 from strata.streaming.merge import read_merged
 from strata.streaming.streams import await_all, read_stream, start_append
 
@@ -121,7 +121,7 @@ def ingest_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
     source = export_source(landing_dir, feed, max_files_per_trigger=1)
     stream = read_landed(spark, source, feed.schema, stream=True).drop("_landed_at")
     await_all([start_append(stream, layout.table("clickstream"), layout.checkpoint("clickstream"))])
-    return spark.read.parquet(layout.table("clickstream"))
+    return read_stored(spark, layout.table("clickstream"), stream.schema)
 
 
 def stream_table_append(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def stream_table_append(spark: SparkSession, landing_dir: str) -> DataFrame:
         "event_id", "event_type", "event_timestamp", "device_type", "_source_file", quality.FLAG
     )
     await_all([start_append(back, layout.table("read_back"), layout.checkpoint("read_back"))])
-    return spark.read.parquet(layout.table("read_back"))
+    return read_stored(spark, layout.table("read_back"), back.schema)
 
 
 def materialize_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def scd2_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     ingestion.land(spark, export_sources(landing_dir, ["customers_cdc"]), layout)
     ingestion.gate(spark, ["customers_cdc"], layout)
     await_all(transformation.merge_streams(spark, layout, tables={"silver_customers"}))
-    return spark.read.parquet(layout.table("silver_customers")).drop("_bucket")
+    return transformation.stored_silver(spark, layout)["silver_customers"]
 
 
 def web_conversions_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -187,3 +187,80 @@ def transformation_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     return transformation.table_counts(
         spark, layout, transformation.SILVER_TABLES + transformation.GOLD_TABLES
     )
+
+
+# --- stored silver and gold tables ----------------------------------------------------------
+
+def _stored(spark: SparkSession, landing_dir: str, feeds: list[str], tables: set[str], label: str):
+    """Ingests the named feeds and brings the named silver tables up to date; their layout and contents."""
+    layout = run_layout(spark, label)
+    ingestion.run(spark, export_sources(landing_dir, feeds), layout)
+    return layout, transformation.refresh(spark, layout, tables)
+
+
+def _silver(spark: SparkSession, landing_dir: str, feed: str, table: str) -> DataFrame:
+    return _stored(spark, landing_dir, [feed], {table}, table)[1][table]
+
+
+def silver_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored customer history, merged from the valid change events."""
+    return _silver(spark, landing_dir, "customers_cdc", "silver_customers")
+
+
+def silver_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored order history, merged from the valid order headers."""
+    return _silver(spark, landing_dir, "orders", "silver_orders")
+
+
+def silver_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored product table: the latest file wins."""
+    return _silver(spark, landing_dir, "products", "silver_products")
+
+
+def silver_order_items_all(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored table of all current order lines."""
+    return _silver(spark, landing_dir, "order_items", "silver_order_items_all")
+
+
+def silver_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored table of current order lines that pass the line-total check."""
+    return _silver(spark, landing_dir, "order_items", "silver_order_items")
+
+
+def silver_clickstream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored, append-only log of conformed web events."""
+    return _silver(spark, landing_dir, "clickstream", "silver_clickstream")
+
+
+def silver_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored, append-only series of conformed stock snapshots."""
+    return _silver(spark, landing_dir, "inventory", "silver_inventory")
+
+
+def scd_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored rejects of the merges: change rows without a sequence value."""
+    tables = {"silver_customers", "silver_orders", "silver_order_items_all"}
+    layout, _ = _stored(spark, landing_dir, ["customers_cdc", "orders", "order_items"], tables, "scd_rejects")
+    return transformation.rejects_table(spark, layout)
+
+
+def _gold(spark: SparkSession, landing_dir: str, feeds: list[str], tables: set[str], name: str) -> DataFrame:
+    layout, stored = _stored(spark, landing_dir, feeds, tables, name)
+    return materialize(transformation.gold_tables(stored, REPORT_DATE)[name], layout.table(name))
+
+
+def gold_customer_360(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored customer mart, built from stored silver tables."""
+    tables = {"silver_customers", "silver_orders", "silver_order_items"}
+    return _gold(spark, landing_dir, ["customers_cdc", "orders", "order_items"], tables, "gold_customer_360")
+
+
+def gold_product_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored product mart, built from stored silver tables."""
+    tables = {"silver_products", "silver_order_items", "silver_inventory"}
+    return _gold(spark, landing_dir, ["products", "order_items", "inventory"], tables, "gold_product_performance")
+
+
+def gold_web_conversions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored web conversion mart, built from the stored event log."""
+    return _gold(spark, landing_dir, ["clickstream"], {"silver_clickstream"}, "gold_web_conversions")

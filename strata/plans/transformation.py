@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from strata.plans import ingestion
 from strata.plans.layout import Layout, flagged_schema
 from strata.retail import contracts, marts, silver
 from strata.retail.feeds import CLICKSTREAM, FEEDS
-from strata.sources.tables import materialize
+from strata.sources.tables import materialize, read_stored
 from strata.streaming.merge import KeyedMerge, read_merged
 from strata.streaming.metrics import metrics_report, start_metrics
 from strata.streaming.streams import await_all, read_stream, start_append, start_batches
@@ -39,7 +40,9 @@ SILVER_TABLES = [
     "silver_customers", "silver_orders", "silver_products", "silver_order_items_all",
     "silver_order_items", "silver_order_items_quarantined", "silver_clickstream", "silver_inventory",
 ]
+ORDER_LINE_TABLES = {"silver_order_items", "silver_order_items_quarantined"}
 GOLD_TABLES = ["gold_customer_360", "gold_product_performance", "gold_web_conversions"]
+REJECTS = "dataset string, record_key string, _source_file string"
 SILVER_METRICS = "silver_expectation_batches"
 # The conformed click log: the feed's columns with a typed event time.
 SILVER_CLICKSTREAM = T.StructType(
@@ -138,22 +141,9 @@ def log_streams(spark: SparkSession, layout: Layout, tables=None):
 
 def rejects_table(spark: SparkSession, layout: Layout) -> DataFrame:
     """Every change row the merges could not order: ``(dataset, record_key, _source_file)``."""
-    parts = []
-    for table in ("silver_customers", "silver_orders", "silver_order_items_all"):
-        try:
-            parts.append(
-                spark.read.parquet(layout.table(f"scd_rejects/{table}")).select(
-                    "dataset", "record_key", "_source_file"
-                )
-            )
-        except Exception:  # no batch of this table had rejects folder yet
-            continue
-    if not parts:
-        return spark.createDataFrame([], "dataset string, record_key string, _source_file string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = ("silver_customers", "silver_orders", "silver_order_items_all")
+    parts = [read_stored(spark, layout.table(f"scd_rejects/{t}"), REJECTS) for t in tables]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def metric_streams(spark: SparkSession, layout: Layout, as_of: dt.date):
@@ -225,38 +215,62 @@ def _items_all_schema() -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType) for f in items.fields])
 
 
+def silver_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """The schema of every stored silver table, from the functions that build it."""
+    bronze = {name: spark.createDataFrame([], flagged_schema(feed)) for name, feed in FEEDS.items()}
+    items = silver.silver_order_items_all(bronze["order_items"])
+    tables = {
+        "silver_customers": silver.silver_customers(silver.customers_change_feed(bronze["customers_cdc"])),
+        "silver_orders": silver.silver_orders(silver.orders_change_feed(bronze["orders"])),
+        "silver_products": silver.silver_products(bronze["products"]),
+        "silver_order_items_all": items,
+        "silver_order_items": silver.silver_order_items(items),
+        "silver_order_items_quarantined": silver.silver_order_items_quarantined(items),
+        "silver_clickstream": silver.silver_clickstream(bronze["clickstream"]),
+        "silver_inventory": silver.silver_inventory(bronze["inventory"]),
+    }
+    return {name: df.schema for name, df in tables.items()}
+
+
 def stored_silver(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """The stored silver tables, read back whole."""
-    out = {}
-    for name in SILVER_TABLES:
-        path = layout.table(name)
-        if name in MERGED_TABLES:
-            out[name] = spark.read.parquet(path).drop("_bucket")
-        else:
-            out[name] = spark.read.parquet(path)
-    return out
+    """The stored silver tables, read back whole; one that never received a row is empty."""
+    return {name: read_stored(spark, layout.table(name), schema) for name, schema in silver_schemas(spark).items()}
 
 
-def gold_writes(layout: Layout, tables: dict[str, DataFrame], as_of: dt.date) -> list[Callable[[], object]]:
-    """The three mart refreshes over stored silver, each replacing its table when called."""
-    current_customers = changes.current(tables["silver_customers"])
+def gold_tables(tables: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
+    """The three marts over stored silver."""
     enriched = marts.orders_enriched(tables["silver_order_items"], changes.current(tables["silver_orders"]))
     stock = marts.current_stock(marts.latest_inventory_snapshot(tables["silver_inventory"]))
-    performance = marts.product_performance(
-        tables["silver_products"], marts.product_sales(tables["silver_order_items"]), stock
-    )
-    return [
-        lambda: materialize(marts.customer_360(current_customers, enriched, as_of), layout.table("gold_customer_360")),
-        lambda: materialize(performance, layout.table("gold_product_performance")),
-        lambda: materialize(marts.web_conversions(tables["silver_clickstream"]), layout.table("gold_web_conversions")),
-    ]
+    sales = marts.product_sales(tables["silver_order_items"])
+    return {
+        "gold_customer_360": marts.customer_360(changes.current(tables["silver_customers"]), enriched, as_of),
+        "gold_product_performance": marts.product_performance(tables["silver_products"], sales, stock),
+        "gold_web_conversions": marts.web_conversions(tables["silver_clickstream"]),
+    }
+
+
+def gold_writes(layout: Layout, tables: dict[str, DataFrame], as_of: dt.date) -> list[Callable[[], object]]:
+    """The three mart refreshes over stored silver, each replacing its table when called."""
+    return [partial(materialize, df, layout.table(name)) for name, df in gold_tables(tables, as_of).items()]
+
+
+def refresh(spark: SparkSession, layout: Layout, tables: set[str]) -> dict[str, DataFrame]:
+    """Brings only the named silver tables up to date with stored bronze and returns all stored silver tables."""
+    needed = tables | ({"silver_order_items_all"} if tables & ORDER_LINE_TABLES else set())
+    await_all(merge_streams(spark, layout, needed) + log_streams(spark, layout, needed))
+    items = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
+    if "silver_order_items" in tables:
+        materialize(silver.silver_order_items(items), layout.table("silver_order_items"))
+    if "silver_order_items_quarantined" in tables:
+        materialize(silver.silver_order_items_quarantined(items), layout.table("silver_order_items_quarantined"))
+    return stored_silver(spark, layout)
 
 
 def table_counts(spark: SparkSession, layout: Layout, names) -> DataFrame:
     """``(table_name, row_count)`` of stored tables, as one small union of counts."""
     parts = []
     for name in names:
-        df = spark.read.parquet(layout.table(name))
+        df = read_stored(spark, layout.table(name), "_source_file string")  # counting needs no column
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"))
     out = parts[0]
@@ -297,4 +311,4 @@ def refresh_web_conversions(spark: SparkSession, sources, layout: Layout) -> Dat
             output_mode="complete",
         )
     ])
-    return spark.read.parquet(path)
+    return read_stored(spark, path, marts.web_conversions(spark.createDataFrame([], SILVER_CLICKSTREAM)).schema)

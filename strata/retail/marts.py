@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.money import percent_half_up, rate_lookup
@@ -53,16 +53,15 @@ def orders_enriched(clean_items: DataFrame, current_orders: DataFrame) -> DataFr
     )
 
 
-def orphan_order_lines(clean_items: DataFrame, current_orders: DataFrame) -> DataFrame:
-    """Clean lines with no open order version: they drop out of every customer mart."""
-    orders = current_orders.select("order_id")
-    return clean_items.join(orders, "order_id", "left_anti").select(
+def orphan_order_lines(clean_items: DataFrame, landed_orders: DataFrame) -> DataFrame:
+    """Clean lines whose order has no landed header at all, not even a quarantined one."""
+    return clean_items.join(landed_orders.select("order_id"), "order_id", "left_anti").select(
         "order_item_id", "order_id", "product_id", "sku", "quantity", "unit_price"
     )
 
 
 def customer_deletes_pending(customer_changes: DataFrame, current_customers: DataFrame) -> DataFrame:
-    """Customers whose latest delete event is newer than their current version, or who have none.
+    """Customers whose latest delete event is newer than their current version.
 
     Deletes are never applied to the customer history, so this lists the
     customers still shown as current that the source system has deleted.
@@ -75,10 +74,7 @@ def customer_deletes_pending(customer_changes: DataFrame, current_customers: Dat
     current = current_customers.select(
         "customer_id", F.col(changes.START).alias("current_version_start_ms")
     )
-    return deletes.join(current, "customer_id", "left").filter(
-        F.col("current_version_start_ms").isNull()
-        | (F.col("last_delete_ms") > F.col("current_version_start_ms"))
-    )
+    return deletes.join(current, "customer_id").filter("last_delete_ms > current_version_start_ms")
 
 
 def daily_revenue_by_channel(enriched: DataFrame) -> DataFrame:
@@ -259,3 +255,53 @@ def fact_clickstream(clickstream: DataFrame) -> DataFrame:
         "event_id", "session_id", "customer_id", "event_type", "event_timestamp",
         "product_id", "order_id", "device_type", "referrer",
     )
+
+
+# --- current state and behaviour reports ----------------------------------------------------
+
+def channel_mix(current_orders: DataFrame) -> DataFrame:
+    """Current orders per sales channel and currency, and their share of all current orders."""
+    counted = current_orders.groupBy("sales_channel", "currency").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
+
+
+def tier_changes(customer_history: DataFrame) -> DataFrame:
+    """Every change of a customer's known loyalty tier, with its start and the start of the next one."""
+    versions = Window.partitionBy("customer_id").orderBy(changes.START)
+    known = customer_history.filter("loyalty_tier IS NOT NULL").select(
+        "customer_id", F.lag("loyalty_tier").over(versions).alias("from_tier"), F.col("loyalty_tier").alias("to_tier"),
+        F.col(changes.START).alias("start_ts_ms"),
+    )
+    next_start = F.lead("start_ts_ms").over(Window.partitionBy("customer_id").orderBy("start_ts_ms"))
+    return known.filter("from_tier != to_tier").withColumn("end_ts_ms", next_start)
+
+
+def stock_discrepancies(inventory: DataFrame) -> DataFrame:
+    """Per warehouse and day with a discrepancy: snapshots, discrepant ones, and the units they are off.
+
+    Repeated snapshots count once; one with a missing quantity cannot be judged and is not discrepant.
+    """
+    off = F.abs(F.col("quantity_available") - (F.col("quantity_on_hand") - F.col("quantity_reserved")))
+    return inventory.distinct().groupBy("warehouse_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_if(off > 0).alias("discrepant_snapshots"), F.sum(off).alias("units_off"),
+    ).filter("discrepant_snapshots > 0")
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per device type: sessions, and those that viewed a product, then filled the cart, then bought."""
+    session = ["session_id", "device_type"]
+    at = F.col("event_timestamp")
+    viewed = F.min(F.when(F.col("event_type") == "product_view", at)).over(Window.partitionBy(*session))
+    steps = (
+        events.filter("session_id IS NOT NULL AND event_timestamp IS NOT NULL")
+        .select(*session, "event_type", "event_timestamp", viewed.alias("viewed"))
+        .groupBy(*session).agg(
+            F.first("viewed").alias("viewed"),
+            F.min(F.when((F.col("event_type") == "add_to_cart") & (at >= F.col("viewed")), at)).alias("filled"),
+            F.max(F.when(F.col("event_type") == "purchase", at)).alias("bought"),
+        )
+    )
+    return steps.groupBy("device_type").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("viewed").alias("viewed"), F.count("filled").alias("added_to_cart"),
+        F.count_if(F.col("bought") >= F.col("filled")).alias("purchased"),
+    )

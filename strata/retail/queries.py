@@ -244,9 +244,9 @@ def fact_clickstream(spark: SparkSession, landing_dir: str) -> DataFrame:
 # --- investigation and trend reports --------------------------------------------------------
 
 def orphan_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Clean order lines whose order header never arrived (no open order version)."""
+    """Clean order lines whose order header never arrived."""
     flow = _flow(spark, landing_dir)
-    return marts.orphan_order_lines(flow.silver_order_items, flow.current_orders)
+    return marts.orphan_order_lines(flow.silver_order_items, flow.raw("orders"))
 
 
 def clickstream_lateness(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -263,3 +263,23 @@ def customer_deletes_pending(spark: SparkSession, landing_dir: str) -> DataFrame
     """Customers deleted at the source after their current version (deletes are not applied)."""
     flow = _flow(spark, landing_dir)
     return marts.customer_deletes_pending(flow.raw("customers_cdc"), flow.current_customers)
+
+
+def orders_current_channel_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of current orders that each sales channel and currency has."""
+    return marts.channel_mix(_flow(spark, landing_dir).current_orders)
+
+
+def customer_tier_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every change of a customer's loyalty tier, with its start and end."""
+    return marts.tier_changes(_flow(spark, landing_dir).silver_customers)
+
+
+def stock_discrepancies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Warehouse days on which available stock is not on hand minus reserved."""
+    return marts.stock_discrepancies(_flow(spark, landing_dir).silver_inventory)
+
+
+def session_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many web sessions per device go from viewing to filling the cart to buying."""
+    return marts.session_funnel(_flow(spark, landing_dir).silver_clickstream)

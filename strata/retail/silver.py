@@ -75,13 +75,13 @@ def clickstream_lateness(valid_events: DataFrame, late_after_minutes: int = 24 *
     never rely on arrival order.
     """
     happened = parse_timestamp(F.col("event_timestamp"))
-    lag = F.floor((F.unix_micros(F.col("_landed_at")) - F.unix_micros(happened)) / F.lit(60_000_000))
+    lag = F.unix_micros(F.col("_landed_at")) - F.unix_micros(happened)
     return valid_events.select(utc_date(happened).alias("event_date"), lag.alias("lag")).groupBy(
         "event_date"
     ).agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("lag") > late_after_minutes).alias("late_events"),
-        F.max("lag").alias("max_lag_minutes"),
+        F.count_if(F.col("lag") > late_after_minutes * 60_000_000).alias("late_events"),
+        F.floor(F.max("lag") / F.lit(60_000_000)).alias("max_lag_minutes"),
     )
 
 

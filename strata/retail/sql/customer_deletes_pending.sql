@@ -6,5 +6,5 @@ FROM (
   WHERE op = 'd' AND "before".customer_id IS NOT NULL AND ts_ms IS NOT NULL
   GROUP BY 1
 ) d
-LEFT JOIN (SELECT * FROM silver_customers WHERE __END_AT IS NULL) c ON c.customer_id = d.customer_id
-WHERE c.__START_AT IS NULL OR d.last_delete_ms > c.__START_AT
+JOIN (SELECT * FROM silver_customers WHERE __END_AT IS NULL) c ON c.customer_id = d.customer_id
+WHERE d.last_delete_ms > c.__START_AT

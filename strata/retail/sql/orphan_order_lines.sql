@@ -1,6 +1,4 @@
--- uses: silver_order_items, silver_orders
+-- uses: silver_order_items
 SELECT i.order_item_id, i.order_id, i.product_id, i.sku, i.quantity, i.unit_price
 FROM silver_order_items i
-WHERE NOT EXISTS (
-  SELECT 1 FROM silver_orders o WHERE o.__END_AT IS NULL AND o.order_id = i.order_id
-)
+WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = i.order_id)

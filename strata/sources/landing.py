@@ -21,6 +21,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,16 +161,17 @@ def landing_audit(
     """Rows landed per source as ``(source, format, row_count)``.
 
     ``sources`` maps a source name to its landing folder, schema and the
-    format label to report.  A source that cannot be read counts 0 rather
-    than failing the audit.
+    format label to report.  A source whose folder is not there counts 0;
+    a damaged file fails the audit, so no row goes missing unnoticed.
     """
     parts: list[DataFrame] = []
     for name, (source, schema, label) in sources.items():
         try:
-            # Corrupt files are skipped so that one bad file cannot fail the whole audit.
-            rows = _reader(spark.read, source, schema).option("ignoreCorruptFiles", True).load(source.path)
+            rows = _reader(spark.read, source, schema).load(source.path)
             counted = rows.agg(F.count(F.lit(1)).alias("row_count"))
-        except Exception:  # a missing or unreadable folder is reported as empty
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             counted = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
         parts.append(
             counted.select(

@@ -1,20 +1,38 @@
-"""Batch sinks for stored tables."""
+"""Stored tables: replacing them by overwrite and reading them back."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def materialize(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Stores ``df``'s current result at ``path``, replacing what was there, and reads it back.
 
     Used for snapshot tables (marts) that each refresh recomputes: they never
-    accumulate old rows.  ``df`` must not read ``path`` itself.
+    accumulate old rows.  The result is computed into a folder beside ``path`` first, so a
+    failure on the way leaves the stored table as it was.  ``df`` must not read ``path`` itself.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    def writer(rows: DataFrame):
+        return rows.write.mode("overwrite").partitionBy(*partition_by) if partition_by else rows.write.mode("overwrite")
+
+    spark, staged = df.sparkSession, f"{path}__staged"
+    writer(df).parquet(staged)
+    writer(spark.read.schema(df.schema).parquet(staged)).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with its declared schema; empty if it was never written.
+
+    Any other failure to read is raised, so a damaged or unreachable table is never taken for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

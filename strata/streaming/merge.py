@@ -25,10 +25,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.tables import read_stored
+
 BUCKET = "_bucket"
 BATCH = "batch_id"
 
@@ -87,9 +89,6 @@ class KeyedMerge:
         )
 
 
-def read_merged(spark, path: str, schema: T.StructType) -> DataFrame:
-    """The merged table without its bucket column (empty if no batch was applied)."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET).select(*schema.names)
-    except Exception:  # nothing merged yet
-        return spark.createDataFrame([], schema)
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The merged table without its bucket column; empty only if no batch was ever applied."""
+    return read_stored(spark, path, schema)

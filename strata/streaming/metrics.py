@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from strata.operators import quality
 from strata.operators.quality import Rules
+from strata.sources.tables import read_stored
 from strata.streaming.streams import start_batches
 
 METRIC_SCHEMA = T.StructType(
@@ -42,10 +43,7 @@ def metrics_report(spark: SparkSession, path: str, rules_by_dataset: dict[str, R
     zero = spark.createDataFrame(
         [(d, r, 0, 0, 0) for d, rules in rules_by_dataset.items() for r in rules], METRIC_SCHEMA
     )
-    try:
-        measured = spark.read.schema(METRIC_SCHEMA).parquet(path).select(*METRIC_SCHEMA.names)
-    except Exception:  # no batch measured yet
-        measured = spark.createDataFrame([], METRIC_SCHEMA)
+    measured = read_stored(spark, path, METRIC_SCHEMA).select(*METRIC_SCHEMA.names)
     return zero.unionByName(measured).groupBy("dataset", "rule").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("passed", "failed", "unknown")]
     )

@@ -62,21 +62,21 @@ def start_batches(
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Waits for every query; queries run concurrently on the cluster meanwhile."""
-    for q in list(queries):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
+    """Waits for every query; queries run concurrently on the cluster meanwhile.
+
+    When one fails, the others are stopped before the failure is raised, so that
+    a rerun never meets them on the same checkpoints.
+    """
+    queries = list(queries)
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored Parquet table read as a stream, with its declared schema."""
     return spark.readStream.schema(schema).parquet(path)
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored Parquet table; an empty DataFrame of ``schema`` if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # no files yet: the table is empty, not missing
-        return spark.createDataFrame([], schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from strata.plans import ingestion
 from strata.plans.layout import Layout
 from strata.retail.feeds import FEEDS, folder_source
@@ -101,7 +103,7 @@ def test_audit_counts_an_unreadable_source_as_zero(spark, data_dir, scratch):
     assert got["customers_cdc"] == ("json", 0)
 
 
-def test_audit_skips_a_corrupt_file(spark, data_dir, scratch):
+def test_audit_fails_on_a_corrupt_file(spark, data_dir, scratch):
     from strata.retail.queries import landing_audit
 
     src = f"{data_dir}/sf0.001"
@@ -109,8 +111,8 @@ def test_audit_skips_a_corrupt_file(spark, data_dir, scratch):
     # A made-up damaged file that landed next to the good ones.
     with open(f"{scratch}/products.parquet/part-99999-damaged.parquet", "wb") as fh:
         fh.write(b"PAR1 not really parquet")
-    got = {r.source: r.row_count for r in landing_audit(spark, scratch).collect()}
-    assert got["products"] == spark.read.parquet(f"{src}/products.parquet").count()
+    with pytest.raises(Exception, match="damaged"):
+        landing_audit(spark, scratch).collect()
 
 
 def test_csv_tells_empty_text_from_null(spark, scratch):
