@@ -30,8 +30,10 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> D
 
     Any other failure to read is raised, so a damaged or unreachable table is never taken for an empty one.
     """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
-        return spark.read.schema(schema).parquet(path)
+        # Partition columns outside the declared schema are storage detail.
+        return spark.read.schema(schema).parquet(path).select(*[f"`{name}`" for name in schema.names])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
