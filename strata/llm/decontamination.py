@@ -25,7 +25,7 @@ AUTOMATON_BYTES = 4_000_000
 #: A document is contaminated if at least one word in this many is hit.
 HIT_WORDS_IN = 20
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Bytes outside words become blanks, A-Z becomes a-z; other bytes stay.
 NORMAL = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
