@@ -53,6 +53,21 @@ def _order_struct(sequence: Sequence[str], tie_break: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
+def _last_known(carried: Sequence[str], before: Sequence[str], columns: Sequence[str]) -> dict[str, tuple[Column, int]]:
+    """Per carried column, the greatest order prefix that ends with a value of it, and where that value stands.
+
+    Rows are ordered by ``before``, then ``columns``.  The last row with a value in a
+    column is decided by the order up to that column alone, so nothing behind it is shuffled.
+    """
+    order = list(dict.fromkeys([*before, *columns]))
+    found = {}
+    for c in carried:
+        prefix = order[: order.index(c) + 1]
+        fields = F.struct(*[_c(o).alias(f"o{i}") for i, o in enumerate(prefix)])
+        found[c] = F.max(F.when(_c(c).isNotNull(), fields)), len(prefix) - 1
+    return found
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -111,21 +126,19 @@ def scd2_history(
     share of all versions is then spread over many tasks instead of one.
     """
     rows = orderable(df, keys, [sequence])
-    order = _order_struct([], [*tie_break, *columns])
     group = [*keys, sequence]
     carried = [c for c in columns if c not in group]
     if ignore_null_updates:
         # Last non-NULL value of each column within the group, in row order.
-        aggs = [
-            F.max(F.when(_c(c).isNotNull(), F.struct(order.alias("o"), _c(c).alias("v")))).alias(
-                f"_g{i}"
-            )
-            for i, c in enumerate(carried)
-        ]
-        versions = rows.groupBy(*[_c(g) for g in group]).agg(*aggs).select(
-            *[_c(g) for g in group], *[F.col(f"_g{i}.v").alias(f"_g{i}") for i in range(len(carried))]
+        known = _last_known(carried, tie_break, [c for c in columns if c not in group])
+        versions = rows.groupBy(*[_c(g) for g in group]).agg(
+            *[last.alias(f"_g{i}") for i, (last, _) in enumerate(known.values())]
+        ).select(
+            *[_c(g) for g in group],
+            *[F.col(f"_g{i}.o{at}").alias(f"_g{i}") for i, (_, at) in enumerate(known.values())],
         )
     else:
+        order = _order_struct([], [*tie_break, *carried])
         last = F.max(
             F.struct(order.alias("o"), F.struct(*[_c(c) for c in carried]).alias("p"))
         ).alias("_last")
@@ -150,7 +163,9 @@ def scd2_history(
         )
     else:
         numeric = F.unix_micros(seq) if dict(versions.dtypes)[sequence] == "timestamp" else seq
-        chunked = versions.withColumn("_chunk", _chunk_of(numeric, chunk_width))
+        # Never NULL here; saying so keeps the join below from adding a filter to one of the two
+        # uses of these rows, which would stop Spark from shuffling them only once.
+        chunked = versions.withColumn("_chunk", F.coalesce(_chunk_of(numeric, chunk_width), F.lit(0)))
         part = [*[_c(k) for k in keys], F.col("_chunk")]
         w = Window.partitionBy(*part).orderBy(seq)
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -215,11 +230,9 @@ def current_version(
     order = _order_struct([sequence], [*tie_break, *columns])
     carried = [c for c in columns if c not in keys and c != sequence]
     if ignore_null_updates:
-        aggs = [
-            F.max(F.when(_c(c).isNotNull(), F.struct(order.alias("o"), _c(c).alias("v")))).alias(f"_g{i}")
-            for i, c in enumerate(carried)
-        ]
-        values = {c: F.col(f"_g{i}.v") for i, c in enumerate(carried)}
+        known = _last_known(carried, [sequence, *tie_break], [c for c in columns if c not in keys])
+        aggs = [last.alias(f"_g{i}") for i, (last, _) in enumerate(known.values())]
+        values = {c: F.col(f"_g{i}.o{at}") for i, (c, (_, at)) in enumerate(known.items())}
     else:
         aggs = [F.max(F.struct(order.alias("o"), F.struct(*[_c(c) for c in carried]).alias("p"))).alias("_last")]
         values = {c: F.col(f"_last.p.`{c}`") for c in carried}
