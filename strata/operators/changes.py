@@ -183,7 +183,8 @@ def scd2_history(
         # version, the range's last non-NULL value of each column.
         summary_aggs = [F.min(seq).alias("_first")]
         if ignore_null_updates:
-            summary_aggs.append(F.max(F.struct(seq.alias("s"), *[F.col(v) for v in value_cols])).alias("_last"))
+            # One aggregate per column, so that unused columns are pruned here as in ``local``.
+            summary_aggs += [F.max_by(F.col(v), seq).alias(f"_last{v}") for v in value_cols]
         summary = local.groupBy(*part).agg(*summary_aggs)
         wc = Window.partitionBy(*[_c(k) for k in keys]).orderBy("_chunk")
         before = wc.rowsBetween(Window.unboundedPreceding, -1)
@@ -191,7 +192,7 @@ def scd2_history(
             *part,
             F.lead("_first").over(wc).alias("_next_chunk"),
             *[
-                F.last(F.col(f"_last.{v}"), ignorenulls=True).over(before).alias(f"_carry{v}")
+                F.last(F.col(f"_last{v}"), ignorenulls=True).over(before).alias(f"_carry{v}")
                 for v in (value_cols if ignore_null_updates else [])
             ],
         )
