@@ -8,6 +8,8 @@ a block with table lookups instead of a loop.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,17 @@ from strata.llm.memo import Memo
 BLOCK_IDS = 1_000_000
 #: Parts per shuffle partition into which documents are sorted.
 FILES = 2
+#: Stems that are encoded as one text. Longer texts take the tokenizer more time a word.
+GROUP = 20
+#: A stem of ASCII and Latin letters up to U+024F that ends in a letter or digit, and punctuation after it. No character
+#: of these combines with another. Left out are "<", which opens special tokens, and a last U+0130, whose small form ends in a mark.
+PLAIN_WORD = re.compile(
+    rb"((?:[!-;=-~]|[\xc3-\xc9][\x80-\xbf])*"
+    rb"(?:[0-9A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc9][\x80-\xbf]))"
+    rb"([!-/:;=-@\[-`{-~]*)"
+)
+#: The word pattern under which closing punctuation never joins the letters before it.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _LENGTHS = np.stack([np.arange(256) >> 2 * k & 3 for k in range(4)], axis=1).astype(np.uint8) + 1
 
@@ -62,42 +75,78 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(ranked, "<u4")[codes]
 
 
+def split_word(word: bytes) -> tuple[bytes, bytes]:
+    """A word's stem in small ASCII letters and its closing punctuation, or the word as it is where that could change its ids."""
+    found = PLAIN_WORD.fullmatch(word)
+    return (found[1].lower(), found[2]) if found else (word, b"")
+
+
+def _folds(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer lower-cases texts and always splits punctuation off a word's end."""
+    parts = json.loads(tokenizer.to_str())
+    steps = (parts["normalizer"] or {}).get("normalizers", [])
+    splits = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["pattern"] == {"Regex": r"\s+"}
+        and bool(splits) and splits[0]["type"] == "Split" and splits[0]["pattern"] == {"Regex": WORD_PATTERN}
+    )
+
+
 class WordEncoder:
-    """Encodes whole texts word by word; right for tokenizers that never join what white space separates."""
+    """Encodes whole texts word by word; right for tokenizers that never join what white space separates.
+
+    Words that differ only in capitals and closing punctuation share their stem's ids if ``folds`` finds that
+    the tokenizer lower-cases and splits punctuation off.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words = Memo(self._word)
+        self.words, self.stems = Memo(self._word), Memo(self._word)
         self.separator = next(
             (str(t) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and not t.normalized), None
         )
+        self.folds = self.separator is not None and _folds(self.tokenizer)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word(self, word: bytes) -> bytes:
-        return self._ids(word.decode()).tobytes()
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode many new words in one call, with a special token between them."""
-        new = [w for w in set(words) if w not in self.words and b"<" not in w] if self.separator else []
-        if len(self.words) + len(new) > self.words.most:
-            self.words.clear()
-        for start in range(0, len(new), 1000):
-            some = new[start:start + 1000]
-            ids = self._ids(self.separator.join([w.decode() for w in some]))
-            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(self.separator)).tolist()
+        return self._ids([word.decode()])[0].tobytes()
+
+    def _learn_stems(self, stems: set[bytes]) -> None:
+        """Encode many new stems in few calls, with a special token between them."""
+        new = [s for s in stems if s not in self.stems and b"<" not in s]
+        if len(self.stems) + len(new) > self.stems.most:
+            self.stems.clear()
+            new = [s for s in stems if b"<" not in s]
+        groups = [new[i:i + GROUP] for i in range(0, len(new), GROUP)]
+        end = self.tokenizer.token_to_id(self.separator)
+        for some, ids in zip(groups, self._ids([self.separator.join([s.decode() for s in g]) for g in groups]), strict=True):
+            ends = np.flatnonzero(ids == end).tolist()
             if len(ends) != len(some) - 1:
                 raise ValueError("the tokenizer does not keep its special tokens apart")
             raw = ids.tobytes()
-            for word, a, b in zip(some, [0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True):
-                self.words[word] = raw[4 * a:4 * b]
+            for stem, a, b in zip(some, [0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True):
+                self.stems[stem] = raw[4 * a:4 * b]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words."""
+        if len(self.words) + len(words) > self.words.most:
+            self.words.clear()
+        parts = [(w, *(split_word(w) if self.folds else (w, b""))) for w in words]
+        self._learn_stems({p for _, *pair in parts for p in pair if p})
+        for word, stem, tail in parts:
+            self.words[word] = self.stems[stem] + self.stems[tail] if tail else self.stems[stem]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
         words = text.encode("utf-8", "replace").split()
-        self.learn(words)
-        return b"".join(map(self.words.__getitem__, words))
+        found = list(map(self.words.get, words))
+        if None in found:
+            if self.separator:
+                self.learn({w for w, ids in zip(words, found, strict=True) if ids is None})
+            found = [self.words[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+        return b"".join(found)
 
 
 _LOADED: dict[str, object] = {}

@@ -186,6 +186,18 @@ def test_piece_counts_equal_the_library(docs, texts):
             assert r.n_tokens == len(unigram.encode(texts[r.doc_id]).ids)
 
 
+def test_words_share_stems_only_where_ids_stay_the_same():
+    path = model_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    assert encoder.folds
+    words = [p + chr(c) + q for c in range(0x21, 0x250) for p in ("", "a", "'") for q in (".", "'s", "!'", "-b")]
+    words += ["T\u0308.", "H\u0331,", "\u212a.", "\u03a3\u03a3.", "<|endoftext|>.", "DON'T'", "a<|startoftext|>b.", "\x85.", "\u20ac."]
+    tokenizer = Tokenizer.from_file(path)
+    for word in words:
+        assert encoder.encode(word) == b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(word, add_special_tokens=False).ids), word
+
+
 def test_token_files_come_back(spark, docs, texts, scratch):
     path = model_path("word_bpe_49k.json")
     token_files.write_tokens(docs, f"{scratch}/ids", path, 1)
