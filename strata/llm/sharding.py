@@ -55,14 +55,15 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     placed = rows.join(F.broadcast(ranges), "_range")
     order = Window.partitionBy("_range").orderBy("_hash", "doc_id", "size", "text_crc32")
     end = F.col("_byte_offset") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    part, whole = F.col("_part"), F.col("_whole")
     placed = placed.select(
         "doc_id", "size", "text_crc32",
         (F.col("_row_offset") + F.row_number().over(order) - 1).alias("_rank"),
-        (2 * end - F.col("size")).alias("_twice_middle"),
-        "_total",
+        ((2 * end - F.col("size")).cast("decimal(38,0)") * shards).alias("_part"),
+        (2 * F.col("_total")).cast("decimal(38,0)").alias("_whole"),
     ).select(
         "doc_id", "size", "text_crc32", "_rank",
-        F.floor(F.col("_twice_middle").cast("decimal(38,0)") * shards / (2 * F.col("_total"))).cast("int").alias("shard"),
+        ((part - part % whole) / whole).cast("int").alias("shard"),  # exact: decimal division of a multiple
     )
     firsts = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))  # one row a shard
     return placed.join(F.broadcast(firsts), "shard").select(

@@ -63,6 +63,13 @@ def test_shards_are_balanced_and_gapless(docs, texts):
         assert slots == list(range(len(slots)))
 
 
+def test_small_texts_after_a_large_one_stay_in_the_last_shard(spark):
+    texts = spark.range(26).selectExpr("id AS doc_id", "repeat(char(id + 65), if(id = 0, 20000000, 1)) AS text")
+    rows = sharding.shard_by_bytes(texts, 8).collect()
+    assert len(rows) == 26
+    assert max(r.shard for r in rows) == 7
+
+
 def test_exact_copies_keep_the_largest_id(docs, texts):
     for r in exact_dedup.mark_copies(docs).collect():
         same = [i for i, t in texts.items() if t == texts[r.doc_id]]
