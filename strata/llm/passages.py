@@ -5,7 +5,9 @@ its anchor; equal runs have equal anchors wherever they stand.  Neighbouring run
 spans whose anchor occurs in several documents can hold repeats.  Their
 distinct contents are dealt by anchor into shards; each shard indexes its spans and
 streams them through the index, which tells for each run of 50 words the smallest
-document that has it.  The answers go back to the documents by span.
+document that has it.  An anchor with more words than a shard takes, such as a phrase
+that many documents wrap in different text, gets no index: its runs of 50 words are
+dealt one by one, each by a hash of all its words.  The answers go back to the documents by span.
 """
 
 from __future__ import annotations
@@ -14,18 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.fm_index import FmIndex
-from strata.llm.words import byte_values, hashed_words, runs_of, span_hashes
+from strata.llm.words import byte_values, hashed_words, mix, runs_of, span_hashes
 from strata.session import new_run_dir
 
 WINDOW = 50
 ANCHOR_WORDS = 8
 #: Longer stretches under one anchor are cut into spans of this many windows.
 SPAN_WINDOWS = 64
-#: A shard's index is closed after this many words, between two anchors.
+#: A shard's index is closed after this many words, between two anchors. Anchors with more words are not indexed.
 SHARD_WORDS = 1_000_000
 
 _WORDS = byte_values()
@@ -132,6 +135,35 @@ def _first_owners(contents: DataFrame) -> DataFrame:
     )
 
 
+def _first_owners_by_window(contents: DataFrame) -> DataFrame:
+    """The same as ``_first_owners``, found for each window by itself, whatever the number of spans under one anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = np.frombuffer(b"".join(batch["words"].to_pylist()), np.uint64)
+            sizes = pc.binary_length(batch["words"]).to_numpy().astype(np.int64) // 8
+            windows = sizes - WINDOW + 1
+            span = np.repeat(np.arange(len(sizes)), windows)
+            at = np.arange(len(span)) - np.repeat(np.cumsum(windows) - windows, windows)
+            starts = np.repeat(np.cumsum(sizes) - sizes, windows) + at
+            rows = batch.select(["anchor", "content", "owner"]).take(pa.array(span))
+            # Two hashes of 64 bits, since one anchor can have billions of windows.
+            names = [span_hashes(hashes, starts, starts + WINDOW).view(np.int64) for hashes in (words, mix(words))]
+            yield pa.record_batch(
+                [*rows.columns, pa.array(at, pa.int32()), *map(pa.array, names)],
+                ["anchor", "content", "owner", "at", "name", "second_name"],
+            )
+
+    windows = contents.mapInArrow(cut, "anchor bigint, content bigint, owner bigint, at int, name bigint, second_name bigint")
+    least = windows.groupBy("name", "second_name").agg(F.min("owner").alias("least"))
+    # A span's own first document has all its windows; only smaller documents are listed window by window.
+    whole = F.struct(F.lit(0).alias("at"), F.count("*").cast("int").alias("n"), F.min("owner").alias("owner"))
+    smaller = F.when(F.col("least") < F.col("owner"), F.struct("at", F.lit(1).alias("n"), F.col("least").alias("owner")))
+    return windows.join(least, ["name", "second_name"]).groupBy("anchor", "content").agg(
+        F.concat(F.array(whole), F.collect_list(smaller)).alias("owners")
+    )
+
+
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row without the words of any 50-word run that also starts in a document with a smaller id.
 
@@ -144,16 +176,21 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).select(
         F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text"
     )
-    path = f"{new_run_dir(spark, 'passages')}/spans"
-    _spans(rows.filter("doc_id IS NOT NULL AND text IS NOT NULL")).write.parquet(path)
-    spans = spark.read.schema(SPAN_TYPE).parquet(path)
-
-    shared = spans.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a != b").select("anchor")
+    path = new_run_dir(spark, "passages")
+    _spans(rows.filter("doc_id IS NOT NULL AND text IS NOT NULL")).write.parquet(f"{path}/spans")
+    spans = spark.read.schema(SPAN_TYPE).parquet(f"{path}/spans")
+
+    spans.groupBy("anchor").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.sum(F.col("windows") + WINDOW - 1).alias("words")
+    ).filter("a != b").select("anchor", (F.col("words") > SHARD_WORDS).alias("crowded")).write.parquet(f"{path}/anchors")
+    shared = spark.read.schema("anchor bigint, crowded boolean").parquet(f"{path}/anchors")
     repeated = spans.join(shared, "anchor")
     chosen = repeated.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "row_key", "start", "windows")).alias("first")
+        F.min(F.struct("doc_id", "row_key", "start", "windows", "crowded")).alias("first")
     ).select("anchor", "content", "first.*")
-    owners = _first_owners(_contents(rows, chosen))
+    owners = _first_owners(_contents(rows, chosen.filter("NOT crowded")))
+    if not shared.filter("crowded").isEmpty():
+        owners = owners.unionByName(_first_owners_by_window(_contents(rows, chosen.filter("crowded"))))
     earlier = F.filter("owners", lambda o: o["owner"] < F.col("doc_id"))
     cuts = (
         repeated.join(owners, ["anchor", "content"])

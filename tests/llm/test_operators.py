@@ -88,7 +88,8 @@ def test_perfect_hash_is_minimal():
     assert sorted(slots.tolist()) == list(range(len(keys)))
 
 
-def test_repeated_passages_go(docs, texts):
+def check_passages(docs, texts) -> int:
+    """Hold the result against a plain search; returns the number of words removed."""
     words = {i: t.encode().split() for i, t in texts.items()}
     first: dict[tuple, int] = {}
     for i in sorted(words):
@@ -103,7 +104,29 @@ def test_repeated_passages_go(docs, texts):
         removed += len(gone)
         assert (r.n_words, r.n_removed) == (len(own), len(gone))
         assert r.kept.encode() == b" ".join(w for k, w in enumerate(own) if k not in gone)
-    assert removed > 500
+    return removed
+
+
+def test_repeated_passages_go(docs, texts):
+    assert check_passages(docs, texts) > 500
+
+
+def test_common_phrase_in_different_texts_fills_no_index(spark, monkeypatch):
+    def small_index(spans, owners, length):
+        assert sum(map(len, spans)) <= 4000
+        return FmIndex(spans, owners, length)
+
+    monkeypatch.setattr(passages, "SHARD_WORDS", 2000)
+    monkeypatch.setattr(passages, "FmIndex", small_index)
+    draw = random.Random(5)
+    phrase, notice = ([f"{kind}{k}" for k in range(n)] for kind, n in (("p", 40), ("n", 70)))
+    texts = {}
+    for i in range(200):  # made-up words around a phrase too short to go, and in every third text a notice that goes
+        before, after = ([str(draw.randrange(10**6)) for _ in range(60)] for _ in range(2))
+        texts[i] = " ".join([*before, *phrase, *after, *(notice if i % 3 == 0 else []), *before[:20]])
+    texts |= {200: texts[7], 201: texts[9], 202: texts[9]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert check_passages(docs, texts) > 66 * 70
 
 
 def test_index_finds_the_first_owner():
