@@ -66,9 +66,10 @@ def features(texts: pa.Array, n_chars: pa.Array) -> Iterator[tuple[int, np.ndarr
     for first, last, data, offsets in text_blocks(texts):
         hashes, bounds = hash_words(data, offsets, _WORDS)
         n_bytes, n_words = np.diff(offsets), np.diff(bounds)
+        place = np.arange(len(hashes)) - np.repeat(bounds[:-1], n_words)  # of each word in its own text
         again = np.zeros(len(hashes) + 1, np.int64)
         for back in (1, 2, 3):
-            again[1 + back:] |= hashes[back:] == hashes[:-back]
+            again[1 + back:] |= (hashes[back:] == hashes[:-back]) & (place[back:] >= back)
         again = np.cumsum(again)
         bins = [_log_bin(n_words), np.minimum(n_bytes // np.maximum(n_words, 1), BINS - 1)]
         bins += [_share_bin(_totals(marks[data], offsets), n_bytes) for marks in _CLASSES.values()]

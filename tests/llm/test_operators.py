@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -186,6 +187,15 @@ def test_language_model_is_a_distribution_and_separates(spark):
     assert {r.lang_pred for r in language_id.identify(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_quality_features_ignore_the_texts_around():
+    texts = ["one", "one", "two one", "one two three", "three four three", None, "", "three", "three three"]
+
+    def places(some: list[str | None]) -> list[list[int]]:
+        return [row.tolist() for *_, found in quality.features(pa.array(some, pa.string()), pa.nulls(len(some))) for row in found]
+
+    assert places(texts) == [row for text in texts for row in places([text])]
+
+
 def test_quality_on_held_out_texts(spark):
     draw = random.Random(1)
     rows = []
