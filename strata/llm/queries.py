@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import (
     decontamination, exact_dedup, language_id, passages, piece_codec, quality, sharding,
-    shingle_join, token_count, token_files,
+    shingle_join, token_count, token_files, toxicity,
 )
 from strata.session import new_run_dir
 
@@ -70,6 +70,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
 
 
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score how toxic every document is; a fifth of the documents is held out of training."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    found = toxicity.score_toxicity(docs.select("doc_id", "text", "lang"), labels.filter(_fold(5) != 0)).select("row.*", "score", "predicted")
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the tokens that a unigram tokenizer would make of every document."""
     vocabulary = token_count.read_vocabulary(_tokenizer("piece_bpe_32k.model"))
