@@ -48,6 +48,17 @@ def orderable(df: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> Da
     return df.filter(cond)
 
 
+def without_repeats(df: DataFrame, lineage: Sequence[str]) -> DataFrame:
+    """Of rows that differ only in ``lineage`` (in order of importance) the last one.
+
+    The rows that go can never decide a merge: one with the same values comes later in file order.
+    """
+    values = [c for c in df.columns if c not in lineage]
+    last = F.max(F.struct(*[_c(c) for c in lineage])).alias("_last")
+    found = df.groupBy(*[_c(c) for c in values]).agg(last)
+    return found.select(*[F.col(f"_last.`{c}`") if c in lineage else _c(c) for c in df.columns])
+
+
 def _order_struct(sequence: Sequence[str], tie_break: Sequence[str]) -> Column:
     fields = [_c(c).alias(f"o{i}") for i, c in enumerate([*sequence, *tie_break])]
     return F.struct(*fields)

@@ -62,13 +62,8 @@ def split(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.filter(~F.col(FLAG)), flagged.filter(F.col(FLAG))
 
 
-def measure(df: DataFrame, rules: Rules, dataset: str) -> DataFrame:
-    """Counts per rule of rows where it is TRUE, FALSE or NULL: ``(dataset, rule, passed, failed, unknown)``.
-
-    One pass over ``df`` computes every rule's three counts (partial
-    aggregation on each partition, one tiny shuffle); the result is unpivoted
-    into one row per rule.  Rows are never dropped.
-    """
+def rule_counts(rules: Rules) -> list[Column]:
+    """Three aggregates per rule: rows where it is TRUE (``p0``, ``p1``, ...), FALSE (``f0``, ...) and NULL (``u0``, ...)."""
     _require(rules)
     aggs = []
     for i, r in enumerate(rules.values()):
@@ -78,6 +73,32 @@ def measure(df: DataFrame, rules: Rules, dataset: str) -> DataFrame:
             F.count_if(~c).alias(f"f{i}"),
             F.count_if(c.isNull()).alias(f"u{i}"),
         ]
+    return aggs
+
+
+def counts_by_rule(rules: Rules, counts: Mapping[str, int]) -> dict[str, tuple[int, int, int]]:
+    """The values of ``rule_counts`` by rule name: passed, failed, unknown."""
+    return {name: (counts[f"p{i}"], counts[f"f{i}"], counts[f"u{i}"]) for i, name in enumerate(rules)}
+
+
+def measure_flagged(valid: DataFrame, quarantined: DataFrame, rules: Rules, dataset: str) -> DataFrame:
+    """``measure`` of all rows of a flagged table, reading only those in quarantine.
+
+    A valid row passes every rule, so valid rows are only counted, which takes no column of theirs.
+    """
+    n = valid.agg(F.count("*").alias("_valid"))
+    return measure(quarantined, rules, dataset).join(F.broadcast(n)).select(  # one row
+        "dataset", "rule", (F.col("passed") + F.col("_valid")).alias("passed"), "failed", "unknown",
+    )
+
+
+def measure(df: DataFrame, rules: Rules, dataset: str) -> DataFrame:
+    """Counts per rule of rows where it is TRUE, FALSE or NULL: ``(dataset, rule, passed, failed, unknown)``.
+
+    One pass over ``df`` computes every rule's three counts (partial
+    aggregation on each partition, one tiny shuffle); the result is unpivoted
+    into one row per rule.  Rows are never dropped.
+    """
     per_rule = [
         F.struct(
             F.lit(dataset).alias("dataset"),
@@ -88,7 +109,7 @@ def measure(df: DataFrame, rules: Rules, dataset: str) -> DataFrame:
         )
         for i, name in enumerate(rules)
     ]
-    return df.agg(*aggs).select(F.inline(F.array(*per_rule)))
+    return df.agg(*rule_counts(rules)).select(F.inline(F.array(*per_rule)))
 
 
 def reasons(df: DataFrame, rules: Rules, dataset: str, key: str | Column) -> DataFrame:

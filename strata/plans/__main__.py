@@ -24,6 +24,7 @@ from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout
 from strata.retail.feeds import AUDIT_ORDER, FEEDS, export_source, folder_source
 from strata.sources.landing import landing_audit
+from strata.sources.tables import materialize
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
             sources = {n: export_source(args.export, f, max_files_per_trigger=cap) for n, f in FEEDS.items()}
     if args.job == "audit":
         audited = {n: (sources[n], FEEDS[n].schema, FEEDS[n].format) for n in AUDIT_ORDER}
-        landing_audit(spark, audited).write.mode("overwrite").parquet(layout.table("landing_audit"))
+        materialize(landing_audit(spark, audited), layout.table("landing_audit"))
     if args.job in ("ingest", "refresh"):
         ingestion.run(spark, sources, layout)
     if args.job in ("transform", "refresh"):

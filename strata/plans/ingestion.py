@@ -16,6 +16,7 @@ previous run; with nothing new it appends nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,8 @@ from strata.retail import bronze
 from strata.retail.feeds import FEEDS
 from strata.sources.landing import LandingSource
 from strata.sources.tables import read_stored
-from strata.streaming.metrics import metrics_report, start_metrics
 from strata.streaming.streams import await_all, read_stream, start_append
 
-METRICS = "bronze_expectations"
-
-
 def land(spark: SparkSession, sources: Mapping[str, LandingSource], layout: Layout) -> None:
     """Appends newly landed files of every feed to its raw bronze table."""
     queries = []
@@ -45,21 +42,11 @@ def land(spark: SparkSession, sources: Mapping[str, LandingSource], layout: Layo
 
 
 def gate(spark: SparkSession, names, layout: Layout) -> None:
-    """Flags new raw bronze rows of every feed into its flagged table and measures its rules.
-
-    Both streams of a feed read only the raw rows appended since their last run.
-    """
+    """Flags the raw bronze rows appended since the last run of every feed into its flagged table."""
     queries = []
     for name in names:
         feed = FEEDS[name]
         raw = read_stream(spark, layout.table(feed.dataset), raw_schema(feed))
-        queries.append(
-            start_metrics(
-                read_stream(spark, layout.table(feed.dataset), raw_schema(feed)),
-                feed.rules, feed.dataset,
-                layout.table(METRICS), layout.checkpoint(f"{feed.dataset}_metrics"),
-            )
-        )
         flagged = bronze.gate(raw, feed)
         queries.append(
             start_append(
@@ -92,16 +79,19 @@ def quarantined_table(spark: SparkSession, layout: Layout, name: str) -> DataFra
 
 
 def run(spark: SparkSession, sources: Mapping[str, LandingSource], layout: Layout) -> None:
-    """One run of the ingestion job: land new files, then flag and measure the new rows."""
+    """One run of the ingestion job: land new files, then flag the new rows."""
     land(spark, sources, layout)
     gate(spark, list(sources), layout)
 
 
 def expectations(spark: SparkSession, layout: Layout, names) -> DataFrame:
     """Pass, fail and unknown counts of every bronze rule over all rows ingested so far."""
-    return metrics_report(
-        spark, layout.table(METRICS), {FEEDS[n].dataset: FEEDS[n].rules for n in names}
-    )
+    return reduce(DataFrame.unionByName, [
+        quality.measure_flagged(
+            valid_table(spark, layout, n), quarantined_table(spark, layout, n), FEEDS[n].rules, FEEDS[n].dataset
+        )
+        for n in names
+    ])
 
 
 def summary(spark: SparkSession, layout: Layout, names) -> DataFrame:

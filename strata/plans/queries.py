@@ -22,7 +22,6 @@ from strata.retail.queries import REPORT_DATE
 from strata.session import new_run_dir
 from strata.sources.landing import read_landed
 from strata.sources.tables import materialize, read_stored
-from strata.streaming.merge import read_merged
 from strata.streaming.streams import await_all, read_stream, start_append
 
 
@@ -150,9 +149,9 @@ def scd1_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     layout = run_layout(spark, "scd1_stream")
     ingestion.land(spark, export_sources(landing_dir, ["products"]), layout)
     ingestion.gate(spark, ["products"], layout)
-    await_all(transformation.merge_streams(spark, layout, tables={"silver_products"}))
+    await_all(transformation.merge_streams(spark, layout, REPORT_DATE, {"silver_products"}))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in SILVER_PRODUCTS.fields])
-    return read_merged(spark, layout.table("silver_products"), schema)
+    return read_stored(spark, layout.table("silver_products"), schema)
 
 
 def scd2_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -160,15 +159,15 @@ def scd2_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     layout = run_layout(spark, "scd2_stream")
     ingestion.land(spark, export_sources(landing_dir, ["customers_cdc"]), layout)
     ingestion.gate(spark, ["customers_cdc"], layout)
-    await_all(transformation.merge_streams(spark, layout, tables={"silver_customers"}))
-    return transformation.stored_silver(spark, layout)["silver_customers"]
+    await_all(transformation.merge_streams(spark, layout, REPORT_DATE, {"silver_customers"}))
+    return transformation.stored_silver(spark, layout, ["silver_customers"])["silver_customers"]
 
 
 def web_conversions_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Click events flow through bronze, gate and silver as streams; the mart is a streaming aggregate."""
     layout = run_layout(spark, "web_conversions_stream")
     return transformation.refresh_web_conversions(
-        spark, export_sources(landing_dir, ["clickstream"]), layout
+        spark, export_sources(landing_dir, ["clickstream"]), layout, REPORT_DATE
     )
 
 
@@ -185,7 +184,7 @@ def transformation_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     ingestion.run(spark, export_sources(landing_dir), layout)
     transformation.run(spark, layout, REPORT_DATE)
     return transformation.table_counts(
-        spark, layout, transformation.SILVER_TABLES + transformation.GOLD_TABLES
+        spark, layout, [*transformation.SILVER_TABLES, *transformation.GOLD]
     )
 
 
@@ -195,7 +194,7 @@ def _stored(spark: SparkSession, landing_dir: str, feeds: list[str], tables: set
     """Ingests the named feeds and brings the named silver tables up to date; their layout and contents."""
     layout = run_layout(spark, label)
     ingestion.run(spark, export_sources(landing_dir, feeds), layout)
-    return layout, transformation.refresh(spark, layout, tables)
+    return layout, transformation.refresh(spark, layout, tables, REPORT_DATE)
 
 
 def _silver(spark: SparkSession, landing_dir: str, feed: str, table: str) -> DataFrame:
@@ -246,7 +245,7 @@ def scd_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _gold(spark: SparkSession, landing_dir: str, feeds: list[str], tables: set[str], name: str) -> DataFrame:
     layout, stored = _stored(spark, landing_dir, feeds, tables, name)
-    return materialize(transformation.gold_tables(stored, REPORT_DATE)[name], layout.table(name))
+    return materialize(transformation.GOLD[name](stored, REPORT_DATE), layout.table(name))
 
 
 def gold_customer_360(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ Silver, incrementally, one checkpointed stream per table:
 * ``silver_products`` and ``silver_order_items_all``: current-state (SCD1) merges,
 * ``silver_clickstream`` and ``silver_inventory``: conformed append-only logs.
 
-Merges use ``KeyedMerge`` (change log + touched-bucket recompute), so late
-changes take their place in history whatever the arrival order.  Rows that
+Merges use ``KeyedMerge``, so late changes take their place in history whatever
+the arrival order, and only the keys of new changes are worked out again.  Each
+stream counts its table's business rules on the rows it reads anyway.  Rows that
 cannot be ordered go to ``scd_rejects``.  Then, in batch and only after all
 silver streams finished: the clean and quarantined order-line tables, the
 silver rule metrics, the declared table contracts and the three gold marts,
@@ -32,16 +33,15 @@ from strata.plans.layout import Layout, flagged_schema
 from strata.retail import contracts, marts, silver
 from strata.retail.feeds import CLICKSTREAM, FEEDS
 from strata.sources.tables import materialize, read_stored
-from strata.streaming.merge import KeyedMerge, read_merged
-from strata.streaming.metrics import metrics_report, start_metrics
-from strata.streaming.streams import await_all, read_stream, start_append, start_batches
+from strata.streaming.merge import KeyedMerge
+from strata.streaming.metrics import measured, metrics_report
+from strata.streaming.streams import await_all, read_log_stream, read_stream, start_batches, start_log
 
 SILVER_TABLES = [
     "silver_customers", "silver_orders", "silver_products", "silver_order_items_all",
     "silver_order_items", "silver_order_items_quarantined", "silver_clickstream", "silver_inventory",
 ]
 ORDER_LINE_TABLES = {"silver_order_items", "silver_order_items_quarantined"}
-GOLD_TABLES = ["gold_customer_360", "gold_product_performance", "gold_web_conversions"]
 REJECTS = "dataset string, record_key string, _source_file string"
 SILVER_METRICS = "silver_expectation_batches"
 # The conformed click log: the feed's columns with a typed event time.
@@ -67,76 +67,73 @@ def _rejected(dataset: str, key: str, seq: str):
     return pick
 
 
-def _merger(layout: Layout, table: str, keys, merge, buckets: int, reject=None) -> KeyedMerge:
-    return KeyedMerge(
-        target=layout.table(table),
-        log=layout.log(table),
-        keys=keys,
-        merge=merge,
-        buckets=buckets,
-        rejects=layout.table(f"scd_rejects/{table}") if reject else None,
-        unorderable=reject,
-    )
+def _latest_change(keys: list[str], sequence: list[str], tie_break=changes.FILE_ORDER):
+    """Compacts the changes of a current-state table to the one that decides each key."""
+    return lambda rows: changes.latest_per_key(rows, keys, sequence, rows.columns, tie_break)
+
+
+def _all_versions(rows: DataFrame) -> DataFrame:
+    """Compacts the changes of a history: only repeats are of no use."""
+    return changes.without_repeats(rows, [c for c in ("_landed_at", "_source_file", "_ingested_at") if c in rows.columns])
 
 
 def _merge_sources(spark: SparkSession, layout: Layout):
-    """Per merged table: (change rows stream builder, keys, merge function, reject picker)."""
+    """Per merged table: its change rows, key, sequence, merge and compaction."""
     return {
         "silver_customers": (
             lambda: silver.customers_change_feed(_valid_stream(spark, layout, "customers_cdc")),
-            ["customer_id"], silver.silver_customers,
-            _rejected("silver_customers", "customer_id", "ts_ms"),
+            "customer_id", "ts_ms", silver.silver_customers, _all_versions,
         ),
         "silver_orders": (
             lambda: silver.orders_change_feed(_valid_stream(spark, layout, "orders")),
-            ["order_id"], silver.silver_orders,
-            _rejected("silver_orders", "order_id", "timestamp"),
+            "order_id", "timestamp", silver.silver_orders, _all_versions,
         ),
         "silver_products": (
             lambda: _valid_stream(spark, layout, "products"),
-            ["product_id"], silver.silver_products, None,
+            "product_id", "_landed_at", silver.silver_products,
+            _latest_change(["product_id"], list(changes.FILE_ORDER), ()),
         ),
         "silver_order_items_all": (
             lambda: _valid_stream(spark, layout, "order_items"),
-            ["order_item_id"], silver.silver_order_items_all,
-            _rejected("silver_order_items_all", "order_item_id", "sku"),
+            "order_item_id", "sku", silver.silver_order_items_all, _latest_change(["order_item_id"], ["sku"]),
         ),
     }
 
 
-MERGED_TABLES = ["silver_customers", "silver_orders", "silver_products", "silver_order_items_all"]
-LOG_TABLES = ["silver_clickstream", "silver_inventory"]
+def _watch(layout: Layout, table: str, as_of: dt.date):
+    """Wraps a table's batch handler so that it reports the table's business rules, if it has any."""
+    rules = streamed_rules(as_of).get(table)
+    return lambda handler: measured(handler, rules, table, layout.table(SILVER_METRICS)) if rules else handler
 
 
-def merge_streams(spark: SparkSession, layout: Layout, tables=None):
+def merge_streams(spark: SparkSession, layout: Layout, as_of: dt.date, tables=None):
     """Starts the merge streams (all four, or the named subset); returns the running queries."""
     layout.pin_buckets(spark)
     queries = []
-    for table, (source, keys, merge, reject) in _merge_sources(spark, layout).items():
+    for table, (source, key, sequence, merge, compact) in _merge_sources(spark, layout).items():
         if tables is not None and table not in tables:
             continue
-        handler = _merger(layout, table, keys, merge, layout.buckets, reject)
-        queries.append(start_batches(source(), handler, layout.checkpoint(table), name=table))
+        handler = KeyedMerge(
+            target=layout.table(table), log=layout.log(table), keys=[key], merge=merge, compact=compact,
+            buckets=layout.buckets, rejects=layout.table(f"scd_rejects/{table}"), unorderable=_rejected(table, key, sequence),
+        )
+        queries.append(start_batches(source(), _watch(layout, table, as_of)(handler), layout.checkpoint(table), name=table))
     return queries
 
 
-def log_streams(spark: SparkSession, layout: Layout, tables=None):
+def log_streams(spark: SparkSession, layout: Layout, as_of: dt.date, tables=None):
     """Starts the conformed append-only log streams (both, or the named subset)."""
     conform = {
         "silver_clickstream": ("clickstream", silver.silver_clickstream),
         "silver_inventory": ("inventory", silver.silver_inventory),
     }
-    queries = []
-    for table, (feed, fn) in conform.items():
-        if tables is not None and table not in tables:
-            continue
-        queries.append(
-            start_append(
-                fn(_valid_stream(spark, layout, feed)),
-                layout.table(table), layout.checkpoint(table), name=table,
-            )
+    return [
+        start_log(
+            fn(_valid_stream(spark, layout, feed)), layout.table(table), layout.checkpoint(table),
+            name=table, watch=_watch(layout, table, as_of),
         )
-    return queries
+        for table, (feed, fn) in conform.items() if tables is None or table in tables
+    ]
 
 
 def rejects_table(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -146,32 +143,20 @@ def rejects_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def metric_streams(spark: SparkSession, layout: Layout, as_of: dt.date):
-    """Starts streams measuring the silver rules on the rows each silver table receives."""
-    rules = silver.silver_rules(dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc))
-    incoming = {
-        "silver_customers": lambda: silver.customers_change_feed(_valid_stream(spark, layout, "customers_cdc")),
-        "silver_products": lambda: _valid_stream(spark, layout, "products"),
-        "silver_clickstream": lambda: silver.silver_clickstream(_valid_stream(spark, layout, "clickstream")),
-        "silver_inventory": lambda: silver.silver_inventory(_valid_stream(spark, layout, "inventory")),
-        "silver_orders": lambda: silver.orders_change_feed(_valid_stream(spark, layout, "orders")),
-    }
-    return [
-        start_metrics(
-            rows(), rules[name], name, layout.table(SILVER_METRICS), layout.checkpoint(f"{name}_metrics")
-        )
-        for name, rows in incoming.items()
-    ]
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+
+
+def streamed_rules(as_of: dt.date) -> dict[str, dict[str, str]]:
+    """The business rules that streams count on the rows each table receives."""
+    return {name: rules for name, rules in silver.silver_rules(_midnight(as_of)).items() if name != "silver_order_items_all"}
 
 
 def expectations(spark: SparkSession, layout: Layout, as_of: dt.date) -> DataFrame:
     """Silver rule counts: incoming rows of five tables so far, and the current order lines now."""
-    instant = dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
-    rules = silver.silver_rules(instant)
-    streamed = {name: r for name, r in rules.items() if name != "silver_order_items_all"}
-    items_all = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
-    return metrics_report(spark, layout.table(SILVER_METRICS), streamed).unionByName(
-        silver.expectations({"silver_order_items_all": items_all}, instant)
+    items_all = read_stored(spark, layout.table("silver_order_items_all"), _items_all_schema())
+    return metrics_report(spark, layout.table(SILVER_METRICS), streamed_rules(as_of)).unionByName(
+        silver.expectations({"silver_order_items_all": items_all}, _midnight(as_of))
     )
 
 
@@ -188,9 +173,9 @@ def run(spark: SparkSession, layout: Layout, as_of: dt.date) -> None:
     Silver streams first; then the clean and quarantined order lines; then,
     as concurrent jobs, the rule report, the table contracts and the marts.
     """
-    await_all(merge_streams(spark, layout) + log_streams(spark, layout) + metric_streams(spark, layout, as_of))
+    await_all(merge_streams(spark, layout, as_of) + log_streams(spark, layout, as_of))
 
-    items_all = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
+    items_all = read_stored(spark, layout.table("silver_order_items_all"), _items_all_schema())
     _together(
         lambda: materialize(silver.silver_order_items(items_all), layout.table("silver_order_items")),
         lambda: materialize(
@@ -200,12 +185,10 @@ def run(spark: SparkSession, layout: Layout, as_of: dt.date) -> None:
 
     tables = stored_silver(spark, layout)
     _together(
-        lambda: expectations(spark, layout, as_of).write.mode("overwrite").parquet(
-            layout.table("silver_expectations")
+        lambda: materialize(expectations(spark, layout, as_of), layout.table("silver_expectations")),
+        lambda: materialize(
+            contracts.check(tables["silver_products"], tables["silver_order_items"]), layout.table("table_contract")
         ),
-        lambda: contracts.check(tables["silver_products"], tables["silver_order_items"]).write.mode(
-            "overwrite"
-        ).parquet(layout.table("table_contract")),
         *gold_writes(layout, tables, as_of),
     )
 
@@ -215,55 +198,73 @@ def _items_all_schema() -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType) for f in items.fields])
 
 
-def silver_schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """The schema of every stored silver table, from the functions that build it."""
-    bronze = {name: spark.createDataFrame([], flagged_schema(feed)) for name, feed in FEEDS.items()}
-    items = silver.silver_order_items_all(bronze["order_items"])
-    tables = {
-        "silver_customers": silver.silver_customers(silver.customers_change_feed(bronze["customers_cdc"])),
-        "silver_orders": silver.silver_orders(silver.orders_change_feed(bronze["orders"])),
-        "silver_products": silver.silver_products(bronze["products"]),
-        "silver_order_items_all": items,
-        "silver_order_items": silver.silver_order_items(items),
-        "silver_order_items_quarantined": silver.silver_order_items_quarantined(items),
-        "silver_clickstream": silver.silver_clickstream(bronze["clickstream"]),
-        "silver_inventory": silver.silver_inventory(bronze["inventory"]),
+def silver_schema(spark: SparkSession, name: str) -> T.StructType:
+    """The schema of a stored silver table, from the function that builds it."""
+
+    def bronze(feed: str) -> DataFrame:
+        return spark.createDataFrame([], flagged_schema(FEEDS[feed]))
+
+    build = {
+        "silver_customers": lambda: silver.silver_customers(silver.customers_change_feed(bronze("customers_cdc"))),
+        "silver_orders": lambda: silver.silver_orders(silver.orders_change_feed(bronze("orders"))),
+        "silver_products": lambda: silver.silver_products(bronze("products")),
+        "silver_order_items_all": lambda: silver.silver_order_items_all(bronze("order_items")),
+        "silver_order_items": lambda: silver.silver_order_items(bronze("order_items")),
+        "silver_order_items_quarantined": lambda: silver.silver_order_items_quarantined(bronze("order_items")),
+        "silver_clickstream": lambda: silver.silver_clickstream(bronze("clickstream")),
+        "silver_inventory": lambda: silver.silver_inventory(bronze("inventory")),
     }
-    return {name: df.schema for name, df in tables.items()}
+    return build[name]().schema
 
 
-def stored_silver(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """The stored silver tables, read back whole; one that never received a row is empty."""
-    return {name: read_stored(spark, layout.table(name), schema) for name, schema in silver_schemas(spark).items()}
+def stored_silver(spark: SparkSession, layout: Layout, names=SILVER_TABLES) -> dict[str, DataFrame]:
+    """The named stored silver tables, read back whole; one that never received a row is empty."""
+    return {name: read_stored(spark, layout.table(name), silver_schema(spark, name)) for name in names}
 
 
-def gold_tables(tables: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
-    """The three marts over stored silver."""
+def customer_mart(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     enriched = marts.orders_enriched(tables["silver_order_items"], changes.current(tables["silver_orders"]))
+    return marts.customer_360(changes.current(tables["silver_customers"]), enriched, as_of)
+
+
+def product_mart(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     stock = marts.current_stock(marts.latest_inventory_snapshot(tables["silver_inventory"]))
-    sales = marts.product_sales(tables["silver_order_items"])
-    return {
-        "gold_customer_360": marts.customer_360(changes.current(tables["silver_customers"]), enriched, as_of),
-        "gold_product_performance": marts.product_performance(tables["silver_products"], sales, stock),
-        "gold_web_conversions": marts.web_conversions(tables["silver_clickstream"]),
-    }
+    return marts.product_performance(tables["silver_products"], marts.product_sales(tables["silver_order_items"]), stock)
+
+
+def conversion_mart(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    return marts.web_conversions(tables["silver_clickstream"])
+
+
+#: Each mart from the stored silver tables and the reporting date.
+GOLD = {
+    "gold_customer_360": customer_mart,
+    "gold_product_performance": product_mart,
+    "gold_web_conversions": conversion_mart,
+}
 
 
 def gold_writes(layout: Layout, tables: dict[str, DataFrame], as_of: dt.date) -> list[Callable[[], object]]:
     """The three mart refreshes over stored silver, each replacing its table when called."""
-    return [partial(materialize, df, layout.table(name)) for name, df in gold_tables(tables, as_of).items()]
+    return [partial(materialize, mart(tables, as_of), layout.table(name)) for name, mart in GOLD.items()]
+
 
+def refresh(spark: SparkSession, layout: Layout, tables: set[str], as_of: dt.date) -> dict[str, DataFrame]:
+    """Brings only the named silver tables up to date with stored bronze and returns them.
 
-def refresh(spark: SparkSession, layout: Layout, tables: set[str]) -> dict[str, DataFrame]:
-    """Brings only the named silver tables up to date with stored bronze and returns all stored silver tables."""
+    Their rule counts (``expectations``) and the product table's contract report are brought up to date too.
+    """
     needed = tables | ({"silver_order_items_all"} if tables & ORDER_LINE_TABLES else set())
-    await_all(merge_streams(spark, layout, needed) + log_streams(spark, layout, needed))
-    items = read_merged(spark, layout.table("silver_order_items_all"), _items_all_schema())
+    await_all(merge_streams(spark, layout, as_of, needed) + log_streams(spark, layout, as_of, needed))
+    items = read_stored(spark, layout.table("silver_order_items_all"), _items_all_schema())
     if "silver_order_items" in tables:
         materialize(silver.silver_order_items(items), layout.table("silver_order_items"))
     if "silver_order_items_quarantined" in tables:
         materialize(silver.silver_order_items_quarantined(items), layout.table("silver_order_items_quarantined"))
-    return stored_silver(spark, layout)
+    stored = stored_silver(spark, layout, tables)
+    if "silver_products" in tables:
+        materialize(contracts.check_products(stored["silver_products"]), layout.table("silver_products_contract"))
+    return stored
 
 
 def table_counts(spark: SparkSession, layout: Layout, names) -> DataFrame:
@@ -285,12 +286,12 @@ def _conversions_handler(path: str):
         batch.withColumn(
             "conversion_rate_percentage",
             percent_half_up(F.col("successful_purchases"), F.col("total_click_events")),
-        ).write.mode("overwrite").parquet(path)
+        ).transform(materialize, path)
 
     return write
 
 
-def refresh_web_conversions(spark: SparkSession, sources, layout: Layout) -> DataFrame:
+def refresh_web_conversions(spark: SparkSession, sources, layout: Layout, as_of: dt.date) -> DataFrame:
     """Streams new click files through bronze, gate and silver, then updates the conversion mart.
 
     The mart is a streaming aggregation whose state holds one row per device
@@ -298,8 +299,8 @@ def refresh_web_conversions(spark: SparkSession, sources, layout: Layout) -> Dat
     count whenever they land; there is no lateness limit.
     """
     ingestion.run(spark, sources, layout)
-    await_all(log_streams(spark, layout, tables={"silver_clickstream"}))
-    events = read_stream(spark, layout.table("silver_clickstream"), SILVER_CLICKSTREAM)
+    await_all(log_streams(spark, layout, as_of, tables={"silver_clickstream"}))
+    events = read_log_stream(spark, layout.table("silver_clickstream"), SILVER_CLICKSTREAM)
     counts = events.groupBy("device_type").agg(
         F.count("event_id").alias("total_click_events"),
         F.count_if(F.col("event_type") == "purchase").alias("successful_purchases"),

@@ -23,8 +23,13 @@ SILVER_ORDER_ITEMS = T.StructType(
 )
 
 
+def check_products(silver_products: DataFrame) -> DataFrame:
+    """Violation counts of the product table alone."""
+    return check_contract(silver_products, "silver_products", SILVER_PRODUCTS, "product_id")
+
+
 def check(silver_products: DataFrame, silver_order_items: DataFrame) -> DataFrame:
     """Violation counts (not_null, primary_key, columns) of both declared tables."""
-    return check_contract(silver_products, "silver_products", SILVER_PRODUCTS, "product_id").unionByName(
+    return check_products(silver_products).unionByName(
         check_contract(silver_order_items, "silver_order_items", SILVER_ORDER_ITEMS, "order_item_id")
     )

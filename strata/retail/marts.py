@@ -262,7 +262,8 @@ def fact_clickstream(clickstream: DataFrame) -> DataFrame:
 def channel_mix(current_orders: DataFrame) -> DataFrame:
     """Current orders per sales channel and currency, and their share of all current orders."""
     counted = current_orders.groupBy("sales_channel", "currency").agg(F.count(F.lit(1)).alias("orders"))
-    return counted.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
+    total = counted.agg(F.sum("orders").alias("_total"))  # one row
+    return counted.join(F.broadcast(total)).select("*", (F.col("orders") / F.col("_total")).alias("share")).drop("_total")
 
 
 def tier_changes(customer_history: DataFrame) -> DataFrame:

@@ -1,23 +1,22 @@
-"""Idempotent keyed merges applied micro-batch by micro-batch.
+"""Keyed merges applied micro-batch by micro-batch.
 
-Plain Parquet tables have no row-level ``MERGE``, and ranking windows are
-not allowed on streams, so a keyed table (current state or history) is kept
-like this, inside ``foreachBatch``:
+Plain Parquet tables have no row-level ``MERGE``, so a keyed table (current state
+or history) is kept in key buckets, beside a log of the changes that can still
+matter.  For each micro-batch
 
-1. The batch's change rows are appended to a change log laid out as
-   ``_bucket=<b>/batch_id=<id>``, with key bucket ``pmod(xxhash64(keys), n)``.
-   Dynamic partition overwrite makes a replayed batch replace exactly its
-   own folders with the same rows.
-2. For the buckets the batch touched, the merged rows are recomputed from
-   the change log of those buckets alone -- only their folders are listed
-   and read -- and never from the target, so late changes land in their
-   place in history and NULL-filling is redone.
-3. Those buckets of the target are replaced with dynamic partition
-   overwrite; other buckets are untouched.
+1. the buckets that hold the batch's keys are looked up,
+2. their part of the log takes in the batch and is compacted,
+3. the merged rows are worked out again for the batch's keys alone, from
+   their changes in the log, so a late change lands in its place in history; the
+   rows of all other keys are carried over as they are.
 
-The result depends only on the set of change rows seen, not on how they were
-cut into batches or replayed.  Assumes one writer per target.  Unorderable
-rows (NULL key or sequence) go to a rejects table, also per batch id.
+Buckets without any of the batch's keys are neither read nor written.  Log and
+table are replaced in one step each (``strata.sources.tables``).  The result depends
+only on the set of change rows seen, not on how they were cut into batches or
+replayed: a job killed between the two steps repeats the batch, which the compacted log
+already holds.
+
+Rows that cannot be ordered (NULL key or sequence) go to a rejects table, one folder per batch.
 """
 
 from __future__ import annotations
@@ -25,70 +24,45 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from strata.sources.tables import read_stored
 
-BUCKET = "_bucket"
-BATCH = "batch_id"
+from strata.sources.tables import PART, read_stored, replace_parts
 
 
 @dataclass
 class KeyedMerge:
-    """A ``foreachBatch`` handler keeping ``target`` as ``merge(all change rows)``."""
+    """A ``foreachBatch`` handler keeping ``target`` as ``merge(all change rows)``.
+
+    ``compact`` drops change rows that can no longer decide anything; ``merge`` must give the same without them.
+    """
 
     target: str
     log: str
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
+    compact: Callable[[DataFrame], DataFrame]
     buckets: int = 64
     rejects: str | None = None
     unorderable: Callable[[DataFrame], DataFrame] | None = None
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn(BUCKET, self.bucket_of()).persist()
-        try:
-            (
-                # Rebalance by bucket: about one file per bucket and batch instead of one
-                # per task and bucket; adaptive execution splits an oversized bucket.
-                rows.withColumn(BATCH, F.lit(batch_id))
-                .hint("rebalance", BUCKET)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET, BATCH)
-                .parquet(self.log)
-            )
-            if self.rejects is not None and self.unorderable is not None:
-                self.unorderable(rows.drop(BUCKET)).write.mode("overwrite").parquet(
-                    f"{self.rejects}/{BATCH}={batch_id}"
-                )
-            # Bucket numbers are bounded by ``buckets``, so this list is small.
-            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        finally:
-            rows.unpersist()
+        if self.rejects is not None and self.unorderable is not None:
+            self.unorderable(batch).write.mode("overwrite").parquet(f"{self.rejects}/batch_id={batch_id}")
+        rows = batch.dropna(subset=list(self.keys))
+        # Bucket numbers are bounded by ``buckets``, so this list is small.
+        touched = [r[0] for r in self._bucketed(rows.select(*self.keys)).select(PART).distinct().collect()]
         if not touched:
             return
-        history = (
-            spark.read.option("basePath", self.log)
-            .parquet(*[f"{self.log}/{BUCKET}={b}" for b in sorted(touched)])
-            .drop(BATCH, BUCKET)
-        )
-        merged = self.merge(history).withColumn(BUCKET, self.bucket_of())
-        (
-            merged.hint("rebalance", BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.target)
-        )
-
+        logged = read_stored(spark, self.log, batch.schema, touched).unionByName(rows)
+        replace_parts(self._bucketed(self.compact(logged)), self.log, touched)
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The merged table without its bucket column; empty only if no batch was ever applied."""
-    return read_stored(spark, path, schema)
+        changed = rows.select(*self.keys).distinct()
+        history = read_stored(spark, self.log, batch.schema, touched).join(changed, list(self.keys), "left_semi")
+        merged = self.merge(history.select(*batch.columns))
+        others = read_stored(spark, self.target, merged.schema, touched).join(changed, list(self.keys), "left_anti")
+        replace_parts(self._bucketed(merged.unionByName(others)), self.target, touched)

@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: The folder column of log tables.
+BATCH = "batch_id"
+
+
 def _query_name(name: str, checkpoint: str) -> str:
     """A readable query name made unique by its checkpoint, so deployments never clash."""
     return f"{name}@{hashlib.sha1(checkpoint.encode()).hexdigest()[:8]}"
@@ -61,6 +65,22 @@ def start_batches(
     return writer.start()
 
 
+def start_log(
+    df: DataFrame, path: str, checkpoint: str, *, name: str, watch: Callable[[Callable], Callable],
+) -> StreamingQuery:
+    """Starts an append of ``df`` into a log table with one folder per micro-batch; a repeated batch replaces its folder.
+
+    ``watch`` may wrap the function that writes a batch. Read the log only while no run is under way.
+    """
+    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).mkdirs(folder)  # a log without rows exists too
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+    return start_batches(df, watch(write), checkpoint, name=name)
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Waits for every query; queries run concurrently on the cluster meanwhile.
 
@@ -80,3 +100,9 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored Parquet table read as a stream, with its declared schema."""
     return spark.readStream.schema(schema).parquet(path)
+
+
+def read_log_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A log table of ``start_log`` read as a stream."""
+    stored = T.StructType([*schema, T.StructField(BATCH, T.LongType())])
+    return spark.readStream.schema(stored).parquet(path).select(*schema.names)

@@ -8,6 +8,7 @@ from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout
 from strata.retail.feeds import FEEDS, export_source
 from strata.retail.queries import expectation_metrics, scd_rejects, silver_expectations
+from strata.sources.tables import read_table
 from tests.compare import norm
 
 AS_OF = dt.date(2026, 11, 1)
@@ -25,11 +26,11 @@ def test_metrics_are_counted_once_across_runs(spark, data_dir, scratch):
         ingestion.run(spark, sources, layout)
         transformation.run(spark, layout, AS_OF)
     assert rows(ingestion.expectations(spark, layout, list(FEEDS))) == rows(expectation_metrics(spark, landing))
-    stored = spark.read.parquet(layout.table("silver_expectations"))
+    stored = read_table(spark, layout.table("silver_expectations"))
     assert rows(stored) == rows(silver_expectations(spark, landing))
     stored_rejects = transformation.rejects_table(spark, layout)
     assert rows(stored_rejects) == rows(scd_rejects(spark, landing))
-    contract = {(r.table_name, r.check): r.violations for r in spark.read.parquet(layout.table("table_contract")).collect()}
+    contract = {(r.table_name, r.check): r.violations for r in read_table(spark, layout.table("table_contract")).collect()}
     assert set(contract.values()) == {0}
 
 
@@ -47,7 +48,7 @@ def test_command_line_refresh(spark, data_dir, scratch):
 
     root = f"{scratch}/lake"
     main(["refresh", "--export", f"{data_dir}/sf0.001", "--root", root, "--as-of", "2026-11-01", "--buckets", "4"])
-    gold = spark.read.parquet(Layout(root).table("gold_web_conversions"))
+    gold = read_table(spark, Layout(root).table("gold_web_conversions"))
     assert gold.count() > 0
 
 
@@ -56,6 +57,6 @@ def test_command_line_audit(spark, data_dir, scratch):
 
     root = f"{scratch}/lake"
     main(["audit", "--export", f"{data_dir}/sf0.001", "--root", root])
-    got = {r.source: r.row_count for r in spark.read.parquet(Layout(root).table("landing_audit")).collect()}
+    got = {r.source: r.row_count for r in read_table(spark, Layout(root).table("landing_audit")).collect()}
     assert got["clickstream"] == spark.read.parquet(f"{data_dir}/sf0.001/web_events.parquet").count()
     assert len(got) == 6

@@ -69,8 +69,8 @@ def test_merger_writes_about_one_file_per_bucket(spark, data_dir, scratch):
     import datetime as dt
 
     feed = BatchFlow(spark, f"{data_dir}/sf0.01", dt.date(2026, 11, 1)).orders_feed.repartition(8)
-    merge = KeyedMerge(target=f"{scratch}/t", log=f"{scratch}/log", keys=["order_id"],
+    merge = KeyedMerge(target=f"{scratch}/t", log=f"{scratch}/log", keys=["order_id"], compact=lambda rows: rows,
                        merge=silver.silver_orders, buckets=4)
     merge(feed, 0)
-    assert len(glob.glob(f"{scratch}/log/_bucket=*/batch_id=0/*.parquet")) <= 8
-    assert len(glob.glob(f"{scratch}/t/_bucket=*/*.parquet")) <= 8
+    assert len(glob.glob(f"{scratch}/log/_data/*/*/*.parquet")) <= 8
+    assert len(glob.glob(f"{scratch}/t/_data/*/*/*.parquet")) <= 8

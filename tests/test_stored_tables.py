@@ -12,7 +12,8 @@ from strata.plans import ingestion, queries, transformation
 from strata.plans.layout import Layout
 from strata.retail import marts, silver
 from strata.retail.feeds import FEEDS, export_source
-from strata.sources.tables import read_stored
+from strata.sources import tables
+from strata.sources.tables import PART, materialize, read_stored, read_table, replace_parts
 
 AS_OF = dt.date(2026, 11, 1)
 
@@ -26,16 +27,50 @@ def test_only_a_table_never_written_reads_as_empty(spark, scratch):
         read_stored(spark, f"{scratch}/table", "id bigint").collect()
 
 
+def test_a_job_killed_between_writing_and_swapping_leaves_the_old_table(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    swap = tables._point_to
+
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "_point_to", killed)
+    with pytest.raises(KeyboardInterrupt):
+        materialize(spark.range(3), path)
+    assert read_stored(spark, path, "id bigint").count() == 0  # begun, but never finished
+    monkeypatch.setattr(tables, "_point_to", swap)
+    materialize(spark.range(5), path)
+    monkeypatch.setattr(tables, "_point_to", killed)
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            materialize(spark.range(9), path)
+        assert read_table(spark, path).count() == 5
+    monkeypatch.setattr(tables, "_point_to", swap)
+    assert materialize(read_table(spark, path).filter("id > 1"), path).count() == 3  # may read what it replaces
+    assert materialize(spark.range(0), path).count() == 0
+
+
+def test_parts_are_replaced_together_and_others_stay(spark, scratch):
+    path = f"{scratch}/table"
+    replace_parts(spark.range(10).withColumn(PART, (F.col("id") % 3).cast("int")), path, [0, 1, 2])
+    replace_parts(spark.range(100, 101).withColumn(PART, F.lit(1)), path, [1, 2])
+    assert sorted(r.id for r in read_table(spark, path).collect()) == [0, 3, 6, 9, 100]
+    assert read_table(spark, path, [2]).count() == 0
+    with pytest.raises(Exception, match="not being replaced"):
+        replace_parts(spark.range(1).withColumn(PART, F.lit(0)), path, [2])
+    assert read_table(spark, path, [0]).count() == 4
+
+
 def test_damaged_order_lines_stop_the_job(spark, data_dir, scratch):
     landing, layout = f"{data_dir}/sf0.001", Layout(f"{scratch}/lake", buckets=2)
     ingestion.run(spark, {n: export_source(landing, FEEDS[n]) for n in FEEDS}, layout)
     transformation.run(spark, layout, AS_OF)
-    before = spark.read.parquet(layout.table("silver_order_items")).count()
-    with open(f"{layout.table('silver_order_items_all')}/_bucket=0/part-99999.parquet", "wb") as file:
+    before = read_table(spark, layout.table("silver_order_items")).count()
+    with open(f"{layout.table('silver_order_items_all')}/_data/_place=0/_part=0/part-99999.parquet", "wb") as file:
         file.write(b"made-up damage")
     with pytest.raises(Exception, match="part-99999"):
         transformation.run(spark, layout, AS_OF)
-    assert spark.read.parquet(layout.table("silver_order_items")).count() == before > 0
+    assert read_table(spark, layout.table("silver_order_items")).count() == before > 0
 
 
 def test_feeds_without_rows(spark, data_dir, scratch):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from strata.plans import ingestion, transformation
@@ -25,7 +27,7 @@ def test_conversion_mart_kept_up_to_date_over_drops(spark, data_dir, scratch):
     for part in range(3):
         drop = events.filter(F.pmod(F.xxhash64("file_name"), F.lit(3)) == part)
         drop.write.mode("append").parquet(f"{scratch}/landing/web_events")
-        mart = transformation.refresh_web_conversions(spark, source, layout)
+        mart = transformation.refresh_web_conversions(spark, source, layout, dt.date(2026, 11, 1))
     assert rows(mart) == rows(gold_web_conversions(spark, landing))
 
 

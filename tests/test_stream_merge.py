@@ -11,7 +11,8 @@ from strata.plans.layout import Layout
 from strata.retail.feeds import FEEDS, staged_source
 from strata.retail import silver
 from strata.retail.flow import BatchFlow
-from strata.streaming.merge import KeyedMerge, read_merged
+from strata.sources.tables import read_stored
+from strata.streaming.merge import KeyedMerge
 from strata.streaming.streams import await_all
 from tests.compare import norm
 
@@ -40,7 +41,7 @@ def test_merges_over_many_batches_equal_one_batch(spark, data_dir, scratch):
     batches = 0
     for part in range(4):
         ingestion.run(spark, land(spark, data_dir, scratch, names, part, 4), layout)
-        queries = transformation.merge_streams(spark, layout)
+        queries = transformation.merge_streams(spark, layout, AS_OF)
         await_all(queries)
         batches += sum(len(q.recentProgress) for q in queries)
     assert batches >= 16
@@ -51,7 +52,7 @@ def test_merges_over_many_batches_equal_one_batch(spark, data_dir, scratch):
         ("silver_products", flow.silver_products),
         ("silver_order_items_all", flow.silver_order_items_all),
     ]:
-        stored = read_merged(spark, layout.table(table), expected.schema)
+        stored = read_stored(spark, layout.table(table), expected.schema)
         assert as_rows(stored) == as_rows(expected), table
 
 
@@ -60,13 +61,45 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     feed = flow.customers_feed
     merge = KeyedMerge(
         target=f"{scratch}/target", log=f"{scratch}/log", keys=["customer_id"],
-        merge=silver.silver_customers, buckets=4,
+        merge=silver.silver_customers, compact=transformation._all_versions, buckets=4,
     )
     first, second = feed.randomSplit([0.5, 0.5], seed=7)
     merge(first, 0)
     merge(second, 1)
-    once = as_rows(read_merged(spark, f"{scratch}/target", flow.silver_customers.schema))
+    once = as_rows(read_stored(spark, f"{scratch}/target", flow.silver_customers.schema))
     merge(second, 1)
     merge(first, 0)
-    assert as_rows(read_merged(spark, f"{scratch}/target", flow.silver_customers.schema)) == once
+    assert as_rows(read_stored(spark, f"{scratch}/target", flow.silver_customers.schema)) == once
     assert once == as_rows(flow.silver_customers)
+
+
+def test_a_small_late_batch_works_out_its_own_keys_only(spark, data_dir, scratch):
+    feed = BatchFlow(spark, f"{data_dir}/sf0.001", AS_OF).customers_feed
+    seen = []
+
+    def merge(history):
+        seen.append({r.customer_id for r in history.select("customer_id").distinct().collect()})
+        return silver.silver_customers(history)
+
+    keep = KeyedMerge(
+        target=f"{scratch}/target", log=f"{scratch}/log", keys=["customer_id"],
+        merge=merge, compact=transformation._all_versions, buckets=16,
+    )
+    late = [r[0] for r in feed.select("customer_id").dropna().distinct().orderBy("customer_id").limit(2).collect()]
+    first = F.col("ts_ms") == feed.groupBy().agg(F.min("ts_ms")).first()[0]
+    is_late = F.col("customer_id").isin(late) & (F.pmod("ts_ms", F.lit(2)) == 0) | first
+    keep(feed.filter(~F.coalesce(is_late, F.lit(False))), 0)
+    files = {f.path for f in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/target/_data").select("path").collect()}
+    keep(feed.filter(is_late), 1)
+    now = {f.path for f in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/target/_data").select("path").collect()}
+    assert len(seen[1]) <= 3 < len(seen[0])
+    assert files <= now and len(now - files) <= 3  # buckets of other keys are left alone
+    stored = read_stored(spark, f"{scratch}/target", silver.silver_customers(feed).schema)
+    assert as_rows(stored) == as_rows(silver.silver_customers(feed))
+
+
+def test_the_log_keeps_no_repeats(spark, scratch):
+    rows = [("a", 1, "x", f"f{i}", dt.datetime(2026, 8, 1, i)) for i in range(5)] + [("a", 2, None, "f9", dt.datetime(2026, 8, 2))]
+    changed = spark.createDataFrame(rows, "k string, seq long, v string, _source_file string, _landed_at timestamp")
+    kept = transformation._all_versions(changed).orderBy("seq").collect()
+    assert [(r.seq, r.v, r._source_file) for r in kept] == [(1, "x", "f4"), (2, None, "f9")]
