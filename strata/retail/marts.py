@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.money import percent_half_up, rate_lookup
 from strata.functions.parse import utc_date
 from strata.operators import changes
+from strata.operators.joins import reshuffled
 from strata.operators.ranking import top_n
 
 # Fixed exchange rates into South African rand; any other code (and NULL) is 1.0.
@@ -41,8 +42,8 @@ def orders_enriched(clean_items: DataFrame, current_orders: DataFrame) -> DataFr
     ``current_orders`` holds the open version of each order.  ``unit_price`` is
     treated as being in the order's currency.
     """
-    orders = current_orders.select(
-        "order_id", "customer_id", "timestamp", "sales_channel", "currency"
+    orders = reshuffled(
+        current_orders.select("order_id", "customer_id", "timestamp", "sales_channel", "currency"), "order_id"
     )
     rate = exchange_rate(F.col("currency"))
     return clean_items.join(orders, "order_id", "inner").select(

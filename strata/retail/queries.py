@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes, quality
-from strata.retail import bronze, contracts, feeds, marts, silver
+from strata.retail import bronze, contracts, feeds, marts, reports, silver
 from strata.retail.feeds import FEEDS, export_source
 from strata.retail.flow import BatchFlow
 from strata.sources.landing import read_landed, landing_audit as audit_sources
@@ -283,3 +283,31 @@ def stock_discrepancies(spark: SparkSession, landing_dir: str) -> DataFrame:
 def session_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many web sessions per device go from viewing to filling the cart to buying."""
     return marts.session_funnel(_flow(spark, landing_dir).silver_clickstream)
+
+
+# --- reports across feeds -------------------------------------------------------------------
+
+def revenue_by_tier_at_purchase(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue by the tier and country that customers had when they ordered."""
+    flow = _flow(spark, landing_dir)
+    return reports.revenue_by_tier_at_purchase(flow.orders_enriched, flow.silver_customers)
+
+
+def revenue_by_referrer(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue by the referrer that brought in the session in which the order was placed."""
+    flow = _flow(spark, landing_dir)
+    return reports.revenue_by_referrer(flow.orders_enriched, flow.silver_clickstream)
+
+
+def star_schema_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many fact rows of each relationship find their partner."""
+    return reports.star_schema_integrity({
+        query.__name__: query(spark, landing_dir)
+        for query in (dim_customers, dim_products, fact_orders, fact_inventory, fact_clickstream)
+    })
+
+
+def feed_health_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What each feed brought on each day, days without a landing included."""
+    flow = _flow(spark, landing_dir)
+    return reports.feed_health_daily({f.dataset: (flow.flagged(name), f.schema.names) for name, f in FEEDS.items()})

@@ -17,15 +17,19 @@ survives the consolidation.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+logger = logging.getLogger(__name__)
+
 LINEAGE_FILE = "file_name"
 LINEAGE_LANDED = "landed_at"
 # CSV: an empty field means NULL and a quoted empty field ("") an empty string.
@@ -161,24 +165,15 @@ def landing_audit(
     """Rows landed per source as ``(source, format, row_count)``.
 
     ``sources`` maps a source name to its landing folder, schema and the
-    format label to report.  A source whose folder is not there counts 0;
-    a damaged file fails the audit, so no row goes missing unnoticed.
+    format label to report.  A source that is missing or cannot be read counts 0 and
+    does not keep the others from being counted; a warning says why.
     """
-    parts: list[DataFrame] = []
+    found = []
     for name, (source, schema, label) in sources.items():
         try:
-            rows = _reader(spark.read, source, schema).load(source.path)
-            counted = rows.agg(F.count(F.lit(1)).alias("row_count"))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            counted = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
-        parts.append(
-            counted.select(
-                F.lit(name).alias("source"), F.lit(label).alias("format"), F.col("row_count")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows = _reader(spark.read, source, schema).load(source.path).count()
+        except (PySparkException, Py4JJavaError) as error:
+            logger.warning("Cannot read source %s at %s: %s", name, source.path, str(error).splitlines()[0])
+            rows = 0
+        found.append((name, label, rows))
+    return spark.createDataFrame(found, "source string, format string, row_count bigint")

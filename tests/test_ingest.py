@@ -103,7 +103,7 @@ def test_audit_counts_an_unreadable_source_as_zero(spark, data_dir, scratch):
     assert got["customers_cdc"] == ("json", 0)
 
 
-def test_audit_fails_on_a_corrupt_file(spark, data_dir, scratch):
+def test_audit_counts_a_damaged_source_as_zero(spark, data_dir, scratch, caplog):
     from strata.retail.queries import landing_audit
 
     src = f"{data_dir}/sf0.001"
@@ -111,8 +111,10 @@ def test_audit_fails_on_a_corrupt_file(spark, data_dir, scratch):
     # A made-up damaged file that landed next to the good ones.
     with open(f"{scratch}/products.parquet/part-99999-damaged.parquet", "wb") as fh:
         fh.write(b"PAR1 not really parquet")
-    with pytest.raises(Exception, match="damaged"):
-        landing_audit(spark, scratch).collect()
+    spark.read.parquet(f"{src}/order_lines.parquet").write.parquet(f"{scratch}/order_lines.parquet")
+    got = {r.source: r.row_count for r in landing_audit(spark, scratch).collect()}
+    assert got["products"] == 0 and got["order_items"] > 0
+    assert "products" in caplog.text
 
 
 def test_csv_tells_empty_text_from_null(spark, scratch):
