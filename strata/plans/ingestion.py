@@ -18,17 +18,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import quality
 from strata.plans.layout import Layout, flagged_schema, raw_schema
 from strata.retail import bronze
 from strata.retail.feeds import FEEDS
 from strata.sources.landing import LandingSource
-from strata.sources.tables import read_stored
+from strata.sources.tables import is_stored, read_stored
 from strata.streaming.streams import await_all, read_stream, start_append
 
+#: The digest column of released rows.
+ORIGINAL = "_original"
+
+
 def land(spark: SparkSession, sources: Mapping[str, LandingSource], layout: Layout) -> None:
     """Appends newly landed files of every feed to its raw bronze table."""
     queries = []
@@ -70,12 +75,32 @@ def flagged_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     return read_stored(spark, layout.flagged(feed), flagged_schema(feed))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """Tells stored rows apart by all their values."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256))
+
+
+def released_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """Repaired rows released from the feed's quarantine, each with the digest of the row it was (``ORIGINAL``)."""
+    schema = T.StructType([*flagged_schema(FEEDS[name]), T.StructField(ORIGINAL, T.BinaryType())])
+    return read_stored(spark, layout.released(FEEDS[name]), schema)
+
+
 def valid_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    return bronze.valid(flagged_table(spark, layout, name))
+    """The published valid rows, released ones included."""
+    rows = bronze.valid(flagged_table(spark, layout, name))
+    if not is_stored(spark, layout.released(FEEDS[name])):
+        return rows
+    return rows.unionByName(released_table(spark, layout, name).drop(ORIGINAL))
 
 
 def quarantined_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    return bronze.quarantined(flagged_table(spark, layout, name))
+    """The published quarantined rows, without those that were released."""
+    rows = bronze.quarantined(flagged_table(spark, layout, name))
+    if not is_stored(spark, layout.released(FEEDS[name])):
+        return rows
+    gone = released_table(spark, layout, name).select(ORIGINAL).distinct()
+    return rows.withColumn(ORIGINAL, row_digest(rows)).join(gone, ORIGINAL, "left_anti").drop(ORIGINAL)
 
 
 def run(spark: SparkSession, sources: Mapping[str, LandingSource], layout: Layout) -> None:

@@ -52,6 +52,10 @@ class Layout:
     def flagged(self, feed: Feed) -> str:
         return self.table(f"{feed.dataset}_flagged")
 
+    def released(self, feed: Feed) -> str:
+        """Repaired events that left the feed's quarantine."""
+        return self.table(f"{feed.dataset}_released")
+
     def pin_buckets(self, spark: SparkSession) -> None:
         """Records the bucket count on first use and refuses a different one later."""
         path = f"{self.root}/settings/buckets"

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from strata.operators import quality
 from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout, flagged_schema
+from strata.plans.replay import replay_quarantined_tiers
 from strata.retail import bronze
 from strata.retail.contracts import SILVER_PRODUCTS
 from strata.retail.feeds import FEEDS, export_source
@@ -188,6 +189,13 @@ def transformation_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def quarantine_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored customer history after events with a badly written loyalty tier were repaired and released."""
+    layout, _ = _stored(spark, landing_dir, ["customers_cdc"], {"silver_customers"}, "quarantine_replay")
+    replay_quarantined_tiers(spark, layout)
+    return transformation.stored_silver(spark, layout, ["silver_customers"])["silver_customers"]
+
+
 # --- stored silver and gold tables ----------------------------------------------------------
 
 def _stored(spark: SparkSession, landing_dir: str, feeds: list[str], tables: set[str], label: str):

@@ -106,19 +106,24 @@ def _watch(layout: Layout, table: str, as_of: dt.date):
     return lambda handler: measured(handler, rules, table, layout.table(SILVER_METRICS)) if rules else handler
 
 
+def merge_handler(spark: SparkSession, layout: Layout, table: str) -> KeyedMerge:
+    """What takes a batch of changes into a merged table."""
+    _, key, sequence, merge, compact = _merge_sources(spark, layout)[table]
+    return KeyedMerge(
+        target=layout.table(table), log=layout.log(table), keys=[key], merge=merge, compact=compact,
+        buckets=layout.buckets, rejects=layout.table(f"scd_rejects/{table}"), unorderable=_rejected(table, key, sequence),
+    )
+
+
 def merge_streams(spark: SparkSession, layout: Layout, as_of: dt.date, tables=None):
     """Starts the merge streams (all four, or the named subset); returns the running queries."""
     layout.pin_buckets(spark)
-    queries = []
-    for table, (source, key, sequence, merge, compact) in _merge_sources(spark, layout).items():
-        if tables is not None and table not in tables:
-            continue
-        handler = KeyedMerge(
-            target=layout.table(table), log=layout.log(table), keys=[key], merge=merge, compact=compact,
-            buckets=layout.buckets, rejects=layout.table(f"scd_rejects/{table}"), unorderable=_rejected(table, key, sequence),
+    return [
+        start_batches(
+            changed[0](), _watch(layout, table, as_of)(merge_handler(spark, layout, table)), layout.checkpoint(table), name=table,
         )
-        queries.append(start_batches(source(), _watch(layout, table, as_of)(handler), layout.checkpoint(table), name=table))
-    return queries
+        for table, changed in _merge_sources(spark, layout).items() if tables is None or table in tables
+    ]
 
 
 def log_streams(spark: SparkSession, layout: Layout, as_of: dt.date, tables=None):

@@ -84,10 +84,8 @@ def _reader(reader, source: LandingSource, schema: T.StructType):
         reader = reader.option("mode", "PERMISSIVE")
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
-    if not source.carries_lineage:
-        # Landing folders nest files by day: orders/2026-08-14/orders-000.csv.
-        reader = reader.option("recursiveFileLookup", True)
-    return reader
+    # Landing folders nest files by day: orders/2026-08-14/orders-000.csv.
+    return reader.option("recursiveFileLookup", True)
 
 
 def _data_column(f: T.StructField, source: LandingSource):
@@ -135,6 +133,27 @@ def read_landed(
     return _with_file_lineage(reader.load(source.path), source, schema)
 
 
+def unpack_landings(spark: SparkSession, export: LandingSource, schema: T.StructType, folder: str) -> LandingSource:
+    """Writes each landing of a consolidated export as a file of its own, to be streamed one at a time in landing order.
+
+    A stream takes files by their modification time, so every file is given the time of its landing; landings of the same
+    time follow each other by name. The file system must keep such times, as HDFS and local disks do and object
+    stores do not.
+    """
+    rows = _reader(spark.read, export, schema).load(export.path)
+    # One landing is written by one task, however few tasks there are.
+    rows.withColumn("_landing", F.col(LINEAGE_FILE)).repartition("_landing").write.partitionBy("_landing").parquet(folder)
+    written = LandingSource(folder, "parquet", carries_lineage=True, max_files_per_trigger=1)
+    files = _reader(spark.read, written, schema).load(folder).groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.unix_millis(F.min(LINEAGE_LANDED)).alias("landed"), F.first(LINEAGE_FILE).alias("name"))
+    last = 0
+    for file in sorted(files.collect(), key=lambda f: (f.landed, f.name)):  # one small row per landing
+        last = max(last + 1, file.landed)
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file.path))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).setTimes(path, last, -1)
+    return written
+
+
 def with_ingest_time(df: DataFrame) -> DataFrame:
     """Adds ``_ingested_at``; on a stream it is the micro-batch's start time."""
     return df.withColumn("_ingested_at", F.current_timestamp())

@@ -92,6 +92,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a replaced table was ever stored at ``path``."""
+    return _current(spark, path) is not None
+
+
 def read_table(spark: SparkSession, path: str, parts: Collection[int] | None = None) -> DataFrame:
     """A replaced table as last stored, or only some parts of it."""
     state = _current(spark, path)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 
-import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import ingestion
 from strata.plans.layout import Layout
-from strata.retail.feeds import FEEDS, folder_source
-from strata.sources.landing import read_landed
+from strata.retail.feeds import FEEDS, export_source, folder_source
+from strata.sources.landing import read_landed, unpack_landings
+from strata.streaming.streams import await_all, start_batches
 
 # A made-up catalog file for the test: quoted commas, doubled quotes, a quoted line break,
 # an unparsable number and a missing key.
@@ -135,3 +136,19 @@ def test_csv_lines_are_split_across_tasks_by_default(spark, scratch):
         assert df.count() == 20000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_unpacked_landings_are_admitted_one_by_one_in_order(spark, data_dir, scratch):
+    feed = FEEDS["products"]
+    source = unpack_landings(spark, export_source(f"{data_dir}/sf0.001", feed), feed.schema, f"{scratch}/landing")
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/products.parquet")
+    landed = rows.groupBy("file_name").agg(F.min("landed_at").alias("at")).orderBy("at", "file_name")
+    seen = []
+
+    def note(batch, batch_id):
+        seen.append([r[0] for r in batch.select("_source_file").distinct().collect()])
+
+    for _ in range(2):  # a restart admits nothing twice
+        await_all([start_batches(read_landed(spark, source, feed.schema, stream=True), note, f"{scratch}/checkpoint")])
+    assert seen == [[r.file_name] for r in landed.collect()]
+    assert read_landed(spark, source, feed.schema).count() == rows.count()
