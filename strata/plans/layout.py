@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from strata.operators.quality import FLAG
 from strata.retail.feeds import Feed
+from strata.sources.tables import exists
 
 LINEAGE_FIELDS = [
     T.StructField("_source_file", T.StringType()),
@@ -59,12 +59,7 @@ class Layout:
     def pin_buckets(self, spark: SparkSession) -> None:
         """Records the bucket count on first use and refuses a different one later."""
         path = f"{self.root}/settings/buckets"
-        try:
-            stored = spark.read.schema("buckets INT").json(path).first()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            stored = None  # first run: nothing recorded yet
+        stored = spark.read.schema("buckets INT").json(path).first() if exists(spark, path) else None
         if stored is None:
             spark.createDataFrame([(self.buckets,)], "buckets INT").coalesce(1).write.mode(
                 "overwrite"

@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,11 @@ def _file(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    found, files = _file(spark, path)
+    return files.exists(found)
+
+
 def _current(spark: SparkSession, path: str) -> dict | None:
     """What the pointer says: ``schema``, and per part the place in use (null: no rows). None if nothing was ever stored."""
     pointer, files = _file(spark, f"{path}/{_POINTER}")
@@ -124,18 +128,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | str, part
     state = _current(spark, path)
     if state is not None:
         return _rows(spark, path, state, schema, parts)
-    if _begun(spark, path):
-        return spark.createDataFrame([], schema)
-    try:
-        # Partition columns outside the declared schema are storage detail.
-        return spark.read.schema(schema).parquet(path).select(*[f"`{name}`" for name in schema.names])
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not exists(spark, path) or exists(spark, f"{path}/_data"):  # never written, or begun but never finished
         return spark.createDataFrame([], schema)
-
-
-def _begun(spark: SparkSession, path: str) -> bool:
-    """Whether a first version was begun here, but never finished."""
-    data, files = _file(spark, f"{path}/_data")
-    return files.exists(data)
+    # Partition columns outside the declared schema are storage detail.
+    return spark.read.schema(schema).parquet(path).select(*[f"`{name}`" for name in schema.names])

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.tables import PART, read_stored, replace_parts
+from strata.sources.tables import PART, is_stored, read_stored, replace_parts
 
 
 @dataclass
@@ -61,8 +61,11 @@ class KeyedMerge:
         logged = read_stored(spark, self.log, batch.schema, touched).unionByName(rows)
         replace_parts(self._bucketed(self.compact(logged)), self.log, touched)
 
+        history = read_stored(spark, self.log, batch.schema, touched)
+        if not is_stored(spark, self.target):
+            replace_parts(self._bucketed(self.merge(history)), self.target, touched)
+            return
         changed = rows.select(*self.keys).distinct()
-        history = read_stored(spark, self.log, batch.schema, touched).join(changed, list(self.keys), "left_semi")
-        merged = self.merge(history.select(*batch.columns))
+        merged = self.merge(history.join(changed, list(self.keys), "left_semi").select(*batch.columns))
         others = read_stored(spark, self.target, merged.schema, touched).join(changed, list(self.keys), "left_anti")
         replace_parts(self._bucketed(merged.unionByName(others)), self.target, touched)
