@@ -22,8 +22,8 @@ from strata.llm.memo import Memo
 BLANK = "▁"
 #: What a character outside the vocabulary costs below the lowest score.
 UNKNOWN_PENALTY = 10.0
-#: Words are split apart, each with the blank before it.
-WORD = re.compile(f"{BLANK}[^{BLANK}]*|[^{BLANK}]+")
+#: Pieces have blanks at their start only, so words are counted apart, each with all blanks before it.
+WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:

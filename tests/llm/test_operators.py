@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer
 
 from strata.llm import (
     decontamination, exact_dedup, language_id, passages, piece_codec, quality, sharding, shingle_join,
@@ -217,13 +217,33 @@ def test_pieces_equal_the_library(docs, texts):
         assert (r.n_pieces, r.decoded) == (len(r.piece_ids), model.decode(r.piece_ids))
 
 
-def test_piece_counts_equal_the_library(docs, texts):
+def plain_count(text: str, scores: dict[str, float], unknown: float) -> int:
+    """Pieces of the best split of a whole text, found without cutting it into words."""
+    text = "▁" + text.replace(" ", "▁") if text else ""
+    longest = max(map(len, scores))
+    best = [(0.0, 0)]
+    for end in range(1, len(text) + 1):
+        found = None
+        for start in range(max(0, end - longest), end):
+            if text[start:end] in scores:
+                total = best[start][0] + scores[text[start:end]], best[start][1] + 1
+                if found is None or total[0] > found[0] + 1e-9:
+                    found = total
+        if text[end - 1] not in scores and (found is None or best[end - 1][0] + unknown > found[0]):
+            found = best[end - 1][0] + unknown, best[end - 1][1] + len(text[end - 1].encode())
+        best.append(found)
+    return best[-1][1]
+
+
+def test_piece_counts_equal_those_of_whole_texts(spark, docs, texts):
     vocabulary = token_count.read_vocabulary(model_path("piece_bpe_32k.model"))
-    unigram = Tokenizer(models.Unigram([("<unk>", -1e9), *vocabulary, *((f"<0x{b:02X}>", -1e9) for b in range(256))], 0, True))
-    unigram.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always")
-    for r in token_count.count_tokens(docs, vocabulary).collect():
-        if not texts[r.doc_id].startswith(" "):
-            assert r.n_tokens == len(unigram.encode(texts[r.doc_id]).ids)
+    scores = dict(vocabulary)
+    indented = ["x       y", "    if a:\n        return  b", "   ", " a", "a  ", "▁ ▁"]  # made-up code and stray blanks
+    more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(indented)], "doc_id long, text string")
+    texts = texts | {1000 + i: t for i, t in enumerate(indented)}
+    unknown = min(scores.values()) - token_count.UNKNOWN_PENALTY
+    for r in token_count.count_tokens(docs.select("doc_id", "text").union(more), vocabulary).collect():
+        assert r.n_tokens == plain_count(texts[r.doc_id], scores, unknown), texts[r.doc_id][:80]
 
 
 def test_words_share_stems_only_where_ids_stay_the_same():
