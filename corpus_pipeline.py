@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; it works on
 rows that the stage before it kept.  All but the last keep the columns of
 ``documents``.  ``run`` applies them in order and stores each result, so a lost
 executor costs at most one stage.
+
+A NULL text is judged like an empty one by every stage, repeated rows are judged
+alike, texts of any length are read whole, and an empty table passes through.  ``documents`` may have further columns.
 """
 
 from __future__ import annotations
@@ -18,20 +21,20 @@ from strata.session import new_run_dir
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that the quality classifier rejects."""
+    """Remove documents that the quality classifier rejects. Without any label all stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return quality.score_quality(docs, labels).filter("predicted = 1").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text keep the one with the largest id."""
-    gone = exact_dedup.mark_copies(docs).filter("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (exact_dedup.text_digest(docs["text"]) == F.col("_digest"))
-    return docs.join(gone, same, "left_anti")
+    """Of documents with the same text keep the one with the largest id; one without an id stays only if no copy has one."""
+    gone = exact_dedup.mark_copies(docs).filter("NOT kept").alias("gone")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("gone.doc_id")) & (exact_dedup.text_digest(F.col("docs.text")) == F.col("gone.digest"))
+    return docs.alias("docs").join(gone, same, "left_anti")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with nearly the same shingles keep the one with the smallest id."""
+    """Of each group of documents with nearly the same shingles keep the one with the smallest id. Texts without words are in no group."""
     gone = shingle_join.group_similar(docs).filter("component_id != doc_id").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 

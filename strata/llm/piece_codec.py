@@ -207,20 +207,20 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", with
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.from_file(model_path))
     kinds = {"piece_ids": "array<int>", "n_pieces": "bigint", "ids_sha256": "string", "decoded": "string"}
     added = [c for c in kinds if with_ids or c != "piece_ids"]
-    rows = docs.withColumns({c: F.lit(None).cast(kinds[c]) for c in added} | {"_text": F.col(text_col).cast("string")})
+    rows = docs.withColumns({c: F.lit(None).cast(kinds[c]) for c in added})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec_of(vocabulary)
         for whole in batches:
             for start in range(0, len(whole), ROWS):
-                yield _encoded(whole.slice(start, ROWS), codec, added)
+                yield _encoded(whole.slice(start, ROWS), text_col, codec, added)
 
-    return rows.mapInArrow(encode, rows.drop("_text").schema)
+    return rows.mapInArrow(encode, rows.schema)
 
 
-def _encoded(batch: pa.RecordBatch, codec: Codec, added: list[str]) -> pa.RecordBatch:
+def _encoded(batch: pa.RecordBatch, text_col: str, codec: Codec, added: list[str]) -> pa.RecordBatch:
     found: dict[str, list] = {c: [] for c in ("piece_ids", "n_pieces", "ids_sha256", "decoded")}
-    for text in batch["_text"].to_pylist():
+    for text in batch[text_col].cast(pa.string()).to_pylist():
         ids, decoded = codec.round_trip(text or "")
         if "piece_ids" in added:
             found["piece_ids"].append(np.array(ids.split(","), np.int32) if ids else [])
@@ -231,4 +231,4 @@ def _encoded(batch: pa.RecordBatch, codec: Codec, added: list[str]) -> pa.Record
         at = batch.schema.get_field_index(c)
         field = batch.schema.field(at)
         batch = batch.set_column(at, field, pa.array(found[c], field.type))
-    return batch.drop_columns(["_text"])
+    return batch
