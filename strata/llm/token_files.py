@@ -10,23 +10,26 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.memo import Memo
-
 #: A block is closed once it has this many ids. Longer documents get a block of their own.
 BLOCK_IDS = 1_000_000
 #: Parts per shuffle partition into which documents are sorted.
 FILES = 2
-#: Stems that are encoded as one text. Longer texts take the tokenizer more time a word.
-GROUP = 20
+#: Texts are encoded together until they have this many bytes.
+TOGETHER = 8_000_000
+#: Bytes that a worker's known words may take, and what an entry takes besides its word and ids.
+MEMORY, ENTRY_BYTES = 250_000_000, 170
 #: A stem of ASCII and Latin letters up to U+024F that ends in a letter or digit, and punctuation after it. No character
 #: of these combines with another. Left out are "<", which opens special tokens, and a last U+0130, whose small form ends in a mark.
 PLAIN_WORD = re.compile(
@@ -96,57 +99,48 @@ class WordEncoder:
     """Encodes whole texts word by word; right for tokenizers that never join what white space separates.
 
     Words that differ only in capitals and closing punctuation share their stem's ids if ``folds`` finds that
-    the tokenizer lower-cases and splits punctuation off.
+    the tokenizer lower-cases and splits punctuation off. Known words take up to about ``MEMORY`` bytes.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words, self.stems = Memo(self._word), Memo(self._word)
-        self.separator = next(
-            (str(t) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and not t.normalized), None
-        )
-        self.folds = self.separator is not None and _folds(self.tokenizer)
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word(self, word: bytes) -> bytes:
-        return self._ids([word.decode()])[0].tobytes()
-
-    def _learn_stems(self, stems: set[bytes]) -> None:
-        """Encode many new stems in few calls, with a special token between them."""
-        new = [s for s in stems if s not in self.stems and b"<" not in s]
-        if len(self.stems) + len(new) > self.stems.most:
-            self.stems.clear()
-            new = [s for s in stems if b"<" not in s]
-        groups = [new[i:i + GROUP] for i in range(0, len(new), GROUP)]
-        end = self.tokenizer.token_to_id(self.separator)
-        for some, ids in zip(groups, self._ids([self.separator.join([s.decode() for s in g]) for g in groups]), strict=True):
-            ends = np.flatnonzero(ids == end).tolist()
-            if len(ends) != len(some) - 1:
-                raise ValueError("the tokenizer does not keep its special tokens apart")
-            raw = ids.tobytes()
-            for stem, a, b in zip(some, [0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True):
-                self.stems[stem] = raw[4 * a:4 * b]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode new words."""
-        if len(self.words) + len(words) > self.words.most:
-            self.words.clear()
-        parts = [(w, *(split_word(w) if self.folds else (w, b""))) for w in words]
-        self._learn_stems({p for _, *pair in parts for p in pair if p})
-        for word, stem, tail in parts:
-            self.words[word] = self.stems[stem] + self.stems[tail] if tail else self.stems[stem]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        words = text.encode("utf-8", "replace").split()
-        found = list(map(self.words.get, words))
+        self.folds = _folds(self.tokenizer)
+        self.known: dict[bytes, bytes] = {b"": b""}
+        self.size = 0
+
+    def _keep(self, words: list[bytes], ids: list[bytes]) -> None:
+        self.known.update(zip(words, ids, strict=True))
+        self.size += ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words, all in one call."""
+        if self.size > MEMORY:
+            self.known, self.size = {b"": b""}, 0
+        parts = list(map(split_word, words)) if self.folds else [(w, b"") for w in words]
+        known = self.known
+        new = [p for p in set(chain.from_iterable(parts)) if p not in known]
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        self._keep(new, [array("I", e.ids).tobytes() for e in found])
+        composed = [(w, known[stem] + known[tail]) for w, (stem, tail) in zip(words, parts, strict=True) if w not in known]
+        self._keep([w for w, _ in composed], [ids for _, ids in composed])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers. Each distinct word is looked up once."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = pc.dictionary_encode(split.flatten())
+        words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, words))
         if None in found:
-            if self.separator:
-                self.learn({w for w, ids in zip(words, found, strict=True) if ids is None})
-            found = [self.words[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
-        return b"".join(found)
+            self.learn([w for w, ids in zip(words, found, strict=True) if ids is None])
+            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, places = np.cumsum(lengths) - lengths, coded.indices.to_numpy()
+        sizes = lengths[places]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        at = np.repeat(starts[places] - ends[:-1], sizes) + np.arange(ends[-1])
+        raw = np.frombuffer(b"".join(found), "<u4")[at].tobytes()
+        bounds = 4 * ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))]
+        return [raw[a:b] for a, b in pairwise(bounds.tolist())]
 
 
 _LOADED: dict[str, object] = {}
@@ -159,6 +153,17 @@ def _encoder_of(tokenizer: object) -> WordEncoder:
     return _LOADED["encoder"]
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``TOGETHER`` bytes of text, or of one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -188,13 +193,14 @@ def write_tokens(
             return pa.record_batch([pa.array([c], f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                doc_ids.append(doc_id)
-                texts.append(encoder.encode(text or "") + end)
-                size += len(texts[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield close()
-                    doc_ids, texts, size, block = [], [], 0, block + 1
+            for some in _portions(batch):
+                for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].fill_null("")), strict=True):
+                    doc_ids.append(doc_id)
+                    texts.append(ids + end)
+                    size += len(texts[-1]) // 4
+                    if size >= BLOCK_IDS:
+                        yield close()
+                        doc_ids, texts, size, block = [], [], 0, block + 1
         if doc_ids:
             yield close()
 

@@ -254,8 +254,8 @@ def test_words_share_stems_only_where_ids_stay_the_same():
     words = [p + chr(c) + q for c in range(0x21, 0x250) for p in ("", "a", "'") for q in (".", "'s", "!'", "-b")]
     words += ["T\u0308.", "H\u0331,", "\u212a.", "\u03a3\u03a3.", "<|endoftext|>.", "DON'T'", "a<|startoftext|>b.", "\x85.", "\u20ac."]
     tokenizer = Tokenizer.from_file(path)
-    for word in words:
-        assert encoder.encode(word) == b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(word, add_special_tokens=False).ids), word
+    for word, found in zip(words, encoder.encode(pa.array(words)), strict=True):
+        assert found == b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(word, add_special_tokens=False).ids), word
 
 
 def test_token_files_come_back(spark, docs, texts, scratch):
