@@ -1,10 +1,14 @@
-"""Exact duplicates, found in a minimal perfect hash over known digests.
+"""Exact duplicates, found in a minimal perfect hash over the digests of known texts.
 
 A catalogue holds one entry per known digest: the document that wins among its
-copies and how many copies there are.  The catalogue is dealt into buckets by
+copies and how many copies there are.  It is dealt into buckets by
 digest; each bucket is a minimal perfect hash whose slots hold the full digest
-and the winner.  A document is looked up by hashing its digest to a slot and
-comparing all bytes, so a digest that is not in the catalogue never matches.
+and the winner.  Other documents are looked up by hashing their digest to a slot and
+comparing all bytes, so a digest that is not in the catalogue never matches.  A
+match is a repeat and goes; documents without a match are grouped among themselves.
+
+Of equal texts the largest id stays.  Inside one table the half with the larger ids is therefore
+the catalogue: whatever the other half repeats of it has already lost.
 """
 
 from __future__ import annotations
@@ -15,14 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import mix
+from strata.session import new_run_dir
 
 DIGEST_BYTES = 32
 #: Bits per key still unplaced, at each level of the hash.
 LOAD = 2
-#: Each bucket's documents are looked up in this many separate tasks, so that all copies of one text never meet in one.
-PARTS = 16
+#: About this many known digests share a bucket, whatever their total.
+BUCKET_DIGESTS = 100_000
 
-INDEX_SCHEMA = "bucket int, part int, levels array<bigint>, bits binary, digests binary, winners binary, sizes binary"
+GROUP_TYPE = "digest binary, keep_id bigint, group_size bigint"
+INDEX_TYPE = "bucket int, levels array<bigint>, bits binary, digests binary, winners array<bigint>, sizes array<bigint>"
 
 
 class PerfectHash:
@@ -79,97 +85,93 @@ def _bucket(digest: Column, buckets: int) -> Column:
 
 
 def _keys(digests: pa.ChunkedArray) -> np.ndarray:
-    joined = b"".join(digests.to_pylist())
+    joined = b"".join(digests.to_numpy().tolist())
     return np.frombuffer(joined, np.uint64).reshape(-1, DIGEST_BYTES // 8)
 
 
+def group_digests(rows: DataFrame) -> DataFrame:
+    """One row per distinct digest: the largest ``doc_id`` and the number of rows."""
+    return rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+
+
 def build_index(catalogue: DataFrame, buckets: int) -> DataFrame:
-    """Perfect hashes over ``catalogue`` (distinct ``digest``, ``keep_id``, ``group_size``), a row per bucket and part."""
+    """Perfect hashes over ``catalogue`` (distinct ``digest``, ``keep_id``, ``group_size``), a row per bucket."""
     schema = pa.schema([
         ("bucket", pa.int32()), ("levels", pa.list_(pa.int64())), ("bits", pa.binary()),
-        ("digests", pa.binary()), ("winners", pa.binary()), ("sizes", pa.binary()),
+        ("digests", pa.binary()), ("winners", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
     ])
 
     def build(table: pa.Table) -> pa.Table:
         keys = _keys(table["digest"])
         found = PerfectHash.build(keys)
         order = np.argsort(found.slots(keys))
+        slots = table.take(pa.array(order))
         return pa.table([
             table["bucket"][:1], [found.levels.tolist()], [np.packbits(found.bits.astype(np.uint8)).tobytes()],
-            [keys[order].tobytes()],
-            [table["keep_id"].to_numpy()[order].astype(np.int64).tobytes()],
-            [table["group_size"].to_numpy()[order].astype(np.int64).tobytes()],
+            [keys[order].tobytes()], [slots["keep_id"].to_pylist()], [slots["group_size"].to_pylist()],
         ], schema=schema)
 
-    built = (
-        catalogue.select(_bucket(F.col("digest"), buckets).alias("bucket"), "digest", "keep_id", "group_size")
-        .groupBy("bucket")
-        .applyInArrow(build, INDEX_SCHEMA.replace("part int, ", ""))
-    )
-    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
-    return built.select("bucket", parts.alias("part"), "levels", "bits", "digests", "winners", "sizes")
+    keyed = catalogue.select(_bucket(F.col("digest"), buckets).alias("bucket"), "digest", "keep_id", "group_size")
+    return keyed.groupBy("bucket").applyInArrow(build, INDEX_TYPE)
 
 
-def look_up(rows: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
-    """``rows`` (``doc_id`` bigint, ``digest``) with the catalogue's ``keep_id`` and ``group_size``, NULL for a new digest."""
-    schema = pa.schema([
-        ("doc_id", pa.int64()), ("digest", pa.binary()), ("keep_id", pa.int64()), ("group_size", pa.int64()),
-    ])
+def match_groups(groups: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
+    """The catalogue behind ``index`` brought up to date with ``groups``, other documents grouped by ``digest``.
+
+    A group whose digest is in the catalogue adds its size there and the winner stays. Any other is returned as it is, with ``known`` false.
+    """
+    schema = pa.schema([("digest", pa.binary()), ("keep_id", pa.int64()), ("group_size", pa.int64()), ("known", pa.bool_())])
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
-        n = len(left)
-        if not n:
-            return schema.empty_table()
-        known = np.zeros(n, bool)
-        winners = sizes = np.zeros(n, np.int64)
+        known, slots = np.zeros(len(left), bool), schema.empty_table()
         if len(right):
-            (slot,) = right.to_pylist()
-            digests = np.frombuffer(slot["digests"], np.uint64).reshape(-1, DIGEST_BYTES // 8)
-            levels = np.array(slot["levels"], np.int64)
-            bits = np.unpackbits(np.frombuffer(slot["bits"], np.uint8), count=int(levels.sum()))
-            keys = _keys(left["digest"])
-            at = PerfectHash(levels, bits.astype(np.int64)).slots(keys)
-            known = (at >= 0) & (digests[at] == keys).all(axis=1)
-            winners = np.frombuffer(slot["winners"], np.int64)[at]
-            sizes = np.frombuffer(slot["sizes"], np.int64)[at]
-        return pa.table([
-            left["doc_id"], left["digest"].cast(pa.binary()),
-            pa.array(winners, pa.int64(), mask=~known), pa.array(sizes, pa.int64(), mask=~known),
-        ], schema=schema)
-
-    keyed = rows.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "digest", _bucket(F.col("digest"), buckets).alias("bucket"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part"),
-    )
-    return keyed.groupBy("bucket", "part").cogroup(index.groupBy("bucket", "part")).applyInArrow(
-        match, "doc_id bigint, digest binary, keep_id bigint, group_size bigint"
-    )
-
-
-def group_digests(rows: DataFrame) -> DataFrame:
-    """One row per distinct digest: the largest ``doc_id`` and the number of rows."""
-    return rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-
-
-def _buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            row = right.slice(0, 1)
+            digests = row["digests"][0].as_py()
+            winners, sizes = (row[c].combine_chunks().flatten() for c in ("winners", "sizes"))
+            sizes = sizes.to_numpy().copy()
+            if len(left):
+                levels = row["levels"].combine_chunks().flatten().to_numpy()
+                bits = np.unpackbits(np.frombuffer(row["bits"][0].as_py(), np.uint8), count=int(levels.sum()))
+                keys, held = _keys(left["digest"]), np.frombuffer(digests, np.uint64).reshape(-1, DIGEST_BYTES // 8)
+                at = PerfectHash(levels, bits.astype(np.int64)).slots(keys)
+                known = (at >= 0) & (held[at] == keys).all(axis=1)
+                sizes[at[known]] += left["group_size"].to_numpy()[known]
+            whole = pa.FixedSizeBinaryArray.from_buffers(pa.binary(DIGEST_BYTES), len(sizes), [None, pa.py_buffer(digests)])
+            slots = pa.table([whole.cast(pa.binary()), winners, sizes, np.ones(len(sizes), bool)], schema=schema)
+        new = left.filter(pa.array(~known)).select(["digest", "keep_id", "group_size"])
+        return pa.concat_tables([slots, new.append_column("known", pa.array(np.zeros(len(new), bool))).cast(schema)])
+
+    keyed = groups.select(_bucket(F.col("digest"), buckets).alias("bucket"), "digest", "keep_id", "group_size")
+    return keyed.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(match, f"{GROUP_TYPE}, known boolean")
+
+
+def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row with its digest, the document that stays, the number of copies and whether it is the one kept.
 
-    The catalogue covers every digest that occurs more than once in ``docs``; a
-    digest outside it has a single row, which stays. NULL text counts as empty.
+    NULL text counts as empty; texts of any length are digested whole.
     Of equal texts the largest id stays; a row without an id stays only if no copy has one. Rows
     that repeat the winning id are all marked kept: they are one document.
     An empty table gives no rows. Other columns are left out.
+
+    The digests and the groups of several rows are stored under the checkpoint folder. Copies are counted before they are
+    shuffled, and the last join reads both sides from storage, so Spark can split a text that very many rows share.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
-    buckets = _buckets(docs)
-    repeated = group_digests(rows).filter("group_size > 1")
-    found = look_up(rows, build_index(repeated, buckets), buckets)
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "copies")
+    _digests(docs, id_col, text_col).write.parquet(f"{path}/rows")
+    rows = spark.read.schema("doc_id bigint, digest binary").parquet(f"{path}/rows")
+    n, middle = rows.agg(F.count("*"), F.percentile_approx("doc_id", 0.5)).first()
+    newer = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    buckets = n // 2 // BUCKET_DIGESTS + 1
+    index = build_index(group_digests(rows.filter(newer)), buckets)
+    groups = match_groups(group_digests(rows.filter(~newer)), index, buckets)
+    groups.filter("group_size > 1").drop("known").write.parquet(f"{path}/groups")
+    repeated = spark.read.schema(GROUP_TYPE).parquet(f"{path}/groups")
     alone = F.col("group_size").isNull()
-    return found.select(
+    return rows.join(repeated, "digest", "left").select(
         "doc_id", "digest",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -179,10 +181,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_known(docs: DataFrame, history: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ids of a new delivery that repeat neither ``history`` nor each other.
 
-    ``history`` is a catalogue as ``group_digests`` makes it. New texts are
+    ``history`` is a catalogue as ``group_digests`` makes it; it is counted first. New texts are
     grouped among themselves and the largest id of each group is returned.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
-    buckets = _buckets(docs)
-    new = look_up(rows, build_index(history, buckets), buckets).filter("group_size IS NULL")
-    return group_digests(new.select("doc_id", "digest")).select(F.col("keep_id").alias("doc_id"), "digest", "group_size")
+    buckets = history.count() // BUCKET_DIGESTS + 1
+    found = match_groups(group_digests(_digests(docs, id_col, text_col)), build_index(history, buckets), buckets)
+    return found.filter("NOT known").select(F.col("keep_id").alias("doc_id"), "digest", "group_size")

@@ -1,7 +1,7 @@
 """Contiguous shards of near-equal byte size.
 
-Rows are put in one fixed order, by a hash of their text and then by id, so
-equal texts lie side by side.  The order is dealt into a few thousand ranges.
+Rows are put in one fixed order, by the range of their text's hash and then by parts that their id
+decides, so many copies of one text never fill a single task.  That makes a few thousand ranges; equal texts lie near each other.
 Each range is totalled where the data lie; a prefix sum over those totals gives
 every range its global byte offset, and a running sum inside the range gives
 every row its own.  A row goes to the shard in whose equal slice of all bytes

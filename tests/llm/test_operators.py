@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -77,6 +78,21 @@ def test_exact_copies_keep_the_largest_id(docs, texts):
         assert (r.keep_id, r.group_size, r.kept) == (max(same), len(same), r.doc_id == max(same))
 
 
+def test_copies_in_many_buckets_and_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 20)
+    draw = random.Random(8)
+    big = 1 << 60  # ids beyond what a float can hold
+    rows = [(big + i if i % 9 else None, draw.choice(["hot", f"text {draw.randrange(150)}", f"only {i}"])) for i in range(600)]
+    rows += [(big + 5, "hot"), (big + 599, "hot"), (None, "no id"), (None, "no id")]
+    groups: dict[str, list] = {}
+    for i, text in rows:
+        groups.setdefault(hashlib.sha256(text.encode()).hexdigest(), []).append(i)
+    winners = {d: max((i for i in g if i is not None), default=None) for d, g in groups.items()}
+    want = sorted((d, i or 0, winners[d] or 0, len(g), i == winners[d]) for d, g in groups.items() for i in g)
+    found = exact_dedup.mark_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert sorted((r.digest.hex(), r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in found) == want
+
+
 def test_new_delivery_is_held_against_history(spark, docs):
     history = exact_dedup.group_digests(docs.select("doc_id", exact_dedup.text_digest(docs.text).alias("digest")))
     new = spark.createDataFrame([(900, "one"), (901, "new"), (902, "new"), (903, None)], "doc_id long, text string")
