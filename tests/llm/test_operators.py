@@ -274,6 +274,22 @@ def test_words_share_stems_only_where_ids_stay_the_same():
         assert found == b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(word, add_special_tokens=False).ids), word
 
 
+def test_a_full_memory_changes_no_ids(texts, monkeypatch):
+    monkeypatch.setattr(token_files, "MEMORY", 2000)
+    monkeypatch.setattr(token_files, "TOGETHER", 500)
+    path = model_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    batch = pa.record_batch([pa.array([*texts.values(), None, ""])], ["text"])
+    portions = list(token_files._portions(batch))
+    assert len(portions) > 10 and pa.Table.from_batches(portions) == pa.Table.from_batches([batch])
+    found = [ids for some in portions for ids in encoder.encode(some["text"].fill_null(""))]
+    tokenizer = Tokenizer.from_file(path)
+    assert found == [
+        np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in batch["text"].to_pylist()
+    ]
+
+
 def test_token_files_come_back(spark, docs, texts, scratch):
     path = model_path("word_bpe_49k.json")
     token_files.write_tokens(docs, f"{scratch}/ids", path, 1)
