@@ -140,3 +140,22 @@ def test_as_of_takes_the_version_valid_at_the_instant(spark):
     assert at(19) == [("a", "bronze")]
     assert at(20) == [("a", "gold")]
     assert at(30) == [("a", "gold"), ("b", "silver")]
+
+
+def test_latest_row_per_key_wins_whole(spark):
+    later = T0 + dt.timedelta(hours=1)
+    rows = [
+        ("a", 20, None, "gold", "ZA", T0, "f1"),
+        ("a", 10, "Ann", "bronze", "DE", later, "f9"),  # lands late with a lower sequence
+        ("b", 5, "first", None, None, T0, "f1"),
+        ("b", 5, "same file time, later file", None, None, T0, "f2"),
+        ("c", 5, "later landing", None, None, later, "f1"),
+        ("c", 5, "earlier landing", None, None, T0, "f2"),
+        (None, 1, "no key", None, None, T0, "f1"),
+        ("d", None, "no sequence", None, None, T0, "f1"),
+    ]
+    columns = ["k", "seq", "name", "tier", "country"]
+    found = changes.latest_per_key(frame(spark, rows + rows[:3]), ["k"], ["seq"], columns)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", 20, None, "gold", "ZA"), ("b", 5, "same file time, later file", None, None), ("c", 5, "later landing", None, None)
+    }
