@@ -54,3 +54,19 @@ def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score_toxicity(docs, none).collect()} == {0.0}
     assert toxicity.score_toxicity(docs.limit(0), none).collect() == []
+
+
+def test_every_labelled_text_teaches(spark):
+    """Invented insults that are each in nine of 12,000 labelled texts."""
+    draw = random.Random(5)
+    docs, labels = [], []
+    for i in range(13_000):
+        words = [f"w{draw.randint(0, 200)}" for _ in range(draw.randint(4, 9))]
+        if toxic := i % 11 == 0:
+            words[draw.randrange(len(words))] = f"vil{i // 11 % 120}"
+        docs.append((i, " ".join(words), "aa", "r", 0.0))
+        labels.append((i, int(toxic)))
+    found = toxicity.score_toxicity(spark.createDataFrame(docs, KIND), spark.createDataFrame(labels[:12_000], "doc_id long, toxic int"))
+    told = {r.doc_id: r.predicted for r in found.filter("row.doc_id >= 12000").select("row.doc_id", "predicted").collect()}
+    assert np.mean([told[i] for i, toxic in labels[12_000:] if toxic]) > 0.95
+    assert np.mean([told[i] for i, toxic in labels[12_000:] if not toxic]) < 0.02
