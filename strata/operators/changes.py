@@ -93,14 +93,11 @@ def latest_per_key(
     ``columns`` themselves.  Rows with NULL keys or sequence are ignored.
     """
     rows = orderable(df, keys, sequence)
-    last = F.max(
-        F.struct(
-            _order_struct(sequence, tie_break).alias("o"),
-            F.struct(*[_c(c) for c in columns]).alias("p"),
-        )
-    ).alias("last")
+    # Each column is shuffled once, whether it orders the rows, is returned, or both.
+    order = [c for c in dict.fromkeys([*sequence, *tie_break, *columns]) if c not in keys]
+    last = F.max(F.struct(*[_c(c) for c in order])).alias("_last")
     return rows.groupBy(*[_c(k) for k in keys]).agg(last).select(
-        *[F.col(f"last.p.`{c}`").alias(c) for c in columns]
+        *[_c(c) if c in keys else F.col(f"_last.`{c}`").alias(c) for c in columns]
     )
 
 

@@ -78,7 +78,7 @@ def _all_versions(rows: DataFrame) -> DataFrame:
 
 
 def _merge_sources(spark: SparkSession, layout: Layout):
-    """Per merged table: its change rows, key, sequence, merge and compaction."""
+    """Per merged table: its change rows, key, sequence, merge, and compaction of its log (None: it needs no log)."""
     return {
         "silver_customers": (
             lambda: silver.customers_change_feed(_valid_stream(spark, layout, "customers_cdc")),
@@ -95,7 +95,7 @@ def _merge_sources(spark: SparkSession, layout: Layout):
         ),
         "silver_order_items_all": (
             lambda: _valid_stream(spark, layout, "order_items"),
-            "order_item_id", "sku", silver.silver_order_items_all, _latest_change(["order_item_id"], ["sku"]),
+            "order_item_id", "sku", silver.silver_order_items_all, None,  # the table keeps every column of a change
         ),
     }
 
@@ -110,7 +110,7 @@ def merge_handler(spark: SparkSession, layout: Layout, table: str) -> KeyedMerge
     """What takes a batch of changes into a merged table."""
     _, key, sequence, merge, compact = _merge_sources(spark, layout)[table]
     return KeyedMerge(
-        target=layout.table(table), log=layout.log(table), keys=[key], merge=merge, compact=compact,
+        target=layout.table(table), log=layout.log(table) if compact else None, keys=[key], merge=merge, compact=compact,
         buckets=layout.buckets, rejects=layout.table(f"scd_rejects/{table}"), unorderable=_rejected(table, key, sequence),
     )
 

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 PART = "_part"
 _PLACE = "_place"
 _POINTER = "_current.json"
+#: How stored Parquet files are compressed: smaller than Spark's default, and read as fast.
+COMPRESSION = "zstd"
 
 
 def _file(spark: SparkSession, path: str):
@@ -74,12 +76,13 @@ def replace_parts(df: DataFrame, path: str, parts: Collection[int]) -> None:
     place = F.try_element_at(in_turn, F.col(PART) + 1)
     stray = F.raise_error(F.concat(F.lit("a row for a part that is not being replaced: "), F.col(PART))).cast("int")
     seen = Observation()
-    (
-        df.withColumn(_PLACE, F.when(place >= 0, place).otherwise(stray))
-        .observe(seen, F.collect_set(PART).alias("parts"))
+    rows = df.withColumn(_PLACE, F.when(place >= 0, place).otherwise(stray)).observe(seen, F.collect_set(PART).alias("parts"))
+    if len(parts) > 1:
         # About one file a part; adaptive execution splits a part that is too large.
-        .hint("rebalance", PART)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_PLACE, PART)
+        rows = rows.hint("rebalance", PART)
+    (
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+        .partitionBy(_PLACE, PART)
         .parquet(f"{path}/_data")
     )
     filled = set(seen.get["parts"])

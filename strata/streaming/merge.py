@@ -16,6 +16,9 @@ only on the set of change rows seen, not on how they were cut into batches or
 replayed: a job killed between the two steps repeats the batch, which the compacted log
 already holds.
 
+A current-state table that keeps all columns of its changes is its own log: its rows are the only
+changes that can still matter, so nothing is stored twice.
+
 Rows that cannot be ordered (NULL key or sequence) go to a rejects table, one folder per batch.
 """
 
@@ -35,13 +38,14 @@ class KeyedMerge:
     """A ``foreachBatch`` handler keeping ``target`` as ``merge(all change rows)``.
 
     ``compact`` drops change rows that can no longer decide anything; ``merge`` must give the same without them.
+    Without a ``log`` the table's own rows stand for all earlier changes; they need every column of a change.
     """
 
     target: str
-    log: str
+    log: str | None
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    compact: Callable[[DataFrame], DataFrame]
+    compact: Callable[[DataFrame], DataFrame] | None
     buckets: int = 64
     rejects: str | None = None
     unorderable: Callable[[DataFrame], DataFrame] | None = None
@@ -58,6 +62,10 @@ class KeyedMerge:
         touched = [r[0] for r in self._bucketed(rows.select(*self.keys)).select(PART).distinct().collect()]
         if not touched:
             return
+        if self.log is None:
+            known = read_stored(spark, self.target, batch.schema, touched).unionByName(rows)
+            replace_parts(self._bucketed(self.merge(known)), self.target, touched)
+            return
         logged = read_stored(spark, self.log, batch.schema, touched).unionByName(rows)
         replace_parts(self._bucketed(self.compact(logged)), self.log, touched)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.sources.tables import COMPRESSION
 
 #: The folder column of log tables.
 BATCH = "batch_id"
@@ -36,6 +37,7 @@ def start_append(
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
+        .option("compression", COMPRESSION)
         .trigger(availableNow=True)
     )
     if partition_by:
@@ -76,7 +78,7 @@ def start_log(
     folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).mkdirs(folder)  # a log without rows exists too
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{path}/{BATCH}={batch_id}")
 
     return start_batches(df, watch(write), checkpoint, name=name)
 

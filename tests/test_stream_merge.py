@@ -11,7 +11,7 @@ from strata.plans.layout import Layout
 from strata.retail.feeds import FEEDS, staged_source
 from strata.retail import silver
 from strata.retail.flow import BatchFlow
-from strata.sources.tables import read_stored
+from strata.sources.tables import exists, read_stored
 from strata.streaming.merge import KeyedMerge
 from strata.streaming.streams import await_all
 from tests.compare import norm
@@ -73,6 +73,18 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     assert once == as_rows(flow.silver_customers)
 
 
+def test_order_lines_are_their_own_log(spark, data_dir, scratch):
+    flow = BatchFlow(spark, f"{data_dir}/sf0.001", AS_OF)
+    layout = Layout(scratch, buckets=4)
+    merge = transformation.merge_handler(spark, layout, "silver_order_items_all")
+    first, second = flow.valid("order_items").randomSplit([0.5, 0.5], seed=7)
+    for k, batch in enumerate([second, first, second]):  # the last one is a replay
+        merge(batch, k)
+    expected = flow.silver_order_items_all
+    assert as_rows(read_stored(spark, layout.table("silver_order_items_all"), expected.schema)) == as_rows(expected)
+    assert not exists(spark, layout.log("silver_order_items_all"))
+
+
 def test_a_small_late_batch_works_out_its_own_keys_only(spark, data_dir, scratch):
     feed = BatchFlow(spark, f"{data_dir}/sf0.001", AS_OF).customers_feed
     seen = []
