@@ -277,8 +277,11 @@ def fit(texts: pa.Array, langs: np.ndarray, labels: np.ndarray) -> Network:
     return train(total, dict(enumerate(np.bincount(dealt).tolist())), int(langs.max()) + 1)
 
 
-def _store_words(docs: DataFrame, labels: DataFrame, path: str) -> None:
-    """Writes the hashed words of every labelled row, with ``label``, ``lang`` and, as folders, ``part``. ``docs``: ``_id``, ``text``, ``lang``."""
+def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The hashed words of every labelled row, with ``label``, ``lang`` and ``part``. ``docs``: ``_id``, ``text``, ``lang``.
+
+    Labels grow with the texts, so they meet them in a shuffle at every size and never pass whole through the Spark driver.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,14 +294,11 @@ def _store_words(docs: DataFrame, labels: DataFrame, path: str) -> None:
 
     schema = StructType([docs.schema["_id"], docs.schema["lang"]]).add("words", "binary")
     dealt = F.pmod(F.xxhash64("_id"), F.lit(PARTS)).cast("int").alias("part")
-    (
-        docs.mapInArrow(hashed, schema).join(labels, "_id").select("_id", "label", "lang", "words", dealt)
-        .write.partitionBy("part").parquet(path)
-    )
+    return docs.mapInArrow(hashed, schema).join(labels.hint("shuffle_hash"), "_id").select("_id", "label", "lang", "words", dealt)
 
 
 def _fit_stored(stored: DataFrame) -> Network | None:
-    """A network trained on the texts that ``_store_words`` wrote; None if there are none."""
+    """A network trained on the stored rows of ``_labelled_words``; None if there are none."""
     spark = stored.sparkSession
     parts = {r.part: r["count"] for r in stored.groupBy("part").count().orderBy("part").collect()}
     if not parts:
@@ -342,7 +342,7 @@ def score_toxicity(
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label")).dropna()
     texts = docs.select(
         F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    _store_words(texts, known, path)
+    _labelled_words(texts, known).write.partitionBy("part").parquet(path)
     stored = spark.read.schema(StructType([*known.schema, texts.schema["lang"]]).add("words", "binary").add("part", "integer")).parquet(path)
     shared = spark.sparkContext.broadcast(_fit_stored(stored))
 

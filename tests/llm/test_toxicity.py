@@ -70,3 +70,12 @@ def test_every_labelled_text_teaches(spark):
     told = {r.doc_id: r.predicted for r in found.filter("row.doc_id >= 12000").select("row.doc_id", "predicted").collect()}
     assert np.mean([told[i] for i, toxic in labels[12_000:] if toxic]) > 0.95
     assert np.mean([told[i] for i, toxic in labels[12_000:] if not toxic]) < 0.02
+
+
+def test_labels_are_never_broadcast(spark, capsys):
+    docs, labels = made_up(20)
+    texts = spark.createDataFrame(docs, KIND).selectExpr("doc_id AS _id", "text", "lang")
+    found = toxicity._labelled_words(texts, spark.createDataFrame(labels, "_id long, label int"))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.count() == 20
