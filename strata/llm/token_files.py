@@ -37,6 +37,12 @@ PLAIN_WORD = re.compile(
     rb"(?:[0-9A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc9][\x80-\xbf]))"
     rb"([!-/:;=-@\[-`{-~]*)"
 )
+#: The closing punctuation of a plain word.
+CLOSING = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "<")
+#: A stem of nothing but letters, which the tokenizer never splits before it encodes them.
+LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+#: So many stems of letters are encoded as one text.
+JOINED = 500
 #: The word pattern under which closing punctuation never joins the letters before it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -50,9 +56,13 @@ BLOCK_TYPE = (
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ids by rank, control bytes and data bytes."""
-    ranked, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
+    if len(ids) and ids.max() < BLOCK_IDS:  # ids of a usual vocabulary are counted without sorting them
+        counts, places = np.bincount(ids), ids
+        ranked = np.arange(len(counts), dtype=np.uint32)
+    else:
+        ranked, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
     codes = rank[places]
     lengths = np.ones(len(codes), np.uint8)
@@ -80,6 +90,9 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 
 def split_word(word: bytes) -> tuple[bytes, bytes]:
     """A word's stem in small ASCII letters and its closing punctuation, or the word as it is where that could change its ids."""
+    stem = word.rstrip(CLOSING)
+    if stem.isalnum():  # ASCII letters and digits only: no need for the slower pattern
+        return stem.lower(), word[len(stem):]
     found = PLAIN_WORD.fullmatch(word)
     return (found[1].lower(), found[2]) if found else (word, b"")
 
@@ -95,6 +108,17 @@ def _folds(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _closing_ids(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id whether it ends a word, or None if the tokenizer does not mark words' ends."""
+    suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+    if not suffix:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    closing = np.zeros(1 + max(vocabulary.values()), bool)
+    closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    return closing
+
+
 class WordEncoder:
     """Encodes whole texts word by word; right for tokenizers that never join what white space separates.
 
@@ -105,6 +129,7 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.folds = _folds(self.tokenizer)
+        self.closing = _closing_ids(self.tokenizer) if self.folds else None
         self.known: dict[bytes, bytes] = {b"": b""}
         self.size = 0
 
@@ -112,15 +137,34 @@ class WordEncoder:
         self.known.update(zip(words, ids, strict=True))
         self.size += ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
 
+    def _encode_each(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self._keep(words, [array("I", e.ids).tobytes() for e in found])
+
+    def _encode_joined(self, stems: list[bytes]) -> None:
+        """Encode stems of letters many at a time, and cut the ids where words end."""
+        groups = [stems[i:i + JOINED] for i in range(0, len(stems), JOINED)]
+        found = self.tokenizer.encode_batch_fast([b" ".join(g).decode() for g in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, found, strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.closing[ids]) + 1)
+            if len(ends) == len(group):
+                raw = ids.tobytes()
+                self._keep(group, [raw[a:b] for a, b in pairwise([0, *ends.tolist()])])
+            else:
+                self._encode_each(group)
+
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words, all in one call."""
+        """Encode new words in bulk."""
         if self.size > MEMORY:
             self.known, self.size = {b"": b""}, 0
         parts = list(map(split_word, words)) if self.folds else [(w, b"") for w in words]
         known = self.known
         new = [p for p in set(chain.from_iterable(parts)) if p not in known]
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self._keep(new, [array("I", e.ids).tobytes() for e in found])
+        if self.closing is not None:
+            self._encode_joined([p for p in new if LETTERS.fullmatch(p)])
+            new = [p for p in new if p not in known]
+        self._encode_each(new)
         composed = [(w, known[stem] + known[tail]) for w, (stem, tail) in zip(words, parts, strict=True) if w not in known]
         self._keep([w for w, _ in composed], [ids for _, ids in composed])
 

@@ -274,6 +274,25 @@ def test_words_share_stems_only_where_ids_stay_the_same():
         assert found == b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(word, add_special_tokens=False).ids), word
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    path = model_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    tokenizer, seen = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    letters = "aeioubdfgklmnprst\u00e9\u00df"
+    words = [a + b + c + "na" for a in letters for b in letters for c in letters]
+    found = encoder.encode(pa.array(words))
+    assert len(seen) < len(words) / 100
+    assert found == [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+
+
 def test_a_full_memory_changes_no_ids(texts, monkeypatch):
     monkeypatch.setattr(token_files, "MEMORY", 2000)
     monkeypatch.setattr(token_files, "TOGETHER", 500)
