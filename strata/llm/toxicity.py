@@ -342,7 +342,8 @@ def score_toxicity(
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label")).dropna()
     texts = docs.select(
         F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    _labelled_words(texts, known).write.partitionBy("part").parquet(path)
+    # In a fixed order, so that gradients are added up alike each time.
+    _labelled_words(texts, known).sortWithinPartitions("part", "_id").write.partitionBy("part").parquet(path)
     stored = spark.read.schema(StructType([*known.schema, texts.schema["lang"]]).add("words", "binary").add("part", "integer")).parquet(path)
     shared = spark.sparkContext.broadcast(_fit_stored(stored))
 
