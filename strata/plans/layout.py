@@ -26,6 +26,10 @@ def flagged_schema(feed: Feed) -> T.StructType:
     return T.StructType(list(raw_schema(feed).fields) + [T.StructField(FLAG, T.BooleanType())])
 
 
+#: The hash that deals keys into merge buckets.
+BUCKET_HASH = "murmur3"
+
+
 @dataclass(frozen=True)
 class Layout:
     """Paths of tables and checkpoints of one deployment, all under ``root``.
@@ -57,14 +61,17 @@ class Layout:
         return self.table(f"{feed.dataset}_released")
 
     def pin_buckets(self, spark: SparkSession) -> None:
-        """Records the bucket count on first use and refuses a different one later."""
+        """Records the bucket count and hash on first use and refuses different ones later."""
         path = f"{self.root}/settings/buckets"
-        stored = spark.read.schema("buckets INT").json(path).first() if exists(spark, path) else None
+        settings = "buckets INT, hash STRING"
+        stored = spark.read.schema(settings).json(path).first() if exists(spark, path) else None
         if stored is None:
-            spark.createDataFrame([(self.buckets,)], "buckets INT").coalesce(1).write.mode(
+            spark.createDataFrame([(self.buckets, BUCKET_HASH)], settings).coalesce(1).write.mode(
                 "overwrite"
             ).json(path)
         elif stored.buckets != self.buckets:
             raise ValueError(
                 f"{self.root} was built with {stored.buckets} merge buckets, not {self.buckets}"
             )
+        elif stored.hash != BUCKET_HASH:
+            raise ValueError(f"the merge buckets of {self.root} were dealt out by another hash; build it anew from its landing files")

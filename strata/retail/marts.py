@@ -143,11 +143,11 @@ def latest_inventory_snapshot(inventory: DataFrame) -> DataFrame:
     columns.  Computed as a max over an ordering struct, which combines
     partially before the shuffle.
     """
-    order = ["snapshot_date", "snapshot_id", "product_id", "sku", "warehouse_id",
-             "quantity_on_hand", "quantity_reserved", "quantity_available"]
+    keys = ["product_id", "warehouse_id"]
+    order = ["snapshot_date", "snapshot_id", "sku", "quantity_on_hand", "quantity_reserved", "quantity_available"]
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("best")
-    return inventory.groupBy("product_id", "warehouse_id").agg(best).select(
-        *[F.col(f"best.{c}").alias(c) for c in INVENTORY_COLUMNS]
+    return inventory.groupBy(*keys).agg(best).select(
+        *[F.col(c) if c in keys else F.col(f"best.{c}").alias(c) for c in INVENTORY_COLUMNS]
     )
 
 

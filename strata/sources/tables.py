@@ -62,11 +62,11 @@ def _point_to(spark: SparkSession, path: str, state: Mapping) -> None:
     context.rename(files.makeQualified(new), files.makeQualified(_file(spark, f"{path}/{_POINTER}")[0]), over)
 
 
-def replace_parts(df: DataFrame, path: str, parts: Collection[int]) -> None:
+def replace_parts(df: DataFrame, path: str, parts: Collection[int], gathered: bool = False) -> None:
     """Stores ``df``, which has a part number from 0 in ``_part``, in place of the ``parts`` (at least one) of the table at ``path``.
 
     All named parts change together, those without new rows become empty, and other parts are not touched.
-    ``df`` may read the table itself.
+    ``df`` may read the table itself. If the rows of each part are ``gathered`` in one task or a few, they are written as they lie.
     """
     spark = df.sparkSession
     schema = df.drop(PART).schema
@@ -77,7 +77,7 @@ def replace_parts(df: DataFrame, path: str, parts: Collection[int]) -> None:
     stray = F.raise_error(F.concat(F.lit("a row for a part that is not being replaced: "), F.col(PART))).cast("int")
     seen = Observation()
     rows = df.withColumn(_PLACE, F.when(place >= 0, place).otherwise(stray)).observe(seen, F.collect_set(PART).alias("parts"))
-    if len(parts) > 1:
+    if len(parts) > 1 and not gathered:
         # About one file a part; adaptive execution splits a part that is too large.
         rows = rows.hint("rebalance", PART)
     (

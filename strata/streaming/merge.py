@@ -10,6 +10,9 @@ matter.  For each micro-batch
    their changes in the log, so a late change lands in its place in history; the
    rows of all other keys are carried over as they are.
 
+Rows are shuffled once, by their key, for each table that they are stored in: a task then holds whole buckets, works out
+their keys and writes them without another shuffle.
+
 Buckets without any of the batch's keys are neither read nor written.  Log and
 table are replaced in one step each (``strata.sources.tables``).  The result depends
 only on the set of change rows seen, not on how they were cut into batches or
@@ -51,7 +54,17 @@ class KeyedMerge:
     unorderable: Callable[[DataFrame], DataFrame] | None = None
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PART, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int"))
+        # The hash by which Spark repartitions rows, so that ``_gathered`` rows of a bucket stand together.
+        return rows.withColumn(PART, F.pmod(F.hash(*self.keys), F.lit(self.buckets)))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled such that each bucket is whole in one task; steps that go by key need no further shuffle."""
+        if rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == str(self.buckets):
+            return rows.repartition(*self.keys)  # as many partitions, and adaptive execution may join small ones
+        return rows.repartition(self.buckets, *self.keys)
+
+    def _store(self, rows: DataFrame, path: str, touched: list[int]) -> None:
+        replace_parts(self._bucketed(rows), path, touched, gathered=True)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -64,16 +77,17 @@ class KeyedMerge:
             return
         if self.log is None:
             known = read_stored(spark, self.target, batch.schema, touched).unionByName(rows)
-            replace_parts(self._bucketed(self.merge(known)), self.target, touched)
+            self._store(self.merge(self._gathered(known)), self.target, touched)
             return
         logged = read_stored(spark, self.log, batch.schema, touched).unionByName(rows)
-        replace_parts(self._bucketed(self.compact(logged)), self.log, touched)
+        self._store(self.compact(self._gathered(logged)), self.log, touched)
 
-        history = read_stored(spark, self.log, batch.schema, touched)
+        history = self._gathered(read_stored(spark, self.log, batch.schema, touched))
         if not is_stored(spark, self.target):
-            replace_parts(self._bucketed(self.merge(history)), self.target, touched)
+            self._store(self.merge(history), self.target, touched)
             return
         changed = rows.select(*self.keys).distinct()
         merged = self.merge(history.join(changed, list(self.keys), "left_semi").select(*batch.columns))
-        others = read_stored(spark, self.target, merged.schema, touched).join(changed, list(self.keys), "left_anti")
-        replace_parts(self._bucketed(merged.unionByName(others)), self.target, touched)
+        stored = self._gathered(read_stored(spark, self.target, merged.schema, touched))
+        others = stored.join(changed, list(self.keys), "left_anti")
+        self._store(merged.unionByName(others), self.target, touched)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from strata.plans import ingestion, transformation
 from strata.plans.layout import Layout
 from strata.retail.feeds import FEEDS, export_source
@@ -43,6 +45,12 @@ def test_bucket_count_is_fixed_per_deployment(spark, scratch):
         Layout(f"{scratch}/lake", buckets=8).pin_buckets(spark)
 
 
+def test_buckets_dealt_out_by_another_hash_are_refused(spark, scratch):
+    spark.createDataFrame([(4,)], "buckets INT").write.json(f"{scratch}/lake/settings/buckets")
+    with pytest.raises(ValueError, match="another hash"):
+        Layout(f"{scratch}/lake", buckets=4).pin_buckets(spark)
+
+
 def test_command_line_refresh(spark, data_dir, scratch):
     from strata.plans.__main__ import main
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import ingestion, transformation
@@ -12,6 +14,7 @@ from strata.retail.feeds import FEEDS, staged_source
 from strata.retail import silver
 from strata.retail.flow import BatchFlow
 from strata.sources.tables import exists, read_stored
+from strata.streaming import merge as merging
 from strata.streaming.merge import KeyedMerge
 from strata.streaming.streams import await_all
 from tests.compare import norm
@@ -110,6 +113,27 @@ def test_a_small_late_batch_works_out_its_own_keys_only(spark, data_dir, scratch
     assert as_rows(stored) == as_rows(silver.silver_customers(feed))
 
 
+@pytest.mark.parametrize("buckets", [8, 5])  # as many as the session has shuffle partitions, and another number
+@pytest.mark.parametrize("table, feed", [("silver_orders", "orders"), ("silver_order_items_all", "order_items")])
+def test_rows_are_shuffled_once_for_each_table_they_are_stored_in(spark, data_dir, scratch, monkeypatch, buckets, table, feed):
+    plans, store = [], merging.replace_parts
+
+    def watched(rows, *where, **how):
+        plans.append((rows._jdf.queryExecution().executedPlan().toString(), how))
+        store(rows, *where, **how)
+
+    monkeypatch.setattr(merging, "replace_parts", watched)
+    flow, layout = BatchFlow(spark, f"{data_dir}/sf0.001", AS_OF), Layout(scratch, buckets=buckets)
+    rows = flow.orders_feed if feed == "orders" else flow.valid(feed)
+    transformation.merge_handler(spark, layout, table)(rows, 0)
+    assert len(plans) == (2 if table == "silver_orders" else 1)
+    for plan, how in plans:
+        assert "REPARTITION_BY" in plan and "ENSURE_REQUIREMENTS" not in plan  # no shuffle but the one by key
+        assert how == {"gathered": True}  # and none to write the buckets
+    files = [f.parent for f in Path(layout.table(table)).rglob("*.parquet")]
+    assert len(files) == len(set(files)) == buckets
+
+
 def test_the_log_keeps_no_repeats(spark, scratch):
     rows = [("a", 1, "x", f"f{i}", dt.datetime(2026, 8, 1, i)) for i in range(5)] + [("a", 2, None, "f9", dt.datetime(2026, 8, 2))]
     changed = spark.createDataFrame(rows, "k string, seq long, v string, _source_file string, _landed_at timestamp")
